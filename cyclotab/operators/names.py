@@ -8,11 +8,12 @@ represented by one label.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cyclotab.functions.similarity import sorted_tokens
 from cyclotab.functions.text import clean_label, light_key, strong_key
+from cyclotab.operators.ordering import ordered
 from cyclotab.operators.similarity import similarity_join
 from cyclotab.session import cut_lineage
 
@@ -92,22 +93,6 @@ def alias_rules(keys: DataFrame) -> DataFrame:
     return keys.select("raw", rule.alias("rule"), label.alias("label"))
 
 
-def ordered(df: DataFrame, order_col: str, out: str = "ord") -> DataFrame:
-    """Number rows 1, 2, ... in ascending ``order_col`` without moving all rows
-    to one task: a range-partitioned sort, per-partition counts, and offsets
-    from the (one row per partition) count table."""
-    sorted_df = df.repartitionByRange(order_col).sortWithinPartitions(order_col)
-    tagged = cut_lineage(sorted_df.withColumn("_p", F.spark_partition_id())
-                         .withColumn("_m", F.monotonically_increasing_id()))
-    counts = tagged.groupBy("_p").agg(F.count(F.lit(1)).alias("_c"), F.min("_m").alias("_m0"))
-    offsets = counts.withColumn(
-        "_off", F.coalesce(F.sum("_c").over(Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)),
-                           F.lit(0)))
-    return (tagged.join(F.broadcast(offsets.select("_p", "_off", "_m0")), "_p")
-            .withColumn(out, (F.col("_off") + F.col("_m") - F.col("_m0") + 1).cast("bigint"))
-            .drop("_p", "_m", "_off", "_m0"))
-
-
 def distinct_names(registry: DataFrame, col: str = "manufacturer") -> DataFrame:
     """Distinct non-empty cleaned names with their visiting order and row count."""
     named = (registry.where(F.col(col).isNotNull())
