@@ -1,8 +1,9 @@
 """Country names: pre-map, alias table, stored fixes and resolver answers.
 
 Every step works on the distinct country values only, and the result is
-joined back to the registry once. The alias table is small and fixed, so it
-is broadcast after a size check.
+joined back to the registry once. The alias table is small and fixed;
+adaptive execution measures it at run time and broadcasts it when it is
+under the broadcast threshold.
 """
 
 from __future__ import annotations
@@ -12,7 +13,6 @@ from pyspark.sql import functions as F
 
 from cyclotab.functions.text import trim_ws
 from cyclotab.operators.resolve import latest_answers, stored_decisions, strip_answer
-from cyclotab.session import bounded_broadcast
 
 # Sub-national names mapped to their country before the alias lookup
 # (compared in lower case).
@@ -34,13 +34,13 @@ def _alias_key(col) -> F.Column:
 def alias_names(aliases: DataFrame) -> DataFrame:
     """(alias_key, name_short) with the smallest name_short per key."""
     t = aliases.select(_alias_key("alias").alias("alias_key"), "name_short")
-    return bounded_broadcast(t.groupBy("alias_key").agg(F.min("name_short").alias("name_short")))
+    return t.groupBy("alias_key").agg(F.min("name_short").alias("name_short"))
 
 
 def alias_iso3(aliases: DataFrame) -> DataFrame:
     """(alias_key, iso3) with the smallest non-null iso3 per key."""
     t = aliases.select(_alias_key("alias").alias("alias_key"), "iso3")
-    return bounded_broadcast(t.groupBy("alias_key").agg(F.min("iso3").alias("iso3")))
+    return t.groupBy("alias_key").agg(F.min("iso3").alias("iso3"))
 
 
 def canonicalize_countries(values: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -58,8 +58,7 @@ def country_fallback(canon: DataFrame, aliases: DataFrame, decisions: DataFrame,
     miss = canon.where(F.col("name_short").isNull()).select("raw", trim_ws("premapped").alias("n"))
     stored = stored_decisions(decisions, "country_fix").withColumnRenamed("raw", "n")
     ans = latest_answers(answers, "country").select(F.col("raw").alias("n"), strip_answer("answer").alias("a"))
-    shorts = bounded_broadcast(aliases.select(F.col("name_short").alias("a")).distinct()
-                               .withColumn("exact", F.col("a")))
+    shorts = aliases.select(F.col("name_short").alias("a")).distinct().withColumn("exact", F.col("a"))
     by_alias = alias_names(aliases).select("alias_key", F.col("name_short").alias("via_alias"))
     ans = (ans.where(F.col("a") != "")
            .join(shorts, "a", "left")

@@ -93,13 +93,18 @@ def alias_rules(keys: DataFrame) -> DataFrame:
     return keys.select("raw", rule.alias("rule"), label.alias("label"))
 
 
+def name_counts(registry: DataFrame, col: str = "manufacturer") -> DataFrame:
+    """Distinct non-empty cleaned names with their row count (name, n)."""
+    return (registry.where(F.col(col).isNotNull())
+            .select(clean_label(col).alias("name"))
+            .where(F.col("name") != "")
+            .groupBy("name").agg(F.count(F.lit(1)).alias("n")))
+
+
 def distinct_names(registry: DataFrame, col: str = "manufacturer") -> DataFrame:
-    """Distinct non-empty cleaned names with their visiting order and row count."""
-    named = (registry.where(F.col(col).isNotNull())
-             .select(clean_label(col).alias("name"))
-             .where(F.col("name") != "")
-             .groupBy("name").agg(F.count(F.lit(1)).alias("n")))
-    return ordered(named, "name").select("name", "ord", "n")
+    """Distinct non-empty cleaned names with their visiting order (ascending
+    code-point order) and row count: name, ord, n."""
+    return ordered(name_counts(registry, col), "name").select("name", "ord", "n")
 
 
 def canon_union(decisions: DataFrame, seeds=SEED_CANON) -> DataFrame:
@@ -111,18 +116,26 @@ def canon_union(decisions: DataFrame, seeds=SEED_CANON) -> DataFrame:
     return (stored.unionByName(seed_df).groupBy("label").agg(F.max("seed").alias("seed")))
 
 
-def ordered_leaders(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def ordered_leaders(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000,
+                    checkpoint_every: int = 4) -> DataFrame:
     """Leaders of a greedy pass in node order: a node leads unless an earlier
     neighbour leads. ``nodes`` has ``id``; ``edges`` has (a, b) with a before b.
 
     Computed in parallel rounds (Blelloch, Fineman and Shun, SPAA 2012): each
     round, undecided nodes with an earlier leader neighbour become members, and
-    undecided nodes with no undecided earlier neighbour become leaders. The
-    state is checkpointed every round. Returns (id, leader boolean).
+    undecided nodes with no undecided earlier neighbour become leaders. Nodes
+    without edges lead at once. The state is checkpointed every few rounds to
+    bound the lineage. Returns (id, leader boolean).
     """
     edges = cut_lineage(edges.select("a", "b").distinct())
-    status = cut_lineage(nodes.select("id").withColumn("leader", F.lit(None).cast("boolean")))
-    for _ in range(max_rounds):
+    in_edges = edges.select(F.col("a").alias("id")).unionByName(edges.select(F.col("b").alias("id"))).distinct()
+    if edges.isEmpty():
+        return nodes.select("id").withColumn("leader", F.lit(True))
+    free = nodes.select("id").join(in_edges, "id", "left_anti").withColumn("leader", F.lit(True))
+    status = free.unionByName(in_edges.join(nodes.select("id"), "id", "left_semi")
+                              .withColumn("leader", F.lit(None).cast("boolean")))
+    status = cut_lineage(status)
+    for rnd in range(1, max_rounds + 1):
         und = status.where(F.col("leader").isNull()).select("id")
         if und.isEmpty():
             break
@@ -135,9 +148,9 @@ def ordered_leaders(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000)
         new_leaders = still.join(blocked, "id", "left_anti")
         decided = (members.withColumn("new", F.lit(False))
                    .unionByName(new_leaders.withColumn("new", F.lit(True))))
-        status = cut_lineage(
-            status.join(decided, "id", "left")
-            .select("id", F.coalesce("leader", "new").alias("leader")))
+        status = (status.join(decided, "id", "left")
+                  .select("id", F.coalesce("leader", "new").alias("leader")))
+        status = cut_lineage(status) if rnd % checkpoint_every == 0 else status.cache()
     return status
 
 

@@ -125,7 +125,7 @@ def validate_answers(names: DataFrame, answers: DataFrame, canon: Canon,
 
 def _base_resolution(names: DataFrame, canon: Canon, decisions: DataFrame, answers: DataFrame,
                      threshold: float) -> DataFrame:
-    """Per name (name, ord, rn): rule label, fuzzy match against the starting
+    """Per name (name, rn): rule label, fuzzy match against the starting
     canon with its score, and the fallback (stored, resolver or identity)."""
     keyed = N.with_keys(names, "rn", label="_lab", cleaned=True)
     rule, rule_label = N.alias_rule_columns()
@@ -139,7 +139,7 @@ def _base_resolution(names: DataFrame, canon: Canon, decisions: DataFrame, answe
     fb_method = (F.when(F.col("stored_label").isNotNull(), F.lit("stored"))
                  .when(F.col("resolver_label").isNotNull(), F.lit("resolver"))
                  .otherwise(F.lit("identity")))
-    return base.select("name", "ord", "rn", "tks", "rule_label",
+    return base.select("name", "rn", "tks", "rule_label",
                        F.col("match").alias("fuzzy_label"), F.col("match_score").alias("fuzzy_score"),
                        fallback.alias("fallback_label"), fb_method.alias("fallback_method"))
 
@@ -149,13 +149,13 @@ def resolve_names(names: DataFrame, decisions: DataFrame, answers: DataFrame,
                   canon: Canon | None = None) -> DataFrame:
     """Label and method per distinct name.
 
-    ``names`` has ``name`` and ``ord`` (distinct_names). With ``grow``, labels
-    accepted for earlier names join the canon and become fuzzy targets for
-    later ones; see :func:`grown_canon`. Returns name, label, method, plus
-    ord and the label's adding state for :func:`grown_canon`.
+    ``names`` has ``name`` (distinct cleaned names, visited in ascending
+    code-point order). With ``grow``, labels accepted for earlier names join
+    the canon and become fuzzy targets for later ones; see
+    :func:`grown_canon`. Returns name, label, method.
     """
     canon = canon or Canon(decisions)
-    rn = canon.rename(names.select("name", "ord").withColumn("rn", F.col("name")), "rn")
+    rn = canon.rename(names.select("name").withColumn("rn", F.col("name")), "rn")
     base = cut_lineage(_base_resolution(rn, canon, decisions, answers, threshold))
 
     if not grow:
@@ -163,7 +163,7 @@ def resolve_names(names: DataFrame, decisions: DataFrame, answers: DataFrame,
         method = (F.when(F.col("rule_label").isNotNull(), F.lit("rule"))
                   .when(F.col("fuzzy_label").isNotNull(), F.lit("fuzzy"))
                   .otherwise(F.col("fallback_method")))
-        out = base.select("name", "ord", label.alias("label"), method.alias("method"))
+        out = base.select("name", label.alias("label"), method.alias("method"))
         return canon.rename(out, "label")
 
     leaders = _growth_leaders(base, canon, threshold)
@@ -171,9 +171,8 @@ def resolve_names(names: DataFrame, decisions: DataFrame, answers: DataFrame,
     added = similarity_join(open_names.select(F.col("name").alias("_n"), "tks"), "_n", "tks",
                             leaders.select(F.col("name").alias("_k"), F.col("label_tks").alias("tks")),
                             "_k", "tks", threshold)
-    added = (added.join(leaders.select(F.col("name").alias("_k"), F.col("ord").alias("_ko"), F.col("label").alias("_kl")), "_k")
-             .join(open_names.select(F.col("name").alias("_n"), F.col("ord").alias("_no")), "_n")
-             .where(F.col("_ko") < F.col("_no"))
+    added = (added.join(leaders.select(F.col("name").alias("_k"), F.col("label").alias("_kl")), "_k")
+             .where(F.col("_k") < F.col("_n"))
              .groupBy("_n").agg(F.min_by(F.struct(F.col("_kl").alias("l"), F.col("score").alias("s")),
                                          F.struct(-F.col("score"), F.col("_kl"))).alias("g")))
     res = base.join(added.withColumnRenamed("_n", "name"), "name", "left")
@@ -187,7 +186,7 @@ def resolve_names(names: DataFrame, decisions: DataFrame, answers: DataFrame,
     method = (F.when(F.col("rule_label").isNotNull(), F.lit("rule"))
               .when(best_fuzzy.isNotNull(), F.lit("fuzzy"))
               .otherwise(F.col("fallback_method")))
-    out = res.select("name", "ord", label.alias("label"), method.alias("method"))
+    out = res.select("name", label.alias("label"), method.alias("method"))
     return canon.rename(out, "label")
 
 
@@ -207,7 +206,7 @@ def _growth_leaders(base: DataFrame, canon: Canon, threshold: float) -> DataFram
     cand = (base.where(F.col("rule_label").isNull() & F.col("fuzzy_label").isNull()
                        & _qualifies(F.col("fallback_label")))
             .join(canon.labels.select(F.col("label").alias("fallback_label")), "fallback_label", "left_anti")
-            .select("name", "ord", "tks", F.col("fallback_label").alias("label"))
+            .select("name", "tks", F.col("fallback_label").alias("label"))
             .withColumn("label_tks", sorted_tokens(strong_key(F.col("label")))))
     cand = cut_lineage(cand)
     by_score = similarity_join(cand.select(F.col("name").alias("_i"), "tks"), "_i", "tks",
@@ -216,26 +215,20 @@ def _growth_leaders(base: DataFrame, canon: Canon, threshold: float) -> DataFram
     same = (cand.select(F.col("name").alias("_i"), F.col("label").alias("_l"))
             .join(cand.select(F.col("name").alias("_k"), F.col("label").alias("_l")), "_l")
             .select("_i", "_k"))
-    pairs = by_score.unionByName(same).distinct()
-    o = cand.select("name", "ord")
-    edges = (pairs.join(o.select(F.col("name").alias("_i"), F.col("ord").alias("oi")), "_i")
-             .join(o.select(F.col("name").alias("_k"), F.col("ord").alias("ok")), "_k")
-             .where(F.col("ok") < F.col("oi"))
-             .select(F.col("ok").alias("a"), F.col("oi").alias("b")))
-    status = N.ordered_leaders(o.select(F.col("ord").alias("id")), edges)
-    won = status.where(F.col("leader")).select(F.col("id").alias("ord"))
-    return cut_lineage(cand.join(won, "ord", "left_semi"))
+    edges = (by_score.unionByName(same).where(F.col("_k") < F.col("_i"))
+             .select(F.col("_k").alias("a"), F.col("_i").alias("b")).distinct())
+    status = N.ordered_leaders(cand.select(F.col("name").alias("id")), edges)
+    won = status.where(F.col("leader")).select(F.col("id").alias("name"))
+    return cut_lineage(cand.join(won, "name", "left_semi"))
 
 
 def grown_canon(names: DataFrame, decisions: DataFrame, answers: DataFrame,
                 threshold: float = N.MATCH_THRESHOLD) -> DataFrame:
-    """The canon after resolving names in order with growth on: label,
-    added_by (the name that added it, null for starting labels), added_ord."""
+    """The canon after resolving names in order with growth on: label and
+    added_by (the name that added it, null for starting labels)."""
     canon = Canon(decisions)
-    rn = canon.rename(names.select("name", "ord").withColumn("rn", F.col("name")), "rn")
+    rn = canon.rename(names.select("name").withColumn("rn", F.col("name")), "rn")
     base = cut_lineage(_base_resolution(rn, canon, decisions, answers, threshold))
     leaders = _growth_leaders(base, canon, threshold)
-    start = canon.labels.select("label", F.lit(None).cast("string").alias("added_by"),
-                                F.lit(None).cast("bigint").alias("added_ord"))
-    grown = leaders.select("label", F.col("name").alias("added_by"), F.col("ord").alias("added_ord"))
-    return start.unionByName(grown)
+    start = canon.labels.select("label", F.lit(None).cast("string").alias("added_by"))
+    return start.unionByName(leaders.select("label", F.col("name").alias("added_by")))

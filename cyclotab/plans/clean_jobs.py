@@ -69,7 +69,7 @@ def clean_registry_frame(i: Inputs, name_mapping: DataFrame | None = None) -> Da
     """The clean registry: countries and manufacturers canonical, energy numeric."""
     mapping = C.country_mapping(i.registry, i.aliases, i.decisions, i.answers)
     if name_mapping is None:
-        name_mapping = RS.resolve_names(N.distinct_names(i.registry), i.decisions, i.answers, grow=False)
+        name_mapping = RS.resolve_names(N.name_counts(i.registry), i.decisions, i.answers, grow=False)
     reg = _apply_countries(i.registry, mapping)
     reg = map_manufacturers(reg, name_mapping)
     return reg.select(*CLEAN_COLUMNS)
@@ -95,7 +95,7 @@ def clean_registry_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the registry, publish it and the updated decision state, and
     return the published clean table."""
     i = Inputs(spark, data_dir)
-    name_mapping = RS.resolve_names(N.distinct_names(i.registry), i.decisions, i.answers, grow=False)
+    name_mapping = RS.resolve_names(N.name_counts(i.registry), i.decisions, i.answers, grow=False)
     run_dir = new_run_dir(spark, "clean-registry")
     ST.write_snapshot(ST.upsert_decisions(i.decisions, run_decisions(i, name_mapping)),
                       ST.snapshot_path(run_dir, "decisions"))
@@ -104,7 +104,7 @@ def clean_registry_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decision_state_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     i = Inputs(spark, data_dir)
-    name_mapping = RS.resolve_names(N.distinct_names(i.registry), i.decisions, i.answers, grow=False)
+    name_mapping = RS.resolve_names(N.name_counts(i.registry), i.decisions, i.answers, grow=False)
     state = ST.upsert_decisions(i.decisions, run_decisions(i, name_mapping))
     run_dir = new_run_dir(spark, "decision-state")
     return ST.write_snapshot(state, ST.snapshot_path(run_dir, "decisions"))
@@ -115,7 +115,7 @@ def canonicalize_manufacturers_job(spark: SparkSession, data_dir: str) -> DataFr
     new canon, the upserted decisions and the mapped registry; return the
     name mapping (name, label, method)."""
     i = Inputs(spark, data_dir)
-    names = N.distinct_names(i.registry)
+    names = N.name_counts(i.registry)
     mapping = RS.resolve_names(names, i.decisions, i.answers, grow=True)
     mapping = ST.write_snapshot(mapping.select("name", "label", "method"),
                                 ST.snapshot_path(new_run_dir(spark, "name-mapping"), "mapping"))
@@ -163,7 +163,7 @@ def manufacturer_label_audit_job(spark: SparkSession, data_dir: str) -> DataFram
     """Per resolved label and raw spelling: rows, resolution method and the
     spelling's share of the label's rows."""
     i = Inputs(spark, data_dir)
-    name_mapping = RS.resolve_names(N.distinct_names(i.registry), i.decisions, i.answers, grow=False)
+    name_mapping = RS.resolve_names(N.name_counts(i.registry), i.decisions, i.answers, grow=False)
     clean = clean_registry_frame(i, name_mapping)
     pairs = (clean.where(F.col("manufacturer_raw").isNotNull())
              .groupBy("manufacturer", "manufacturer_raw").agg(F.count(F.lit(1)).alias("n")))

@@ -48,7 +48,7 @@ def fuzzy_best_match_job(spark: SparkSession, data_dir: str) -> DataFrame:
     the match is kept when the score reaches the threshold."""
     decisions = read_table(spark, data_dir, "decisions")
     canon = RS.Canon(decisions)
-    names = N.distinct_names(registry(spark, data_dir)).select("name")
+    names = N.name_counts(registry(spark, data_dir)).select("name")
     keyed = N.with_keys(names, "name", label="_l", cleaned=True).select("name", "tks")
     labels = canon.labels.select(F.col("label").alias("_lab"), "tks")
     best = best_score_any(keyed.where(F.col("tks") != ""), "name", "tks", labels, "_lab", "tks")
@@ -61,7 +61,7 @@ def fuzzy_best_match_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _renamed_names(spark, data_dir, canon):
-    names = N.distinct_names(registry(spark, data_dir)).select("name", "ord")
+    names = N.name_counts(registry(spark, data_dir)).select("name")
     return canon.rename(names.withColumn("rn", F.col("name")), "rn")
 
 
@@ -74,13 +74,16 @@ def validate_answers_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_names_job(spark: SparkSession, data_dir: str) -> DataFrame:
     decisions, answers = _state(spark, data_dir)
-    names = N.distinct_names(registry(spark, data_dir))
+    names = N.name_counts(registry(spark, data_dir))
     return RS.resolve_names(names, decisions, answers, grow=False).select("name", "label", "method")
 
 
 def grow_canon_job(spark: SparkSession, data_dir: str) -> DataFrame:
     decisions, answers = _state(spark, data_dir)
-    return RS.grown_canon(N.distinct_names(registry(spark, data_dir)), decisions, answers)
+    names = N.distinct_names(registry(spark, data_dir))
+    grown = RS.grown_canon(names.select("name"), decisions, answers)
+    ords = names.select(F.col("name").alias("added_by"), F.col("ord").alias("added_ord"))
+    return grown.join(ords, "added_by", "left").select("label", "added_by", "added_ord")
 
 
 def map_manufacturers(reg: DataFrame, mapping: DataFrame) -> DataFrame:
@@ -100,5 +103,5 @@ def map_manufacturers(reg: DataFrame, mapping: DataFrame) -> DataFrame:
 def apply_mapping_job(spark: SparkSession, data_dir: str) -> DataFrame:
     decisions, answers = _state(spark, data_dir)
     reg = registry(spark, data_dir)
-    mapping = RS.resolve_names(N.distinct_names(reg), decisions, answers, grow=False)
+    mapping = RS.resolve_names(N.name_counts(reg), decisions, answers, grow=False)
     return map_manufacturers(reg, mapping).select("row_id", "manufacturer_raw", "manufacturer")
