@@ -2,6 +2,8 @@ import duckdb
 import pytest
 
 from cyclotab.plans import clean_jobs as J
+from cyclotab.plans import clean_sql as S
+from tests.oracle import assert_same
 
 
 def _sentinel(s):
@@ -69,3 +71,18 @@ def test_country_mapping_equals_brute_force(spark, request, which):
     d = request.getfixturevalue(which)
     got = {r["raw"]: (r["label"], r["iso3"], r["method"], r["rows"]) for r in J.country_mapping_job(spark, d).collect()}
     assert got == brute_country_mapping(d)
+
+
+SQL_CASES = [
+    (J.canonicalize_countries_job, S.CANONICAL_COUNTRIES_SQL),
+    (J.country_fallback_job, S.COUNTRY_FALLBACK_SQL),
+    (J.country_mapping_job, S.COUNTRY_MAPPING_SQL),
+    (J.country_iso3_job, S.COUNTRY_ISO3_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_country_jobs_match_sql(spark, request, which, job, sql):
+    d = request.getfixturevalue(which)
+    assert_same(job(spark, d), d, sql)
