@@ -55,16 +55,28 @@ def strip_answer(col) -> F.Column:
     return F.regexp_replace(s, "^'+|'+$", "")
 
 
+_CANONS: dict = {}
+
+
 class Canon:
     """The renamed canon: representative labels with keys, and the renaming
-    of every starting label to its representative."""
+    of every starting label to its representative.
+
+    Both are small checkpointed tables; within one session they are built
+    once per decision table and threshold and then shared by every job.
+    """
 
     def __init__(self, decisions: DataFrame, threshold: float = N.CLUSTER_THRESHOLD):
-        union = N.canon_union(decisions)
-        clusters = N.canon_clusters(union, threshold)
-        self.rep_map = cut_lineage(N.canon_representatives(clusters))
-        labels = self.rep_map.select(F.col("representative").alias("label")).distinct()
-        self.labels = cut_lineage(N.with_keys(labels, "label", cleaned=True).select("label", "tks"))
+        key = (id(decisions.sparkSession), decisions.semanticHash(), threshold)
+        built = _CANONS.get(key)
+        if built is None:
+            union = N.canon_union(decisions)
+            clusters = N.canon_clusters(union, threshold)
+            rep_map = cut_lineage(N.canon_representatives(clusters))
+            labels = rep_map.select(F.col("representative").alias("label")).distinct()
+            built = (rep_map, cut_lineage(N.with_keys(labels, "label", cleaned=True).select("label", "tks")))
+            _CANONS[key] = built
+        self.rep_map, self.labels = built
 
     def rename(self, df: DataFrame, col: str) -> DataFrame:
         """Replace ``col`` by its representative when it is a canon member."""

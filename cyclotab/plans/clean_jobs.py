@@ -140,15 +140,21 @@ def resolve_misses_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ST.write_snapshot(answers, ST.snapshot_path(run_dir, "answers"))
 
 
+def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cyclotab.plans.enrich_jobs import clean_table
+
+    return clean_table(spark, data_dir)
+
+
 def top_countries_clean_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = clean_frame(spark, data_dir)
+    clean = _clean(spark, data_dir)
     top = profile.top_values(clean, "country", 25)
     iso = clean.where(F.col("country").isNotNull()).groupBy("country").agg(F.first("country_iso3", True).alias("country_iso3"))
     return top.join(iso, "country", "left").select("country", "country_iso3", "n", "rank")
 
 
 def top_manufacturers_clean_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = clean_frame(spark, data_dir)
+    clean = _clean(spark, data_dir)
     counts = (clean.where(F.col("manufacturer").isNotNull()).groupBy("manufacturer")
               .agg(F.count(F.lit(1)).alias("n"), F.count_distinct("manufacturer_raw").alias("spellings")))
     top = profile._ranked_top(counts, [F.desc("n"), F.asc("manufacturer")], 15)
@@ -156,7 +162,7 @@ def top_manufacturers_clean_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def energy_by_country_clean_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.energy_by_value(clean_frame(spark, data_dir), "country", 25)
+    return profile.energy_by_value(_clean(spark, data_dir), "country", 25)
 
 
 def manufacturer_label_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
