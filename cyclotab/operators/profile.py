@@ -264,3 +264,36 @@ def approx_country_totals(registry: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.approx_count_distinct("city", rsd).cast("double").alias("approx_cities"),
         F.approx_count_distinct("facility", rsd).cast("double").alias("approx_facilities"),
     )
+
+
+def manufacturer_country_matrix(clean: DataFrame) -> DataFrame:
+    """Machines per (country, manufacturer) with the manufacturer's share of
+    the country's machines that have a manufacturer, and its rank there."""
+    rows = clean.where(F.col("country").isNotNull() & F.col("manufacturer").isNotNull() & (F.col("manufacturer") != ""))
+    pairs = rows.groupBy("country", "manufacturer").agg(F.count(F.lit(1)).alias("n"))
+    w_total = Window.partitionBy("country")
+    w_rank = Window.partitionBy("country").orderBy(F.desc("n"), F.asc("manufacturer"))
+    return pairs.select("country", "manufacturer", "n",
+                        (F.col("n") / F.sum("n").over(w_total)).alias("share"),
+                        F.row_number().over(w_rank).cast("int").alias("rank"))
+
+
+# Lower bounds of the proton-energy bands, in MeV.
+ENERGY_BANDS = (0.0, 12.0, 20.0, 40.0, 100.0)
+
+
+def energy_bands(clean: DataFrame, bounds=ENERGY_BANDS) -> DataFrame:
+    """Machines per country and energy band: band is the lower bound and
+    upper the next one (null for the last band); machines without a known
+    energy are not counted."""
+    edges = sorted(bounds)
+    band = F.lit(None).cast("double")
+    for lo in edges:
+        band = F.when(F.col("energy_num") >= lo, F.lit(lo)).otherwise(band)
+    upper = F.lit(None).cast("double")
+    for lo, hi in reversed(list(zip(edges, edges[1:]))):
+        upper = F.when(F.col("band") == lo, F.lit(hi)).otherwise(upper)
+    return (clean.where(F.col("country").isNotNull() & F.col("energy_num").isNotNull())
+            .withColumn("band", band).where(F.col("band").isNotNull())
+            .groupBy("country", "band").agg(F.count(F.lit(1)).alias("n"))
+            .select("country", "band", upper.alias("upper"), "n"))

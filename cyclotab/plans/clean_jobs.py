@@ -181,3 +181,11 @@ def manufacturer_label_audit_job(spark: SparkSession, data_dir: str) -> DataFram
             .select(F.col("manufacturer").alias("label"), F.col("manufacturer_raw").alias("spelling"),
                     "method", "n", "label_rows", (F.col("n") / F.col("label_rows")).alias("spelling_share")))
 
+
+
+def manufacturer_country_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.manufacturer_country_matrix(_clean(spark, data_dir))
+
+
+def energy_bands_by_country_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.energy_bands(_clean(spark, data_dir))

@@ -27,3 +27,19 @@ CASES = [
 def test_profile_matches_sql(spark, request, which, job, sql):
     d = request.getfixturevalue(which)
     assert_same(job(spark, d), d, sql)
+
+
+def test_added_clean_tables(spark):
+    from cyclotab.operators import profile as PR
+
+    # Made-up clean rows for the test.
+    clean = spark.createDataFrame([
+        ("Italy", "GE", 16.5), ("Italy", "GE", 18.0), ("Italy", "IBA", 30.0), ("Italy", None, 150.0),
+        ("Peru", "GE", None), ("Peru", "", 11.9), (None, "GE", 5.0)],
+        "country string, manufacturer string, energy_num double")
+    m = {(r["country"], r["manufacturer"]): (r["n"], round(r["share"], 4), r["rank"])
+         for r in PR.manufacturer_country_matrix(clean).collect()}
+    assert m == {("Italy", "GE"): (2, 0.6667, 1), ("Italy", "IBA"): (1, 0.3333, 2), ("Peru", "GE"): (1, 1.0, 1)}
+    b = {(r["country"], r["band"]): (r["upper"], r["n"]) for r in PR.energy_bands(clean).collect()}
+    assert b == {("Italy", 12.0): (20.0, 2), ("Italy", 20.0): (40.0, 1), ("Italy", 100.0): (None, 1),
+                 ("Peru", 0.0): (12.0, 1)}
