@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cyclotab.functions.text import TEXT_COLUMNS, energy_number, null_if_sentinel, trim_ws
+from cyclotab.session import spread
 
 
 def trim_columns(df: DataFrame, cols=TEXT_COLUMNS) -> DataFrame:
@@ -37,7 +38,7 @@ def prepared_registry(raw: DataFrame, energy: bool = True) -> DataFrame:
     for c in TEXT_COLUMNS:
         if c not in df.columns:
             df = df.withColumn(c, F.lit(None).cast("string"))
-    df = df.select("row_id", *TEXT_COLUMNS)
+    df = spread(df.select("row_id", *TEXT_COLUMNS))
     df = null_sentinels(df)
     return with_energy(df) if energy else df
 

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from cyclotab.operators import records as RC
 from cyclotab.sources import csv_exports as CSV
@@ -11,7 +12,7 @@ def _rows(spark, cells_list):
 
 
 def _fields(spark, cells_list):
-    rows = RC.align_records(RC.strip_header_tokens(RC.flatten_cells(_rows(spark, cells_list))))
+    rows = RC.align_records(RC.tokenize(_rows(spark, cells_list).withColumn("fetched_at", F.current_timestamp())))
     return [r["fields"] for r in rows.orderBy("row_pos").collect()]
 
 
