@@ -71,12 +71,13 @@ class Canon:
         built = _CANONS.get(key)
         if built is None:
             union = N.canon_union(decisions)
-            clusters = N.canon_clusters(union, threshold)
+            clusters = cut_lineage(N.canon_clusters(union, threshold))
             rep_map = cut_lineage(N.canon_representatives(clusters))
             labels = rep_map.select(F.col("representative").alias("label")).distinct()
-            built = (rep_map, cut_lineage(N.with_keys(labels, "label", cleaned=True).select("label", "tks")))
+            built = (clusters, rep_map,
+                     cut_lineage(N.with_keys(labels, "label", cleaned=True).select("label", "tks")))
             _CANONS[key] = built
-        self.rep_map, self.labels = built
+        self.clusters, self.rep_map, self.labels = built
 
     def rename(self, df: DataFrame, col: str) -> DataFrame:
         """Replace ``col`` by its representative when it is a canon member."""
@@ -156,9 +157,28 @@ def _base_resolution(names: DataFrame, canon: Canon, decisions: DataFrame, answe
                        fallback.alias("fallback_label"), fb_method.alias("fallback_method"))
 
 
+_MAPPINGS: dict = {}
+
+
 def resolve_names(names: DataFrame, decisions: DataFrame, answers: DataFrame,
                   grow: bool = False, threshold: float = N.MATCH_THRESHOLD,
                   canon: Canon | None = None) -> DataFrame:
+    """Label and method per distinct name; see :func:`_resolve_names`.
+
+    The mapping is a small table; within one session it is computed once
+    per input tables and settings, checkpointed, and shared by every job."""
+    spark = names.sparkSession
+    key = (id(spark), names.semanticHash(), decisions.semanticHash(), answers.semanticHash(), grow, threshold)
+    done = _MAPPINGS.get(key)
+    if done is None:
+        done = cut_lineage(_resolve_names(names, decisions, answers, grow, threshold, canon))
+        _MAPPINGS[key] = done
+    return done
+
+
+def _resolve_names(names: DataFrame, decisions: DataFrame, answers: DataFrame,
+                   grow: bool = False, threshold: float = N.MATCH_THRESHOLD,
+                   canon: Canon | None = None) -> DataFrame:
     """Label and method per distinct name.
 
     ``names`` has ``name`` (distinct cleaned names, visited in ascending

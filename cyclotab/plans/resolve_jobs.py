@@ -35,12 +35,11 @@ def canon_union_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def canon_clusters_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return N.canon_clusters(N.canon_union(read_table(spark, data_dir, "decisions")))
+    return RS.Canon(read_table(spark, data_dir, "decisions")).clusters
 
 
 def canon_representative_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    clusters = N.canon_clusters(N.canon_union(read_table(spark, data_dir, "decisions")))
-    return N.canon_representatives(clusters)
+    return RS.Canon(read_table(spark, data_dir, "decisions")).rep_map
 
 
 def fuzzy_best_match_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,11 @@ import duckdb
 import pytest
 
 from cyclotab.operators import enrich as EN
+from cyclotab.plans import enrich_jobs as EJ
+from cyclotab.plans import enrich_sql as ES
 from cyclotab.sources.responses import geocode_results, search_items, usable_search
 from cyclotab.sources.tables import read_table
+from tests.oracle import assert_same
 
 
 def _responses(d):
@@ -109,3 +112,17 @@ def test_request_key_is_sha256_prefix(spark):
     assert r["query_key"] == "Peru|H1|"
     assert r["key"] == hashlib.sha256(b"Peru|H1|").hexdigest()[:16]
     assert r["queries"][0] == '"H1" radiopharmacy  Peru'
+
+
+SQL_CASES = [
+    (EJ.geocode_cache_latest_job, ES.GEOCODE_CACHE_LATEST_SQL),
+    (EJ.truncate_blurbs_job, ES.TRUNCATED_BLURBS_SQL),
+    (EJ.html_to_text_job, ES.PAGE_TEXT_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_enrichment_jobs_match_sql(spark, request, which, job, sql):
+    d = request.getfixturevalue(which)
+    assert_same(job(spark, d), d, sql)
