@@ -17,7 +17,7 @@ from cyclotab.operators import resolve as RS
 from cyclotab.operators import state as ST
 from cyclotab.plans.profile_jobs import registry
 from cyclotab.plans.resolve_jobs import map_manufacturers
-from cyclotab.session import new_run_dir
+from cyclotab.session import bounded_broadcast, new_run_dir
 from cyclotab.sources.tables import read_table
 
 CLEAN_COLUMNS = ("row_id", "country", "city", "facility", "manufacturer", "model", "energy_text",
@@ -53,7 +53,10 @@ def country_mapping_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _apply_countries(reg: DataFrame, mapping: DataFrame) -> DataFrame:
-    m = mapping.select(F.col("raw").alias("_raw"), F.col("label").alias("_label"), F.col("iso3").alias("_iso3"))
+    # One row per distinct country value: broadcast after a size check, so a
+    # country holding a large share of the rows never lands on one task.
+    m = bounded_broadcast(mapping.select(F.col("raw").alias("_raw"), F.col("label").alias("_label"),
+                                         F.col("iso3").alias("_iso3")))
     return (reg.join(m, reg["country"] == m["_raw"], "left")
             .withColumn("country", F.col("_label")).withColumn("country_iso3", F.col("_iso3"))
             .drop("_raw", "_label", "_iso3"))

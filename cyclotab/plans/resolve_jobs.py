@@ -11,6 +11,7 @@ from cyclotab.operators import names as N
 from cyclotab.operators import resolve as RS
 from cyclotab.operators.similarity import best_match, best_score_any
 from cyclotab.plans.profile_jobs import registry
+from cyclotab.session import bounded_broadcast
 from cyclotab.sources.tables import read_table
 
 
@@ -89,7 +90,9 @@ def map_manufacturers(reg: DataFrame, mapping: DataFrame) -> DataFrame:
     """Registry rows with manufacturer mapped to its label and the value
     before mapping kept as manufacturer_raw. A value that cleans to empty
     maps to the empty string; null stays null."""
-    m = mapping.select(F.col("name").alias("_name"), F.col("label").alias("_label"))
+    # One row per distinct name: broadcast after a size check, so a spelling
+    # shared by a large share of the rows never lands on one task.
+    m = bounded_broadcast(mapping.select(F.col("name").alias("_name"), F.col("label").alias("_label")))
     keyed = reg.withColumn("manufacturer_raw", F.col("manufacturer")) \
         .withColumn("_name", clean_label("manufacturer_raw"))
     return (keyed.join(m, "_name", "left")
