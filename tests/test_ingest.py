@@ -88,3 +88,24 @@ def test_csv_exports(spark, exports):
     assert rows[(1, 2)] == ("  Peru ", None, "two\nlines", None, "M2", None)
     assert rows[(3, 1)] == ("B", None, None, None, None, "2")
     assert not any(k[0] == 2 for k in rows)
+
+
+def test_registry_csv_round_trip(spark, small_dir, tmp_path):
+    from cyclotab.plans.ingest_jobs import RAW_HEADERS, write_registry_csv
+    from cyclotab.sources.registry_csv import read_registry_csv
+    from cyclotab.sources.tables import read_table
+
+    raw = read_table(spark, small_dir, "registry_raw")
+    path = str(tmp_path / "raw_csv")
+    write_registry_csv(raw.select(*[F.col(c).alias(h) for c, h in zip(RC.FIELDS, RAW_HEADERS)]), path)
+    back = read_registry_csv(spark, path)
+    markers = set(CSV.NULL_MARKERS) | {""}
+
+    def norm(r):
+        return tuple(None if v in markers else v for v in r)
+
+    want = sorted((norm(tuple(r)) for r in raw.select(*RC.FIELDS).collect()), key=repr)
+    got = sorted((tuple(r) for r in back.collect()), key=repr)
+    assert got == want
+    with pytest.raises(FileNotFoundError):
+        read_registry_csv(spark, str(tmp_path / "missing"))
