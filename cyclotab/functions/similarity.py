@@ -55,19 +55,3 @@ def sorted_score_udf(a: pd.Series, b: pd.Series) -> pd.Series:
     """Column form of :func:`sorted_score`; null when either side is null."""
     return pd.Series([None if (x is None or y is None) else sorted_score(x, y)
                       for x, y in zip(a, b)], dtype="float64")
-
-
-def max_edits(threshold: float, la: int, lb: int) -> int:
-    """Most insert/delete edits two strings of these lengths may differ by and
-    still score at least ``threshold``."""
-    return int((100 - threshold) * (la + lb) // 100)
-
-
-def compatible_lengths(threshold: float, la: int) -> range:
-    """Lengths lb that can reach ``threshold`` against a string of length la
-    (200 * min(la, lb) >= threshold * (la + lb))."""
-    if la == 0:
-        return range(0, 1)
-    lo = -(-threshold * la // (200 - threshold))
-    hi = (200 - threshold) * la // threshold
-    return range(int(lo), int(hi) + 1)
