@@ -67,7 +67,7 @@ class Canon:
     """
 
     def __init__(self, decisions: DataFrame, threshold: float = N.CLUSTER_THRESHOLD):
-        key = (id(decisions.sparkSession), decisions.semanticHash(), threshold)
+        key = (decisions.sparkSession.sparkContext.applicationId, decisions.semanticHash(), threshold)
         built = _CANONS.get(key)
         if built is None:
             union = N.canon_union(decisions)
@@ -168,7 +168,8 @@ def resolve_names(names: DataFrame, decisions: DataFrame, answers: DataFrame,
     The mapping is a small table; within one session it is computed once
     per input tables and settings, checkpointed, and shared by every job."""
     spark = names.sparkSession
-    key = (id(spark), names.semanticHash(), decisions.semanticHash(), answers.semanticHash(), grow, threshold)
+    key = (spark.sparkContext.applicationId, names.semanticHash(), decisions.semanticHash(),
+           answers.semanticHash(), grow, threshold)
     done = _MAPPINGS.get(key)
     if done is None:
         done = cut_lineage(_resolve_names(names, decisions, answers, grow, threshold, canon))

@@ -33,7 +33,7 @@ def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean registry, written once per session and data folder."""
     from cyclotab.plans.clean_jobs import clean_frame
 
-    key = (id(spark), os.path.abspath(data_dir))
+    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
     path = _CLEAN_TABLES.get(key)
     if path is None:
         path = os.path.join(new_run_dir(spark, "registry-clean"), "registry_clean")
