@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cyclotab.functions.text import html_to_text, trim_ws, truncate_text
 from cyclotab.operators import profile
 from cyclotab.operators.resolve import latest
+from cyclotab.session import spread
 from cyclotab.sources.responses import SEARCH_SOURCE, search_items, usable_search
 
 # Search topics, in query order.
@@ -69,7 +70,7 @@ def dedup_links(requests: DataFrame, responses: DataFrame) -> DataFrame:
 
 def page_texts(pages: DataFrame) -> DataFrame:
     """fetch_id, url, text of every fetched page with html."""
-    return pages.where(F.col("html").isNotNull()).select("fetch_id", "url", html_to_text("html").alias("text"))
+    return spread(pages.where(F.col("html").isNotNull())).select("fetch_id", "url", html_to_text("html").alias("text"))
 
 
 def site_page_texts(links: DataFrame, pages: DataFrame, k: int = MAX_PAGES) -> DataFrame:
