@@ -43,3 +43,26 @@ def test_added_clean_tables(spark):
     b = {(r["country"], r["band"]): (r["upper"], r["n"]) for r in PR.energy_bands(clean).collect()}
     assert b == {("Italy", 12.0): (20.0, 2), ("Italy", 20.0): (40.0, 1), ("Italy", 100.0): (None, 1),
                  ("Peru", 0.0): (12.0, 1)}
+
+
+def test_sketches_stay_within_their_bounds(spark, mid_dir):
+    import math
+
+    exact = {r["country_key"]: r for r in P.country_totals_job(spark, mid_dir).collect()}
+    for r in P.approx_country_totals_job(spark, mid_dir).collect():
+        e = exact[r["country_key"]]
+        assert r["total_rows"] == e["total_rows"]
+        for a, x in ((r["approx_cities"], e["all_cities_count"]), (r["approx_facilities"], e["all_facilities_count"])):
+            assert abs(a - x) <= 0.05 * x and (a == 0) == (x == 0)
+    reg = P.registry(spark, mid_dir).where("country IS NOT NULL AND energy_num IS NOT NULL")
+    values = {}
+    for row in reg.selectExpr("lower(country) AS k", "energy_num AS v").collect():
+        values.setdefault(row["k"], []).append(row["v"])
+    for r in P.approx_energy_by_country_job(spark, mid_dir).collect():
+        vals = sorted(values[r["country_key"]])
+        n = len(vals)
+        assert r["count_numeric"] == n and r["min"] == vals[0] and r["max"] == vals[-1]
+        for q, got in ((0.1, r["p10"]), (0.5, r["p50"]), (0.9, r["p90"])):
+            target = math.ceil(q * n)
+            ranks = [i + 1 for i, v in enumerate(vals) if v == got]
+            assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1

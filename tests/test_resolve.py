@@ -126,3 +126,21 @@ def test_resolver_answers_are_validated(spark):
     got = {r["name"]: (r["result"], r["outcome"]) for r in RS.validate_answers(names, ans, canon).collect()}
     assert got == {"Rosatm": ("Rosatom", "accepted"), "GE": ("GE", "rejected"),
                    "GE2": ("General Electric", "new"), "SHI": ("Sumitomo", "new"), "GE3": ("Acme", "other")}
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_fuzzy_best_match_scores_equal_sequential_pass(spark, request, which):
+    d = request.getfixturevalue(which)
+    dec, _, manu = B.load_state(d)
+    canon = {r[2] for r in dec if r[0] == "canon" and r[2]} | set(B.SEEDS)
+    _, rep = B.clusters(canon)
+    canon = set(rep.values())
+    names = sorted({B.clean(m) for m in (B.sentinel(x) for x in manu) if m is not None} - {""})
+    got = {r["name"]: (r["match"], r["score"]) for r in J.fuzzy_best_match_job(spark, d).collect()}
+    assert set(got) == set(names)
+    for n in names:
+        hit, best = B.best_fuzzy(n, canon)
+        if not B.ks_of(n):
+            assert got[n] == (None, None)
+        else:
+            assert got[n][0] == hit and abs(got[n][1] - best) < 1e-9, n
