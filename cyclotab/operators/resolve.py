@@ -199,7 +199,7 @@ def _resolve_names(names: DataFrame, decisions: DataFrame, answers: DataFrame,
         out = base.select("name", label.alias("label"), method.alias("method"))
         return canon.rename(out, "label")
 
-    leaders = _growth_leaders(base, canon, threshold)
+    base, leaders = _growth_state(names.select("name"), decisions, answers, threshold, canon, base)
     open_names = base.where(F.col("rule_label").isNull())
     added = similarity_join(open_names.select(F.col("name").alias("_n"), "tks"), "_n", "tks",
                             leaders.select(F.col("name").alias("_k"), F.col("label_tks").alias("tks")),
@@ -255,13 +255,29 @@ def _growth_leaders(base: DataFrame, canon: Canon, threshold: float) -> DataFram
     return cut_lineage(cand.join(won, "name", "left_semi"))
 
 
+_GROWTH: dict = {}
+
+
+def _growth_state(names: DataFrame, decisions: DataFrame, answers: DataFrame, threshold: float,
+                  canon: Canon, base: DataFrame | None = None):
+    """(base resolution, growth leaders), built once per session and inputs."""
+    key = (names.sparkSession.sparkContext.applicationId, names.semanticHash(), decisions.semanticHash(),
+           answers.semanticHash(), threshold)
+    done = _GROWTH.get(key)
+    if done is None:
+        if base is None:
+            rn = canon.rename(names.select("name").withColumn("rn", F.col("name")), "rn")
+            base = cut_lineage(_base_resolution(rn, canon, decisions, answers, threshold))
+        done = (base, _growth_leaders(base, canon, threshold))
+        _GROWTH[key] = done
+    return done
+
+
 def grown_canon(names: DataFrame, decisions: DataFrame, answers: DataFrame,
                 threshold: float = N.MATCH_THRESHOLD) -> DataFrame:
     """The canon after resolving names in order with growth on: label and
     added_by (the name that added it, null for starting labels)."""
     canon = Canon(decisions)
-    rn = canon.rename(names.select("name").withColumn("rn", F.col("name")), "rn")
-    base = cut_lineage(_base_resolution(rn, canon, decisions, answers, threshold))
-    leaders = _growth_leaders(base, canon, threshold)
+    _, leaders = _growth_state(names.select("name"), decisions, answers, threshold, canon)
     start = canon.labels.select("label", F.lit(None).cast("string").alias("added_by"))
     return start.unionByName(leaders.select("label", F.col("name").alias("added_by")))
