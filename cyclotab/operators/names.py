@@ -121,35 +121,30 @@ def ordered_leaders(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000
     """Leaders of a greedy pass in node order: a node leads unless an earlier
     neighbour leads. ``nodes`` has ``id``; ``edges`` has (a, b) with a before b.
 
-    Computed in parallel rounds (Blelloch, Fineman and Shun, SPAA 2012): each
-    round, undecided nodes with an earlier leader neighbour become members, and
-    undecided nodes with no undecided earlier neighbour become leaders. Nodes
-    without edges lead at once. The state is checkpointed every few rounds to
-    bound the lineage. Returns (id, leader boolean).
+    Computed in parallel rounds (Blelloch, Fineman and Shun, SPAA 2012):
+    nodes without earlier neighbours lead at once; then each round looks, for
+    every undecided node, at the states of its earlier neighbours in one
+    aggregation: a leader among them makes it a member, and none undecided
+    makes it a leader. The state is checkpointed every few rounds to bound
+    the lineage. Returns (id, leader boolean).
     """
     edges = cut_lineage(edges.select("a", "b").distinct())
-    in_edges = edges.select(F.col("a").alias("id")).unionByName(edges.select(F.col("b").alias("id"))).distinct()
     if edges.isEmpty():
         return nodes.select("id").withColumn("leader", F.lit(True))
-    free = nodes.select("id").join(in_edges, "id", "left_anti").withColumn("leader", F.lit(True))
-    status = free.unionByName(in_edges.join(nodes.select("id"), "id", "left_semi")
-                              .withColumn("leader", F.lit(None).cast("boolean")))
-    status = cut_lineage(status)
+    later = edges.select(F.col("b").alias("id")).distinct()
+    status = cut_lineage(
+        nodes.select("id").join(later.withColumn("_later", F.lit(True)), "id", "left")
+        .select("id", F.when(F.col("_later").isNull(), F.lit(True)).alias("leader")))
     for rnd in range(1, max_rounds + 1):
-        und = status.where(F.col("leader").isNull()).select("id")
-        if und.isEmpty():
+        if status.where(F.col("leader").isNull()).isEmpty():
             break
-        leaders = status.where(F.col("leader")).select(F.col("id").alias("a"))
-        members = (edges.join(leaders, "a", "left_semi").select(F.col("b").alias("id"))
-                   .join(und, "id", "left_semi").distinct())
-        still = und.join(members, "id", "left_anti")
-        blocked = (edges.join(still.select(F.col("id").alias("a")), "a", "left_semi")
-                   .select(F.col("b").alias("id")).distinct())
-        new_leaders = still.join(blocked, "id", "left_anti")
-        decided = (members.withColumn("new", F.lit(False))
-                   .unionByName(new_leaders.withColumn("new", F.lit(True))))
-        status = (status.join(decided, "id", "left")
-                  .select("id", F.coalesce("leader", "new").alias("leader")))
+        seen = (edges.join(status.select(F.col("id").alias("a"), F.col("leader").alias("la")), "a")
+                .groupBy("b").agg(F.max(F.coalesce(F.col("la"), F.lit(False))).alias("any_leader"),
+                                  F.max(F.col("la").isNull()).alias("any_open")))
+        status = (status.join(seen.withColumnRenamed("b", "id"), "id", "left")
+                  .select("id", F.when(F.col("leader").isNotNull(), F.col("leader"))
+                          .when(F.col("any_leader"), F.lit(False))
+                          .when(~F.col("any_open"), F.lit(True)).alias("leader")))
         status = cut_lineage(status) if rnd % checkpoint_every == 0 else status.cache()
     return status
 
