@@ -72,7 +72,8 @@ def resolver_payloads_job(spark: SparkSession, data_dir: str) -> DataFrame:
     opts = {"ignoreNullFields": "false"}
     country = misses.where(F.col("kind") == "country").select(
         "kind", "raw", F.to_json(F.struct(F.col("raw")), opts).alias("payload"))
-    manu = (misses.where(F.col("kind") == "manufacturer").withColumn("_k", F.lit(1)).join(canon, "_k")
+    # The canon list is one row (grouped on a constant), so it is broadcast.
+    manu = (misses.where(F.col("kind") == "manufacturer").withColumn("_k", F.lit(1)).join(F.broadcast(canon), "_k")
             .select("kind", "raw", F.to_json(F.struct("raw", "canon"), opts).alias("payload")))
     sites = EN.top_sites(clean_table(spark, data_dir))
     site = sites.select(F.lit("site").alias("kind"), F.col("country_key").alias("raw"),
