@@ -6,6 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cyclotab.session import ship_package
+
 TABLES = (
     "registry_raw", "list_pages", "registry_exports", "api_responses",
     "fetched_pages", "geocodes", "decisions", "resolver_answers", "blurbs",
@@ -18,5 +20,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One stored table. Column pruning and filters reach the Parquet scan."""
+    """One stored table. Column pruning and filters reach the Parquet scan.
+    The package is shipped to the executors on first use."""
+    ship_package(spark)
     return spark.read.parquet(table_path(data_dir, name))
