@@ -19,7 +19,7 @@ MOST_REPEATS = 3
 BLOCK_WORDS = 128
 SHARD_SLOTS = 8192
 #: Documents that share one step of the running count of words.
-STEP_DOCS = 4096
+STEP_DOCS = 512
 
 WORD = r"[^\x20\x09-\x0D]+"
 
