@@ -32,7 +32,7 @@ from cyclotab.session import bounded_broadcast
 SIMILAR = (3, 4)
 #: One in so many shingles is compared beyond those that similar sets must share.
 SPARE = 10
-SLOT_BITS = 22
+SLOT_BITS = 20
 CHUNK_BITS = 16
 BLOCK_SETS = 1000
 STEP = 32
@@ -288,8 +288,9 @@ def link_documents(docs: DataFrame) -> DataFrame:
     families = stored(connected_components(tokens.join(leaders, "token").select(
         F.col("doc_id").alias("a"), F.col("leader").alias("b")).distinct()).toDF("doc_id", "family"), "families")
     blocks = families.groupBy("family").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("blocks"))
-    tasks = families.count() // BLOCK_SETS * 4 + 1
-    dealt = (distinct.join(families.join(blocks, "family"), "doc_id")
+    members = stored(families.join(blocks, "family"), "members")
+    tasks = members.count() // BLOCK_SETS * 4 + 1
+    dealt = (distinct.join(bounded_broadcast(members, 2_000_000), "doc_id")  # the sets move once, to their task
              .withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})

@@ -28,7 +28,7 @@ from cyclotab.llm.common import read_table
 
 MARK = "▁"
 #: Words whose pieces a worker remembers, and texts whose new words are sorted together.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 250_000
 GROUP_TEXTS = 500
 
 

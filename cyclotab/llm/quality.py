@@ -106,16 +106,21 @@ def _tree(g: np.ndarray, h: np.ndarray, leaves: int) -> np.ndarray:
 
 
 def _pair_tree(g: np.ndarray, h: np.ndarray) -> tuple[float, np.ndarray]:
-    """One cut of the first feature, then one of the second on either side."""
-    _, cut = _best_cut(g.sum(1), h.sum(1))
-    step, gain = np.zeros_like(g), 0.0
-    for rows in (slice(0, cut), slice(cut, None)):
-        side_g, side_h = g[rows].sum(0), h[rows].sum(0)
-        more, at = _best_cut(side_g, side_h)
-        gain += more
+    """The best cut of the first feature with a cut of the second on either side,
+    so that two features are found that tell something only together."""
+    top = np.cumsum(g, 0)[:-1], np.cumsum(h, 0)[:-1]
+    sides = []
+    for side_g, side_h in (top, (g.sum(0) - top[0], h.sum(0) - top[1])):
+        left_g, left_h = np.cumsum(side_g, 1)[:, :-1], np.cumsum(side_h, 1)[:, :-1]
+        sides.append(_gain(left_g, left_h) + _gain(side_g.sum(1)[:, None] - left_g, side_h.sum(1)[:, None] - left_h))
+    gains = sides[0].max(1) + sides[1].max(1)
+    cut = int(gains.argmax())
+    step = np.zeros_like(g)
+    for rows, side in zip((slice(0, cut + 1), slice(cut + 1, None)), sides, strict=True):
+        at = int(side[cut].argmax()) + 1
         for part in (slice(0, at), slice(at, None)):
-            step[rows, part] = side_g[part].sum() / (side_h[part].sum() + 1.0)
-    return gain, step
+            step[rows, part] = g[rows, part].sum() / (h[rows, part].sum() + 1.0)
+    return float(gains[cut]), step
 
 
 def fit(x: np.ndarray, y: np.ndarray, rounds: int = 150, pair_rounds: int = 40, pairs: int = 8,
@@ -149,7 +154,7 @@ def fit(x: np.ndarray, y: np.ndarray, rounds: int = 150, pair_rounds: int = 40,
         cell, shape = at[:, i] * sizes[j] + at[:, j], (sizes[i], sizes[j])
         return _pair_tree(*(np.bincount(cell, v, shape[0] * shape[1]).reshape(shape) for v in (g, h)))
 
-    ranked = sorted(combinations(range(len(sizes)), 2), key=lambda ij: -pair_step(*ij)[0])[:pairs]
+    ranked = sorted(combinations([j for j, k in enumerate(sizes) if k > 1], 2), key=lambda ij: -pair_step(*ij)[0])[:pairs]
     model.pairs = {(i, j): np.zeros((sizes[i], sizes[j])) for i, j in ranked}
     for _ in range(pair_rounds):
         for i, j in ranked:
