@@ -116,8 +116,7 @@ def canon_union(decisions: DataFrame, seeds=SEED_CANON) -> DataFrame:
     return (stored.unionByName(seed_df).groupBy("label").agg(F.max("seed").alias("seed")))
 
 
-def ordered_leaders(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000,
-                    checkpoint_every: int = 4) -> DataFrame:
+def ordered_leaders(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Leaders of a greedy pass in node order: a node leads unless an earlier
     neighbour leads. ``nodes`` has ``id``; ``edges`` has (a, b) with a before b.
 
@@ -125,8 +124,8 @@ def ordered_leaders(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000
     nodes without earlier neighbours lead at once; then each round looks, for
     every undecided node, at the states of its earlier neighbours in one
     aggregation: a leader among them makes it a member, and none undecided
-    makes it a leader. The state is checkpointed every few rounds to bound
-    the lineage. Returns (id, leader boolean).
+    makes it a leader. Every round decides the first open node at least, so the
+    rounds end when all are decided. Returns (id, leader boolean).
     """
     edges = cut_lineage(edges.select("a", "b").distinct())
     if edges.isEmpty():
@@ -135,17 +134,15 @@ def ordered_leaders(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000
     status = cut_lineage(
         nodes.select("id").join(later.withColumn("_later", F.lit(True)), "id", "left")
         .select("id", F.when(F.col("_later").isNull(), F.lit(True)).alias("leader")))
-    for rnd in range(1, max_rounds + 1):
-        if status.where(F.col("leader").isNull()).isEmpty():
-            break
+    while not status.where(F.col("leader").isNull()).isEmpty():
         seen = (edges.join(status.select(F.col("id").alias("a"), F.col("leader").alias("la")), "a")
                 .groupBy("b").agg(F.max(F.coalesce(F.col("la"), F.lit(False))).alias("any_leader"),
                                   F.max(F.col("la").isNull()).alias("any_open")))
-        status = (status.join(seen.withColumnRenamed("b", "id"), "id", "left")
+        status = cut_lineage(
+            status.join(seen.withColumnRenamed("b", "id"), "id", "left")
                   .select("id", F.when(F.col("leader").isNotNull(), F.col("leader"))
                           .when(F.col("any_leader"), F.lit(False))
                           .when(~F.col("any_open"), F.lit(True)).alias("leader")))
-        status = cut_lineage(status) if rnd % checkpoint_every == 0 else status.cache()
     return status
 
 

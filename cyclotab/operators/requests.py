@@ -86,8 +86,14 @@ def select_countries(registry: DataFrame, requests: DataFrame | None = None, cap
 
 
 def py_str(col) -> F.Column:
-    """A value printed as Python prints it: null as None, whole doubles with .0."""
-    return F.coalesce(col.cast("string"), F.lit("None"))
+    """A value printed as Python prints it: null as None, whole doubles with .0,
+    and no exponent for numbers from 0.0001 up to 10 to the 16th."""
+    text = col.cast("string")
+    digits = F.regexp_replace(text.try_cast("decimal(38,18)").cast("string"), "0+$", "")
+    plain = F.when(digits.endswith("."), F.concat(digits, F.lit("0"))).otherwise(digits)
+    size = F.abs(text.try_cast("double"))
+    scientific = text.rlike(r"^-?[0-9.]+E-?[0-9]+$") & (size >= 1e-4) & (size < 1e16)
+    return F.coalesce(F.when(scientific, plain).otherwise(text), F.lit("None"))
 
 
 def country_stats(registry: DataFrame) -> DataFrame:

@@ -55,29 +55,18 @@ def strip_answer(col) -> F.Column:
     return F.regexp_replace(s, "^'+|'+$", "")
 
 
-_CANONS: dict = {}
-
-
 class Canon:
     """The renamed canon: representative labels with keys, and the renaming
     of every starting label to its representative.
 
-    Both are small checkpointed tables; within one session they are built
-    once per decision table and threshold and then shared by every job.
+    Both are small checkpointed tables, built once per job and passed along.
     """
 
     def __init__(self, decisions: DataFrame, threshold: float = N.CLUSTER_THRESHOLD):
-        key = (decisions.sparkSession.sparkContext.applicationId, decisions.semanticHash(), threshold)
-        built = _CANONS.get(key)
-        if built is None:
-            union = N.canon_union(decisions)
-            clusters = cut_lineage(N.canon_clusters(union, threshold))
-            rep_map = cut_lineage(N.canon_representatives(clusters))
-            labels = rep_map.select(F.col("representative").alias("label")).distinct()
-            built = (clusters, rep_map,
-                     cut_lineage(N.with_keys(labels, "label", cleaned=True).select("label", "tks")))
-            _CANONS[key] = built
-        self.clusters, self.rep_map, self.labels = built
+        self.clusters = cut_lineage(N.canon_clusters(N.canon_union(decisions), threshold))
+        self.rep_map = cut_lineage(N.canon_representatives(self.clusters))
+        labels = self.rep_map.select(F.col("representative").alias("label")).distinct()
+        self.labels = cut_lineage(N.with_keys(labels, "label", cleaned=True).select("label", "tks"))
 
     def rename(self, df: DataFrame, col: str) -> DataFrame:
         """Replace ``col`` by its representative when it is a canon member."""
@@ -152,34 +141,23 @@ def _base_resolution(names: DataFrame, canon: Canon, decisions: DataFrame, answe
     fb_method = (F.when(F.col("stored_label").isNotNull(), F.lit("stored"))
                  .when(F.col("resolver_label").isNotNull(), F.lit("resolver"))
                  .otherwise(F.lit("identity")))
-    return base.select("name", "rn", "tks", "rule_label",
-                       F.col("match").alias("fuzzy_label"), F.col("match_score").alias("fuzzy_score"),
-                       fallback.alias("fallback_label"), fb_method.alias("fallback_method"))
-
-
-_MAPPINGS: dict = {}
+    out = base.select("name", "rn", "tks", "rule_label",
+                      F.col("match").alias("fuzzy_label"), F.col("match_score").alias("fuzzy_score"),
+                      fallback.alias("fallback_label"), fb_method.alias("fallback_method"))
+    return canon.rename(out, "fallback_label")
 
 
 def resolve_names(names: DataFrame, decisions: DataFrame, answers: DataFrame,
                   grow: bool = False, threshold: float = N.MATCH_THRESHOLD,
-                  canon: Canon | None = None) -> DataFrame:
-    """Label and method per distinct name; see :func:`_resolve_names`.
-
-    The mapping is a small table; within one session it is computed once
-    per input tables and settings, checkpointed, and shared by every job."""
-    spark = names.sparkSession
-    key = (spark.sparkContext.applicationId, names.semanticHash(), decisions.semanticHash(),
-           answers.semanticHash(), grow, threshold)
-    done = _MAPPINGS.get(key)
-    if done is None:
-        done = cut_lineage(_resolve_names(names, decisions, answers, grow, threshold, canon))
-        _MAPPINGS[key] = done
-    return done
+                  canon: Canon | None = None, growth: Growth | None = None) -> DataFrame:
+    """Label and method per distinct name, as a checkpointed table; see
+    :func:`_resolve_names`. A job that also wants the grown canon passes ``growth``."""
+    return cut_lineage(_resolve_names(names, decisions, answers, grow, threshold, canon, growth))
 
 
 def _resolve_names(names: DataFrame, decisions: DataFrame, answers: DataFrame,
                    grow: bool = False, threshold: float = N.MATCH_THRESHOLD,
-                   canon: Canon | None = None) -> DataFrame:
+                   canon: Canon | None = None, growth: Growth | None = None) -> DataFrame:
     """Label and method per distinct name.
 
     ``names`` has ``name`` (distinct cleaned names, visited in ascending
@@ -187,11 +165,13 @@ def _resolve_names(names: DataFrame, decisions: DataFrame, answers: DataFrame,
     the canon and become fuzzy targets for later ones; see
     :func:`grown_canon`. Returns name, label, method.
     """
-    canon = canon or Canon(decisions)
-    rn = canon.rename(names.select("name").withColumn("rn", F.col("name")), "rn")
-    base = cut_lineage(_base_resolution(rn, canon, decisions, answers, threshold))
-
-    if not grow:
+    if grow:
+        growth = growth or Growth(names, decisions, answers, threshold, canon)
+        canon, base, leaders = growth.canon, growth.base, growth.leaders
+    else:
+        canon = canon or Canon(decisions)
+        rn = canon.rename(names.select("name").withColumn("rn", F.col("name")), "rn")
+        base = cut_lineage(_base_resolution(rn, canon, decisions, answers, threshold))
         label = F.coalesce("rule_label", "fuzzy_label", "fallback_label")
         method = (F.when(F.col("rule_label").isNotNull(), F.lit("rule"))
                   .when(F.col("fuzzy_label").isNotNull(), F.lit("fuzzy"))
@@ -199,7 +179,7 @@ def _resolve_names(names: DataFrame, decisions: DataFrame, answers: DataFrame,
         out = base.select("name", label.alias("label"), method.alias("method"))
         return canon.rename(out, "label")
 
-    base, leaders = _growth_state(names.select("name"), decisions, answers, threshold, canon, base)
+    base = _snapped(base, leaders, threshold)
     open_names = base.where(F.col("rule_label").isNull())
     added = similarity_join(open_names.select(F.col("name").alias("_n"), "tks"), "_n", "tks",
                             leaders.select(F.col("name").alias("_k"), F.col("label_tks").alias("tks")),
@@ -239,45 +219,62 @@ def _growth_leaders(base: DataFrame, canon: Canon, threshold: float) -> DataFram
     cand = (base.where(F.col("rule_label").isNull() & F.col("fuzzy_label").isNull()
                        & _qualifies(F.col("fallback_label")))
             .join(canon.labels.select(F.col("label").alias("fallback_label")), "fallback_label", "left_anti")
-            .select("name", "tks", F.col("fallback_label").alias("label"))
+            .select("name", "tks", F.col("fallback_label").alias("label"), "fallback_method")
             .withColumn("label_tks", sorted_tokens(strong_key(F.col("label")))))
     cand = cut_lineage(cand)
     by_score = similarity_join(cand.select(F.col("name").alias("_i"), "tks"), "_i", "tks",
                                cand.select(F.col("name").alias("_k"), F.col("label_tks").alias("tks")), "_k", "tks",
                                threshold).select("_i", "_k")
+    # A resolver's answer gives way to an earlier label that it resembles.
+    answered = cand.where(F.col("fallback_method") == "resolver")
+    by_answer = similarity_join(answered.select(F.col("name").alias("_i"), F.col("label_tks").alias("tks")), "_i", "tks",
+                                cand.select(F.col("name").alias("_k"), F.col("label_tks").alias("tks")), "_k", "tks",
+                                threshold).select("_i", "_k")
     same = (cand.select(F.col("name").alias("_i"), F.col("label").alias("_l"))
             .join(cand.select(F.col("name").alias("_k"), F.col("label").alias("_l")), "_l")
             .select("_i", "_k"))
-    edges = (by_score.unionByName(same).where(F.col("_k") < F.col("_i"))
+    edges = (by_score.unionByName(by_answer).unionByName(same).where(F.col("_k") < F.col("_i"))
              .select(F.col("_k").alias("a"), F.col("_i").alias("b")).distinct())
     status = N.ordered_leaders(cand.select(F.col("name").alias("id")), edges)
     won = status.where(F.col("leader")).select(F.col("id").alias("name"))
     return cut_lineage(cand.join(won, "name", "left_semi"))
 
 
-_GROWTH: dict = {}
+def _snapped(base: DataFrame, leaders: DataFrame, threshold: float) -> DataFrame:
+    """``base`` with resolver answers replaced by the most similar label that an
+    earlier name added, as they are by labels of the starting canon."""
+    answered = (base.where(F.col("rule_label").isNull() & F.col("fuzzy_label").isNull()
+                           & (F.col("fallback_method") == "resolver"))
+                .select(F.col("name").alias("_n"), sorted_tokens(strong_key(F.col("fallback_label"))).alias("tks")))
+    near = similarity_join(answered, "_n", "tks",
+                           leaders.select(F.col("name").alias("_k"), F.col("label_tks").alias("tks")), "_k", "tks", threshold)
+    snap = (near.join(leaders.select(F.col("name").alias("_k"), F.col("label").alias("_kl")), "_k")
+            .where(F.col("_k") < F.col("_n"))
+            .groupBy(F.col("_n").alias("name"))
+            .agg(F.min_by("_kl", F.struct(-F.col("score"), F.col("_kl"))).alias("_snap")))
+    return (base.join(snap, "name", "left")
+            .withColumn("fallback_label", F.coalesce("_snap", "fallback_label")).drop("_snap"))
+
+
+class Growth:
+    """What resolving names in order adds to the canon: the canon it starts from,
+    each name's resolution against that, and the names that add a label."""
 
+    def __init__(self, names: DataFrame, decisions: DataFrame, answers: DataFrame,
+                 threshold: float = N.MATCH_THRESHOLD, canon: Canon | None = None):
+        self.canon = canon or Canon(decisions)
+        rn = self.canon.rename(names.select("name").withColumn("rn", F.col("name")), "rn")
+        self.base = cut_lineage(_base_resolution(rn, self.canon, decisions, answers, threshold))
+        self.leaders = _growth_leaders(self.base, self.canon, threshold)
 
-def _growth_state(names: DataFrame, decisions: DataFrame, answers: DataFrame, threshold: float,
-                  canon: Canon, base: DataFrame | None = None):
-    """(base resolution, growth leaders), built once per session and inputs."""
-    key = (names.sparkSession.sparkContext.applicationId, names.semanticHash(), decisions.semanticHash(),
-           answers.semanticHash(), threshold)
-    done = _GROWTH.get(key)
-    if done is None:
-        if base is None:
-            rn = canon.rename(names.select("name").withColumn("rn", F.col("name")), "rn")
-            base = cut_lineage(_base_resolution(rn, canon, decisions, answers, threshold))
-        done = (base, _growth_leaders(base, canon, threshold))
-        _GROWTH[key] = done
-    return done
+    def labels(self) -> DataFrame:
+        """The grown canon: label and added_by (null for starting labels)."""
+        start = self.canon.labels.select("label", F.lit(None).cast("string").alias("added_by"))
+        return start.unionByName(self.leaders.select("label", F.col("name").alias("added_by")))
 
 
 def grown_canon(names: DataFrame, decisions: DataFrame, answers: DataFrame,
                 threshold: float = N.MATCH_THRESHOLD) -> DataFrame:
     """The canon after resolving names in order with growth on: label and
     added_by (the name that added it, null for starting labels)."""
-    canon = Canon(decisions)
-    _, leaders = _growth_state(names.select("name"), decisions, answers, threshold, canon)
-    start = canon.labels.select("label", F.lit(None).cast("string").alias("added_by"))
-    return start.unionByName(leaders.select("label", F.col("name").alias("added_by")))
+    return Growth(names, decisions, answers, threshold).labels()

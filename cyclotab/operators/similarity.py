@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cyclotab.functions.similarity import sorted_score_udf
+from cyclotab.session import cut_lineage
 
 
 def _len_range(t: float, n):
@@ -98,55 +99,53 @@ def best_match(left: DataFrame, left_id: str, left_key: str,
     ).select(lcol, F.col("b")[rcol].alias(rcol), F.col("b.score").alias("score"))
 
 
-# Most canon labels shipped whole to every task when the best score below the
-# match threshold is wanted too.
-MAX_BROADCAST_CANON = 100_000
+# Rows of either side that one task compares with each other.
+BLOCK_ROWS = 2000
+
+
+def _best_in_block(left, right):
+    import pandas as pd
+
+    from cyclotab.functions.similarity import lcs_length
+
+    items = sorted(zip(right["r_id"], right["r_key"]))
+    found = []
+    for lid, key in zip(left["l_id"], left["l_key"]):
+        best_id, best = None, -1.0
+        for rid, other in items:
+            total = len(key) + len(other)
+            if (100.0 if total == 0 else 200.0 * min(len(key), len(other)) / total) > best:
+                score = 100.0 if total == 0 else 200.0 * lcs_length(key, other) / total
+                if score > best:
+                    best_id, best = rid, score
+        if best_id is not None:
+            found.append((lid, best_id, best))
+    return pd.DataFrame(found, columns=["l_id", "r_id", "score"])
 
 
 def best_score_any(left: DataFrame, left_id: str, left_key: str,
-                   right: DataFrame, right_id: str, right_key: str,
-                   max_right: int = MAX_BROADCAST_CANON) -> DataFrame:
+                   right: DataFrame, right_id: str, right_key: str, threshold: float) -> DataFrame:
     """Per left id, the best-scoring right id and its score, however low.
 
-    This needs every pair, so the right side is broadcast after a size check
-    and each task scores its left rows against it, pruning by the length
-    bound. Returns None when the right side is over ``max_right`` rows; the
-    caller then falls back to :func:`best_match`.
+    The similarity join settles every row with a score from ``threshold`` on.
+    The others need each right key; both sides are cut into blocks for that and
+    every pair of blocks is a task, so neither side is ever held whole.
     """
-    if right.limit(max_right + 1).count() > max_right:
-        return None
-    rows = right.select(F.col(right_id).alias("r_id"), F.col(right_key).alias("r_key")) \
-        .where(F.col("r_key").isNotNull()).orderBy("r_id").collect()
-    spark = left.sparkSession
-    canon = spark.sparkContext.broadcast([(r["r_id"], r["r_key"]) for r in rows])
-
-    def score_batches(batches):
-        import pandas as pd
-
-        from cyclotab.functions.similarity import lcs_length
-
-        items = canon.value
-        for pdf in batches:
-            out_id, out_score = [], []
-            for key in pdf["l_key"]:
-                best_id, best = None, -1.0
-                la = len(key)
-                for cid, ck in items:
-                    lb = len(ck)
-                    total = la + lb
-                    bound = 100.0 if total == 0 else 200.0 * min(la, lb) / total
-                    if bound <= best:
-                        continue
-                    s = 100.0 if total == 0 else 200.0 * lcs_length(key, ck) / total
-                    if s > best:
-                        best_id, best = cid, s
-                out_id.append(best_id)
-                out_score.append(best if best_id is not None else None)
-            yield pd.DataFrame({"l_id": pdf["l_id"], "r_id": out_id, "score": out_score})
+    matched = cut_lineage(best_match(left, left_id, left_key, right, right_id, right_key, threshold))
+    rest = cut_lineage(left.join(matched, left_id, "left_anti").where(F.col(left_key).isNotNull())
+                       .select(F.col(left_id).alias("l_id"), F.col(left_key).alias("l_key")))
+    others = right.where(F.col(right_key).isNotNull()).select(F.col(right_id).alias("r_id"), F.col(right_key).alias("r_key"))
+    rows, columns = rest.count() // BLOCK_ROWS + 1, others.count() // BLOCK_ROWS + 1
+
+    def dealt(df, own, own_blocks, other, other_blocks, key):
+        return (df.withColumn(own, F.pmod(F.xxhash64(key), F.lit(own_blocks)))
+                .withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(other_blocks - 1).cast("long")))))
 
     schema = f"l_id {left.schema[left_id].dataType.simpleString()}, " \
              f"r_id {right.schema[right_id].dataType.simpleString()}, score double"
-    src = left.select(F.col(left_id).alias("l_id"), F.col(left_key).alias("l_key")).where(F.col("l_key").isNotNull())
-    return src.mapInPandas(score_batches, schema).select(
-        F.col("l_id").alias(left_id), F.col("r_id").alias(right_id), "score")
-
+    scored = (dealt(rest, "row", rows, "col", columns, "l_id").groupBy("row", "col")
+              .cogroup(dealt(others, "col", columns, "row", rows, "r_id").groupBy("row", "col"))
+              .applyInPandas(_best_in_block, schema))
+    best = scored.groupBy("l_id").agg(F.min_by(F.struct("r_id", "score"), F.struct(-F.col("score"), "r_id")).alias("b"))
+    return matched.select(left_id, right_id, "score").unionByName(best.select(
+        F.col("l_id").alias(left_id), F.col("b.r_id").alias(right_id), F.col("b.score").alias("score")))

@@ -119,11 +119,12 @@ def canonicalize_manufacturers_job(spark: SparkSession, data_dir: str) -> DataFr
     name mapping (name, label, method)."""
     i = Inputs(spark, data_dir)
     names = N.name_counts(i.registry)
-    mapping = RS.resolve_names(names, i.decisions, i.answers, grow=True)
+    growth = RS.Growth(names, i.decisions, i.answers)
+    mapping = RS.resolve_names(names, i.decisions, i.answers, grow=True, growth=growth)
     mapping = ST.write_snapshot(mapping.select("name", "label", "method"),
                                 ST.snapshot_path(new_run_dir(spark, "name-mapping"), "mapping"))
     run_dir = new_run_dir(spark, "canonicalize-manufacturers")
-    ST.write_snapshot(RS.grown_canon(names, i.decisions, i.answers), ST.snapshot_path(run_dir, "canon"))
+    ST.write_snapshot(growth.labels(), ST.snapshot_path(run_dir, "canon"))
     settled = (mapping.where(F.col("method").isin("rule", "fuzzy"))
                .select(F.lit("manufacturer").alias("kind"), F.col("name").alias("raw"), "label", "method"))
     ST.write_snapshot(ST.upsert_decisions(i.decisions, settled), ST.snapshot_path(run_dir, "decisions"))

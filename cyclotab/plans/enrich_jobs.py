@@ -26,19 +26,12 @@ from cyclotab.sources.tables import read_table
 DEFAULT_WEB = 0
 DEFAULT_MODEL = "textgen-2"
 
-_CLEAN_TABLES: dict = {}
-
-
 def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean registry, written once per session and data folder."""
+    """The clean registry of the tables as they are now, written once for the job that asks."""
     from cyclotab.plans.clean_jobs import clean_frame
 
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
-    path = _CLEAN_TABLES.get(key)
-    if path is None:
-        path = os.path.join(new_run_dir(spark, "registry-clean"), "registry_clean")
-        clean_frame(spark, data_dir).write.mode("errorifexists").parquet(path)
-        _CLEAN_TABLES[key] = path
+    path = os.path.join(new_run_dir(spark, "registry-clean"), "registry_clean")
+    clean_frame(spark, data_dir).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

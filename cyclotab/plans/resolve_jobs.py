@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cyclotab.functions.text import clean_label
 from cyclotab.operators import names as N
 from cyclotab.operators import resolve as RS
-from cyclotab.operators.similarity import best_match, best_score_any
+from cyclotab.operators.similarity import best_score_any
 from cyclotab.plans.profile_jobs import registry
 from cyclotab.session import bounded_broadcast
 from cyclotab.sources.tables import read_table
@@ -51,9 +51,7 @@ def fuzzy_best_match_job(spark: SparkSession, data_dir: str) -> DataFrame:
     names = N.name_counts(registry(spark, data_dir)).select("name")
     keyed = N.with_keys(names, "name", label="_l", cleaned=True).select("name", "tks")
     labels = canon.labels.select(F.col("label").alias("_lab"), "tks")
-    best = best_score_any(keyed.where(F.col("tks") != ""), "name", "tks", labels, "_lab", "tks")
-    if best is None:
-        best = best_match(keyed.where(F.col("tks") != ""), "name", "tks", labels, "_lab", "tks", N.MATCH_THRESHOLD)
+    best = best_score_any(keyed.where(F.col("tks") != ""), "name", "tks", labels, "_lab", "tks", N.MATCH_THRESHOLD)
     return (names.join(best, "name", "left")
             .select("name",
                     F.when(F.col("score") >= N.MATCH_THRESHOLD, F.col("_lab")).alias("match"),

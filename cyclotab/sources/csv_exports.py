@@ -33,15 +33,23 @@ REGISTRY_COLUMNS = tuple(c for c, _ in COLUMN_ALIASES)
 NULL_MARKERS = ("#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND",
                 "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null")
 
+RECORDS_PER_BATCH = 10_000
 RECORD_SCHEMA = "file_id long, rec_no int, fields array<string>"
 
 
 def _parse_files(batches):
     import csv
     import io
+    import sys
 
     import pandas as pd
 
+    csv.field_size_limit(sys.maxsize)  # a field may be as long as its file
+
+    def frame():
+        return pd.DataFrame({"file_id": pd.Series(ids, dtype="int64"),
+                             "rec_no": pd.Series(nos, dtype="int32"), "fields": fields})
+
     for pdf in batches:
         ids, nos, fields = [], [], []
         for fid, text in zip(pdf["file_id"], pdf["csv_text"]):
@@ -57,8 +65,10 @@ def _parse_files(batches):
                 nos.append(n)
                 fields.append(rec)
                 n += 1
-        yield pd.DataFrame({"file_id": pd.Series(ids, dtype="int64"),
-                            "rec_no": pd.Series(nos, dtype="int32"), "fields": fields})
+                if len(ids) == RECORDS_PER_BATCH:
+                    yield frame()
+                    ids, nos, fields = [], [], []
+        yield frame()
 
 
 def parse_records(exports: DataFrame) -> DataFrame:

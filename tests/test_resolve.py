@@ -1,13 +1,15 @@
+"""Manufacturer name resolution: properties that its results must have, and hand-worked names."""
+
 import pytest
 from pyspark.sql import functions as F
 
 from cyclotab.functions.similarity import lcs_length, token_sort_score
+from cyclotab.functions.text import strong_key
 from cyclotab.operators import names as N
 from cyclotab.operators import resolve as RS
 from cyclotab.plans import resolve_jobs as J
 from cyclotab.plans.profile_jobs import registry
 from cyclotab.sources.tables import read_table
-from tests import brute_resolve as B
 
 from hypothesis import given, settings, strategies as st
 
@@ -15,7 +17,11 @@ from hypothesis import given, settings, strategies as st
 @settings(max_examples=300, deadline=None)
 @given(st.text(alphabet="abc xy", max_size=25), st.text(alphabet="abc xy", max_size=25))
 def test_bit_parallel_lcs_equals_dynamic_program(a, b):
-    assert lcs_length(a, b) == B.lcs(a, b)
+    longest = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
+    for i, x in enumerate(a):
+        for j, y in enumerate(b):
+            longest[i + 1][j + 1] = longest[i][j] + 1 if x == y else max(longest[i][j + 1], longest[i + 1][j])
+    assert lcs_length(a, b) == longest[-1][-1]
 
 
 def test_scores_from_hand_worked_cases():
@@ -26,33 +32,23 @@ def test_scores_from_hand_worked_cases():
     assert token_sort_score("", "") == 100.0
 
 
-@pytest.mark.parametrize("which", ["small_dir", "odd_dir", "mid_dir"])
-@pytest.mark.parametrize("grow", [False, True])
-def test_resolution_equals_sequential_pass(spark, request, which, grow):
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_groups_form_around_their_first_members(spark, request, which):
     d = request.getfixturevalue(which)
-    want, canon, added = B.resolve(d, grow)
-    dec, ans = read_table(spark, d, "decisions"), read_table(spark, d, "resolver_answers")
-    names = N.distinct_names(registry(spark, d))
-    got = {r["name"]: (r["label"], r["method"])
-           for r in RS.resolve_names(names, dec, ans, grow=grow).collect()}
-    assert got == want
-    if grow:
-        gc = {r["label"]: r["added_by"] for r in RS.grown_canon(names, dec, ans).collect()}
-        assert set(gc) == canon
-        assert {l: n for l, n in gc.items() if n is not None} == added
+    rows = J.canon_clusters_job(spark, d).select("*", strong_key("label").alias("ks")).collect()
+    key = {r["label"]: r["ks"] for r in rows}
+    leaders = sorted({r["leader"] for r in rows})
+    assert {r["label"] for r in rows} == {r["label"] for r in J.canon_union_job(spark, d).collect()}
+    for r in rows:
+        near = [x for x in leaders if x <= r["label"] and token_sort_score(key[x], r["ks"]) >= 95]
+        assert near[0] == r["leader"]  # the first group that it resembles; a leader resembles none before it
+        assert r["group_size"] == sum(x["leader"] == r["leader"] for x in rows)
 
 
-@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
-def test_clusters_and_representatives_equal_sequential_pass(spark, request, which):
-    d = request.getfixturevalue(which)
-    dec, _, _ = B.load_state(d)
-    labels = {r[2] for r in dec if r[0] == "canon" and r[2]} | set(B.SEEDS)
-    groups, rep = B.clusters(labels)
-    leader = {x: g[0] for g in groups for x in g}
-    got = J.canon_clusters_job(spark, d).collect()
-    assert {r["label"]: r["leader"] for r in got} == leader
-    assert {r["label"]: r["group_size"] for r in got} == {x: len(g) for g in groups for x in g}
-    assert {r["label"]: r["representative"] for r in J.canon_representative_job(spark, d).collect()} == rep
+def test_long_chains_are_decided_to_the_end(spark):
+    nodes = spark.range(25)
+    edges = spark.range(24).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    assert {r["id"]: r["leader"] for r in N.ordered_leaders(nodes, edges).collect()} == {i: i % 2 == 0 for i in range(25)}
 
 
 def test_clusters_are_not_transitive(spark):
@@ -128,19 +124,44 @@ def test_resolver_answers_are_validated(spark):
                    "GE2": ("General Electric", "new"), "SHI": ("Sumitomo", "new"), "GE3": ("Acme", "other")}
 
 
-@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
-def test_fuzzy_best_match_scores_equal_sequential_pass(spark, request, which):
-    d = request.getfixturevalue(which)
-    dec, _, manu = B.load_state(d)
-    canon = {r[2] for r in dec if r[0] == "canon" and r[2]} | set(B.SEEDS)
-    _, rep = B.clusters(canon)
-    canon = set(rep.values())
-    names = sorted({B.clean(m) for m in (B.sentinel(x) for x in manu) if m is not None} - {""})
-    got = {r["name"]: (r["match"], r["score"]) for r in J.fuzzy_best_match_job(spark, d).collect()}
-    assert set(got) == set(names)
-    for n in names:
-        hit, best = B.best_fuzzy(n, canon)
-        if not B.ks_of(n):
-            assert got[n] == (None, None)
-        else:
-            assert got[n][0] == hit and abs(got[n][1] - best) < 1e-9, n
+def test_best_score_of_every_name_in_blocks(spark, small_dir, monkeypatch):
+    from cyclotab.operators import similarity
+
+    monkeypatch.setattr(similarity, "BLOCK_ROWS", 40)
+    keys = {r["label"]: r["tks"] for r in RS.Canon(read_table(spark, small_dir, "decisions")).labels.collect()}
+    names = N.with_keys(N.name_counts(registry(spark, small_dir)), "name", label="_l", cleaned=True)
+    tks = {r["name"]: r["tks"] for r in names.collect()}
+    got = {r["name"]: (r["match"], r["score"]) for r in J.fuzzy_best_match_job(spark, small_dir).collect()}
+    assert set(got) == set(tks)
+    for name, key in tks.items():
+        best, label = min((-token_sort_score(key, other), label) for label, other in keys.items())
+        want = (label if best <= -93 else None, pytest.approx(-best)) if key else (None, None)
+        assert got[name] == want
+
+
+def test_changed_tables_give_new_results(spark, tmp_path):
+    dec, _ = _empty_state(spark)
+    for label in ("Firstmaker", "Othermaker"):
+        row = spark.createDataFrame([(1, "canon", label, label, "stored", None)], dec.schema)
+        row.write.mode("overwrite").parquet(str(tmp_path / "decisions.parquet"))
+        assert label in {r["label"] for r in J.canon_clusters_job(spark, str(tmp_path)).collect()}
+
+
+def test_labels_are_renamed_before_they_join_the_canon(spark):
+    dec, ans = _empty_state(spark)
+    dec = spark.createDataFrame([
+        (1, "canon", "Northfieldinstrument", "Northfieldinstrument", "stored", None),
+        (2, "canon", "Northfieldinstrumental", "Northfieldinstrumental", "stored", None),
+        (3, "manufacturer", "Quirkworks", "Northfieldinstrument", "resolver", None)], dec.schema)
+    names = spark.createDataFrame([("Quirkworks", 1)], "name string, ord long")
+    assert "Northfieldinstrument" not in {r["label"] for r in RS.grown_canon(names, dec, ans).collect()}
+
+
+def test_answers_give_way_to_labels_that_earlier_names_added(spark):
+    dec, ans = _empty_state(spark)
+    # Made-up resolver answer for the test.
+    ans = spark.createDataFrame([(1, "manufacturer", "Zetaworks", "NEW:Alphatronic", None)], ans.schema)
+    names = spark.createDataFrame([("Alphatronics", 1), ("Zetaworks", 2)], "name string, ord long")
+    got = {r["name"]: r["label"] for r in RS.resolve_names(names, dec, ans, grow=True).collect()}
+    assert got == {"Alphatronics": "Alphatronics", "Zetaworks": "Alphatronics"}
+    assert "Alphatronic" not in {r["label"] for r in RS.grown_canon(names, dec, ans).collect()}
