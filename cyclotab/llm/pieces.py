@@ -28,7 +28,7 @@ from cyclotab.llm.common import read_table
 
 MARK = "▁"
 #: Words whose pieces a worker remembers, and texts whose new words are sorted together.
-KNOWN_WORDS = 250_000
+KNOWN_WORDS = 600_000
 GROUP_TEXTS = 500
 
 
@@ -57,7 +57,6 @@ class PieceModel:
         plain = [i for i in range(size) if not (p.is_byte(i) or p.is_control(i) or p.is_unknown(i) or p.is_unused(i))]
         self.ids = {p.id_to_piece(i): i for i in plain}
         self.order = {name: -p.get_score(i) for name, i in self.ids.items()}
-        self.longest = max(map(len, self.ids))
         self.outputs = [b""] * size
         for value, i in self.bytes.items():
             self.outputs[i] = bytes([value])
@@ -70,6 +69,9 @@ class PieceModel:
         self.known: dict[str, tuple[int, ...]] = {}
         self.halves = {name: half for name in self.ids if len(name) > 1 and (half := self._last_merge(name))}
         self.reached = {name for name in self.ids if len(name) == 1} | self.halves.keys()
+        self.longest: dict[str, int] = {}  # the longest piece with each ending of three characters
+        for name in sorted(self.reached, key=len):
+            self.longest[name[-3:]] = len(name)
 
     def _word_pattern(self) -> re.Pattern[str]:
         """Cuts text where no piece can cross: before a mark, and before a sign that
@@ -118,7 +120,7 @@ class PieceModel:
     def learn(self, words: list[str]) -> None:
         """Find the pieces of distinct ``words``. Those that begin alike are
         neighbours when sorted, and share the forward pass over that beginning."""
-        reached, longest, after = self.reached, self.longest, self.after
+        reached, longest, after = self.reached, self.longest.get, self.after
         last: list[str] = [""]  # the last piece of the path to each prefix of the word at hand
         earlier = ""
         for word in sorted(words):
@@ -129,7 +131,7 @@ class PieceModel:
                 same += 1
             del last[same + 1:]
             for end in range(same + 1, len(word) + 1):
-                for start in range(end - longest if end > longest else 0, end):
+                for start in range(max(0, end - longest(word[end - 3:end], 2)) if end > 2 else 0, end):
                     piece = word[start:end]
                     if piece in reached or start == end - 1:
                         if not start:
@@ -157,7 +159,6 @@ class PieceModel:
             distinct = set(chain.from_iterable(split))
             if len(self.known) + len(distinct) > KNOWN_WORDS:
                 self.known.clear()
-                self.after.clear()
             self.learn([word for word in distinct if word not in self.known])
             for words in split:
                 yield np.fromiter(chain.from_iterable(map(self.known.__getitem__, words)), np.int32)
