@@ -28,21 +28,21 @@ from cyclotab.llm.common import read_table
 
 MARK = "▁"
 #: Words whose pieces a worker remembers, and texts whose new words are sorted together.
-KNOWN_WORDS = 600_000
+KNOWN_WORDS = 250_000
 GROUP_TEXTS = 500
 
 
-class _Numbers(dict[str, tuple[int, ...]]):
-    """The ids that a piece gives: a character without a piece gives its bytes."""
+class _Numbers(dict[str, bytes]):
+    """The ids that a piece gives, as packed 32-bit numbers: a character without a
+    piece gives its bytes."""
 
     def __init__(self, model: PieceModel) -> None:
-        super().__init__({name: (i,) for name, i in model.ids.items()})
+        super().__init__({name: np.int32(i).tobytes() for name, i in model.ids.items()})
         self.bytes, self.unknown = model.bytes, model.unknown
 
     def __missing__(self, piece: str) -> tuple[int, ...]:
-        if not self.bytes:
-            return (self.unknown,)
-        return tuple(self.bytes.get(b, self.unknown) for b in piece.encode())
+        ids = [self.bytes.get(b, self.unknown) for b in piece.encode()] if self.bytes else [self.unknown]
+        return np.array(ids, np.int32).tobytes()
 
 
 class PieceModel:
@@ -66,7 +66,7 @@ class PieceModel:
         self.unknown = p.unk_id()
         self.after: dict[str, dict[str, bool]] = defaultdict(dict)  # which pieces can follow a piece
         self.numbers = _Numbers(self)
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, bytes] = {}
         self.halves = {name: half for name in self.ids if len(name) > 1 and (half := self._last_merge(name))}
         self.reached = {name for name in self.ids if len(name) == 1} | self.halves.keys()
         self.longest: dict[str, int] = {}  # the longest piece with each ending of three characters
@@ -143,7 +143,7 @@ class PieceModel:
                         if fine:
                             break
                 last.append(piece)
-            path, end = (), len(word)
+            path, end = b"", len(word)
             while end:
                 piece = last[end]
                 path = self.numbers[piece] + path
@@ -161,7 +161,7 @@ class PieceModel:
                 self.known.clear()
             self.learn([word for word in distinct if word not in self.known])
             for words in split:
-                yield np.fromiter(chain.from_iterable(map(self.known.__getitem__, words)), np.int32)
+                yield np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of piece ids, without the space that encoding puts before it."""
@@ -180,7 +180,9 @@ def encode_texts(docs: DataFrame, model: bytes, column: str = "pieces") -> DataF
     @F.pandas_udf("array<int>")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series(list(_loaded(model).encode([t or "" for t in texts])), dtype=object)
+            for start in range(0, len(texts), GROUP_TEXTS):  # small parts keep a worker's memory low
+                part = texts.iloc[start:start + GROUP_TEXTS]
+                yield pd.Series(list(_loaded(model).encode([t or "" for t in part])), dtype=object)
 
     return docs.withColumn(column, encode("text"))
 
