@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cyclotab.functions.text import html_to_text, trim_ws, truncate_text
 from cyclotab.operators import profile
 from cyclotab.operators.resolve import latest
-from cyclotab.session import spread
+from cyclotab.session import bounded_broadcast, spread
 from cyclotab.sources.responses import SEARCH_SOURCE, search_items, usable_search
 
 # Search topics, in query order.
@@ -53,7 +53,8 @@ def dedup_links(requests: DataFrame, responses: DataFrame) -> DataFrame:
     query_no, title, link, snippet, position."""
     q = requests.select("country_key", F.posexplode("queries").alias("qi", "query")) \
         .withColumn("query_no", (F.col("qi") + 1).cast("int"))
-    usable = usable_search(responses)
+    asked = bounded_broadcast(q.select("query").distinct())
+    usable = usable_search(responses.join(asked, "query", "left_semi"))
     chosen = latest(usable.select("response_id", "query", "requested_at"), ["query"],
                     ["requested_at", "response_id"], ["response_id"])
     items = search_items(usable.join(chosen.select("response_id"), "response_id", "left_semi"))
@@ -77,7 +78,8 @@ def site_page_texts(links: DataFrame, pages: DataFrame, k: int = MAX_PAGES) -> D
     """Text of the pages behind each site's first ``k`` unique links; a link
     whose latest fetch failed is skipped and not replaced."""
     first = links.where(F.col("pos") <= k).select("country_key", "pos", F.col("link").alias("url"))
-    last = latest(pages, ["url"], ["fetched_at", "fetch_id"], ["status", "html"])
+    wanted = pages.join(bounded_broadcast(first.select("url").distinct()), "url", "left_semi")
+    last = latest(wanted, ["url"], ["fetched_at", "fetch_id"], ["status", "html"])
     ok = last.where((F.col("status") < 400) & F.col("html").isNotNull())
     return (first.join(ok, "url")
             .select("country_key", "pos", "url", html_to_text("html").alias("text")))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cyclotab.session import cut_lineage
 
 
 def ordered(df: DataFrame, order_cols, out: str = "ord") -> DataFrame:
@@ -12,14 +13,13 @@ def ordered(df: DataFrame, order_cols, out: str = "ord") -> DataFrame:
     the rows totally).
 
     The rows are range-partitioned and sorted, tagged with their partition
-    and position, and cached (a lost partition is recomputed identically,
-    since the sort is total); offsets come from the per-partition counts, a
+    and position, and checkpointed; offsets come from the per-partition counts, a
     table of one row per partition.
     """
     cols = [order_cols] if isinstance(order_cols, str) else list(order_cols)
     sorted_df = df.repartitionByRange(*cols).sortWithinPartitions(*cols)
-    tagged = (sorted_df.withColumn("_p", F.spark_partition_id())
-              .withColumn("_m", F.monotonically_increasing_id())).cache()
+    tagged = cut_lineage(sorted_df.withColumn("_p", F.spark_partition_id())
+                         .withColumn("_m", F.monotonically_increasing_id()))
     counts = tagged.groupBy("_p").agg(F.count(F.lit(1)).alias("_c"), F.min("_m").alias("_m0"))
     offsets = counts.withColumn(
         "_off", F.coalesce(F.sum("_c").over(Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)),

@@ -125,18 +125,23 @@ def validate_answers(names: DataFrame, answers: DataFrame, canon: Canon,
     return canon.rename(out, "result")
 
 
-def _base_resolution(names: DataFrame, canon: Canon, decisions: DataFrame, answers: DataFrame,
+def _base_resolution(names: DataFrame, canon: Canon, decisions: DataFrame, answers: DataFrame | None,
                      threshold: float) -> DataFrame:
     """Per name (name, rn): rule label, fuzzy match against the starting
-    canon with its score, and the fallback (stored, resolver or identity)."""
+    canon with its score, and the fallback (stored, resolver or identity).
+    Without ``answers`` no resolver is consulted."""
     keyed = N.with_keys(names, "rn", label="_lab", cleaned=True)
     rule, rule_label = N.alias_rule_columns()
     keyed = keyed.withColumn("rule_label", rule_label).withColumn("rule", rule)
     keyed = canon.rename(keyed, "rule_label")
     fm = fuzzy_matches(keyed.where(F.col("rule_label").isNull()).select("rn"), "rn", canon.labels, threshold)
     stored = stored_decisions(decisions, "manufacturer").withColumnRenamed("raw", "rn")
-    validated = validate_answers(names, answers, canon, threshold).select("name", F.col("result").alias("resolver_label"))
-    base = (keyed.join(fm, "rn", "left").join(stored, "rn", "left").join(validated, "name", "left"))
+    base = keyed.join(fm, "rn", "left").join(stored, "rn", "left")
+    if answers is None:
+        base = base.withColumn("resolver_label", F.lit(None).cast("string"))
+    else:
+        validated = validate_answers(names, answers, canon, threshold)
+        base = base.join(validated.select("name", F.col("result").alias("resolver_label")), "name", "left")
     fallback = F.coalesce("stored_label", "resolver_label", "rn")
     fb_method = (F.when(F.col("stored_label").isNotNull(), F.lit("stored"))
                  .when(F.col("resolver_label").isNotNull(), F.lit("resolver"))
@@ -147,6 +152,14 @@ def _base_resolution(names: DataFrame, canon: Canon, decisions: DataFrame, answe
     return canon.rename(out, "fallback_label")
 
 
+def unsettled_names(names: DataFrame, decisions: DataFrame, canon: Canon) -> DataFrame:
+    """name and rn (the name after canon renaming) of the names in ``names`` that no
+    alias rule, fuzzy match or usable stored decision settles."""
+    renamed = canon.rename(names.select("name").withColumn("rn", F.col("name")), "rn")
+    base = _base_resolution(renamed, canon, decisions, None, N.MATCH_THRESHOLD)
+    return base.where("rule_label IS NULL AND fuzzy_label IS NULL AND fallback_method <> 'stored'").select("name", "rn")
+
+
 def resolve_names(names: DataFrame, decisions: DataFrame, answers: DataFrame,
                   grow: bool = False, threshold: float = N.MATCH_THRESHOLD,
                   canon: Canon | None = None, growth: Growth | None = None) -> DataFrame:

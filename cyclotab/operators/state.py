@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,5 +35,21 @@ def upsert_decisions(old: DataFrame, run: DataFrame) -> DataFrame:
     return kept.select("kind", "raw", "label", "method", "changed").unionByName(new)
 
 
+def with_saved(base: DataFrame, state_dir: str | None, name: str) -> DataFrame:
+    """``base`` and the rows that earlier runs saved under ``state_dir``."""
+    if state_dir is None:
+        return base
+    try:
+        return base.unionByName(base.sparkSession.read.schema(base.schema).parquet(os.path.join(state_dir, name)))
+    except AnalysisException:  # no run has saved any yet
+        return base
+
+
+def save_rows(rows: DataFrame, state_dir: str, name: str) -> None:
+    """Add stored ``rows`` to what runs have saved under ``state_dir``. Readers take
+    one row per key, so a run that is repeated after a failure does no harm."""
+    rows.write.mode("append").parquet(os.path.join(state_dir, name))
+
+
 def snapshot_path(run_dir: str, name: str) -> str:
     return os.path.join(run_dir, name)

@@ -6,10 +6,13 @@ session's shared checkpoint folder and return what they wrote, read back.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cyclotab.functions.text import clean_label
+from cyclotab.operators import cleaning
 from cyclotab.operators import countries as C
 from cyclotab.operators import names as N
 from cyclotab.operators import profile
@@ -18,6 +21,7 @@ from cyclotab.operators import state as ST
 from cyclotab.plans.profile_jobs import registry
 from cyclotab.plans.resolve_jobs import map_manufacturers
 from cyclotab.session import bounded_broadcast, new_run_dir
+from cyclotab.sources.registry_csv import read_registry_csv
 from cyclotab.sources.tables import read_table
 
 CLEAN_COLUMNS = ("row_id", "country", "city", "facility", "manufacturer", "model", "energy_text",
@@ -25,16 +29,16 @@ CLEAN_COLUMNS = ("row_id", "country", "city", "facility", "manufacturer", "model
 
 
 class Inputs:
-    """The stored tables one cleaning run reads."""
+    """The stored tables one cleaning run reads, with what earlier runs saved under ``state_dir``."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, state_dir: str | None = None):
         raw = read_table(spark, data_dir, "registry_raw")
         if "country" not in raw.columns:
             raise ValueError(f"registry has no country column; columns: {raw.columns}")
         self.registry = registry(spark, data_dir)
         self.aliases = read_table(spark, data_dir, "country_aliases")
-        self.decisions = read_table(spark, data_dir, "decisions")
-        self.answers = read_table(spark, data_dir, "resolver_answers")
+        self.decisions = ST.with_saved(read_table(spark, data_dir, "decisions"), state_dir, "decisions")
+        self.answers = ST.with_saved(read_table(spark, data_dir, "resolver_answers"), state_dir, "resolver_answers")
 
 
 def canonicalize_countries_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,10 +98,31 @@ def run_decisions(i: Inputs, name_mapping: DataFrame) -> DataFrame:
     return names.unionByName(fixes)
 
 
-def clean_registry_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def _ask_open_names(i: Inputs, ask: Callable[[str, str], str], state_dir: str) -> None:
+    """Ask the resolver for every open name without a stored answer and save what it says before use."""
+    from cyclotab.operators.resolver import ask_resolver, open_names
+
+    misses = open_names(i.registry, i.aliases, i.decisions).join(i.answers, ["kind", "raw"], "left_anti")
+    new = ST.write_snapshot(
+        ask_resolver(misses, i.answers, ask).select(
+            F.xxhash64("kind", "raw").alias("answer_id"), "kind", "raw", "answer",
+            F.current_timestamp().alias("answered_at")),
+        ST.snapshot_path(new_run_dir(misses.sparkSession, "asked"), "answers"))
+    ST.save_rows(new, state_dir, "resolver_answers")
+    i.answers = i.answers.unionByName(new)
+
+
+def clean_registry_job(spark: SparkSession, data_dir: str, ask: Callable[[str, str], str] | None = None,
+                       state_dir: str | None = None) -> DataFrame:
     """Clean the registry, publish it and the updated decision state, and
-    return the published clean table."""
-    i = Inputs(spark, data_dir)
+    return the published clean table.
+
+    ``ask`` is a resolver taking (kind, name), called once for each name that
+    nothing else settles. Its answers are kept in ``state_dir``, where the next
+    run finds them; without one they are kept for this run alone."""
+    i = Inputs(spark, data_dir, state_dir)
+    if ask is not None:
+        _ask_open_names(i, ask, state_dir or new_run_dir(spark, "clean-state"))
     name_mapping = RS.resolve_names(N.name_counts(i.registry), i.decisions, i.answers, grow=False)
     run_dir = new_run_dir(spark, "clean-registry")
     ST.write_snapshot(ST.upsert_decisions(i.decisions, run_decisions(i, name_mapping)),
@@ -105,6 +130,40 @@ def clean_registry_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ST.write_snapshot(clean_registry_frame(i, name_mapping), ST.snapshot_path(run_dir, "registry_clean"))
 
 
+def clean_saved_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the raw registry as CSV and rebuild the clean registry from the saved files."""
+    from cyclotab.plans.ingest_jobs import save_raw_csv
+
+    path = ST.snapshot_path(new_run_dir(spark, "saved-csv"), "registry_raw_csv")
+    save_raw_csv(read_table(spark, data_dir, "registry_raw"), path)
+    return clean_from_csv(spark, data_dir, path)
+
+
+def clean_from_csv(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """The clean registry of the CSV files under ``path``, published and read back.
+    Fails, naming the path, when nothing is there, and without a country column."""
+    i = Inputs(spark, data_dir)
+    i.registry = cleaning.prepared_registry(read_registry_csv(spark, path).withColumn("row_id", F.lit(None).cast("long")))
+    clean = clean_registry_frame(i).drop("row_id")
+    return ST.write_snapshot(clean, ST.snapshot_path(new_run_dir(spark, "clean-saved"), "registry_clean"))
+
+
+def canon_group_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of near-duplicate canon labels with the registry rows that each member
+    names itself and that all names resolved to the representative have."""
+    i = Inputs(spark, data_dir)
+    canon = RS.Canon(i.decisions)
+    names = N.name_counts(i.registry)
+    mapping = RS.resolve_names(names, i.decisions, i.answers, canon=canon)
+    members = canon.clusters.join(canon.rep_map, "label").join(names.withColumnRenamed("name", "label"), "label", "left")
+    groups = members.groupBy("leader", "representative").agg(F.array_sort(F.collect_list(
+        F.struct("label", F.coalesce("n", F.lit(0)).cast("long").alias("rows")))).alias("members"))
+    label_rows = mapping.join(names, "name").groupBy(F.col("label").alias("representative")).agg(
+        F.sum("n").alias("label_rows"))
+    return groups.join(label_rows, "representative", "left").select(
+        "leader", "representative", "members", F.coalesce("label_rows", F.lit(0)).alias("label_rows"))
+
+
 def decision_state_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     i = Inputs(spark, data_dir)
     name_mapping = RS.resolve_names(N.name_counts(i.registry), i.decisions, i.answers, grow=False)
@@ -138,7 +197,7 @@ def resolve_misses_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from cyclotab.operators.resolver import ask_resolver, open_names
 
     i = Inputs(spark, data_dir)
-    misses = open_names(i.registry, i.aliases, i.decisions, i.answers)
+    misses = open_names(i.registry, i.aliases, i.decisions)
     answers = ask_resolver(misses, i.answers)
     run_dir = new_run_dir(spark, "resolver-answers")
     return ST.write_snapshot(answers, ST.snapshot_path(run_dir, "answers"))

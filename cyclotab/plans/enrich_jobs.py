@@ -2,14 +2,14 @@
 web evidence and site descriptions. Each is a function of
 ``(spark, data_dir)``.
 
-Downstream jobs read the clean registry the way a scheduled pipeline
-does: it is written once per session and data folder into the shared
-checkpoint folder and read back by every job that needs it.
+Each job writes the clean registry once into the shared checkpoint folder and
+reads it back wherever it needs it.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from cyclotab.operators import enrich as EN
 from cyclotab.operators import geo as G
 from cyclotab.operators import state as ST
 from cyclotab.operators.ordering import ordered
-from cyclotab.session import new_run_dir
+from cyclotab.session import cut_lineage, new_run_dir
 from cyclotab.sources.responses import geocode_results, search_items, usable_search
 from cyclotab.sources.tables import read_table
 
@@ -106,7 +106,7 @@ def enrichment_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _links(spark, data_dir):
-    req = EN.enrichment_requests(_sites(spark, data_dir))
+    req = cut_lineage(EN.enrichment_requests(_sites(spark, data_dir)))
     return req, EN.dedup_links(req, read_table(spark, data_dir, "api_responses"))
 
 
@@ -128,15 +128,23 @@ def site_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     return EN.evidence(req, links, texts, read_table(spark, data_dir, "api_responses"))
 
 
-def enrich_top_sites_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Evidence per top site; evidence with at least one usable search
-    response is inserted once per key into a new evidence cache snapshot."""
-    ev = ST.write_snapshot(site_evidence(spark, data_dir),
-                           os.path.join(new_run_dir(spark, "site-evidence"), "evidence_run"))
-    cache_dir = os.path.join(new_run_dir(spark, "evidence-cache"), "evidence")
-    ST.write_snapshot(ev.where(F.col("has_response")).dropDuplicates(["key"])
-                      .select("key", "query_key", "queries", "results", "page_texts"), cache_dir)
-    return ev.select("country_key", "key", "queries", "results", "page_texts")
+EVIDENCE = ("queries", "results", "page_texts")
+
+
+def enrich_top_sites_job(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Evidence per top site. What has at least one usable search response is saved
+    under ``state_dir``; a site with saved evidence keeps it in later runs."""
+    run_dir = new_run_dir(spark, "site-evidence")
+    found = ST.write_snapshot(site_evidence(spark, data_dir), os.path.join(run_dir, "evidence_run"))
+    empty = found.select("key", *EVIDENCE, F.current_timestamp().alias("stored_at")).limit(0)
+    saved = ST.with_saved(empty, state_dir, "evidence").groupBy("key").agg(
+        F.min_by(F.struct(*EVIDENCE), "stored_at").alias("saved"))
+    out = ST.write_snapshot(found.join(saved, "key", "left"), os.path.join(run_dir, "evidence"))
+    new = out.where("saved IS NULL AND has_response").dropDuplicates(["key"])
+    ST.save_rows(new.select("key", *EVIDENCE, F.current_timestamp().alias("stored_at")),
+                 state_dir or new_run_dir(spark, "evidence-state"), "evidence")
+    return out.select("country_key", "key", *[
+        F.when(F.col("saved").isNull(), F.col(c)).otherwise(F.col("saved")[c]).alias(c) for c in EVIDENCE])
 
 
 def truncate_blurbs_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,19 +158,26 @@ def blurb_lookup_job(spark: SparkSession, data_dir: str, web: int = DEFAULT_WEB,
 
 
 def site_blurbs_job(spark: SparkSession, data_dir: str, web: int = DEFAULT_WEB,
-                    model: str = DEFAULT_MODEL) -> DataFrame:
-    """Describe each top site without a stored description and store the
-    non-empty ones under their key."""
+                    model: str = DEFAULT_MODEL, state_dir: str | None = None,
+                    generate: Callable[[dict], str] | None = None) -> DataFrame:
+    """Describe each top site without a stored description. Non-empty ones are
+    saved under ``state_dir``, so later runs neither write nor return them again."""
+    evidence = site_evidence(spark, data_dir) if web else None
+    return site_descriptions(spark, data_dir, _sites(spark, data_dir), evidence, web, model, state_dir, generate)[1]
+
+
+def site_descriptions(spark: SparkSession, data_dir: str, sites: DataFrame, evidence: DataFrame | None, web: int,
+                      model: str, state_dir: str | None, generate: Callable[[dict], str] | None
+                      ) -> tuple[DataFrame, DataFrame]:
+    """Stored descriptions of the sites (see ``blurb_lookup``) and those written now for the others."""
     from cyclotab.operators.describe import describe_sites
 
-    sites = _sites(spark, data_dir)
-    looked = EN.blurb_lookup(EN.blurb_keys(sites, web, model), read_table(spark, data_dir, "blurbs"))
-    misses = looked.where(~F.col("hit")).select("country_key", "blurb_key")
-    ev = site_evidence(spark, data_dir) if web else None
-    out = describe_sites(misses, sites, ev)
     run_dir = new_run_dir(spark, "site-blurbs")
-    written = ST.write_snapshot(out, os.path.join(run_dir, "generated"))
-    ST.write_snapshot(written.where(F.col("blurb").isNotNull())
-                      .select("blurb_key", "blurb", F.current_timestamp().alias("created_at")),
-                      os.path.join(run_dir, "blurbs_new"))
-    return written
+    stored = ST.with_saved(read_table(spark, data_dir, "blurbs"), state_dir, "blurbs")
+    looked = ST.write_snapshot(EN.blurb_lookup(EN.blurb_keys(sites, web, model), stored), os.path.join(run_dir, "looked_up"))
+    misses = looked.where(~F.col("hit")).select("country_key", "blurb_key")
+    written = ST.write_snapshot(describe_sites(misses, sites, evidence, generate), os.path.join(run_dir, "written"))
+    ST.save_rows(written.where("blurb IS NOT NULL").select(
+        F.xxhash64("blurb_key").alias("blurb_id"), "blurb_key", "blurb", F.current_timestamp().alias("created_at")),
+        state_dir or run_dir, "blurbs")
+    return looked, written

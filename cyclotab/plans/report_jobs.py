@@ -11,6 +11,7 @@ find nothing exactly and get suggestions).
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from cyclotab.operators import geo as G
 from cyclotab.operators import profile
 from cyclotab.operators import requests as RQ
 from cyclotab.operators import state as ST
+from cyclotab.operators.cleaning import with_country_key
 from cyclotab.plans.profile_jobs import registry
 from cyclotab.session import new_run_dir
 from cyclotab.sources.tables import read_table
@@ -65,8 +67,7 @@ def resolver_payloads_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     reg = registry(spark, data_dir)
     decisions = read_table(spark, data_dir, "decisions")
-    misses = open_names(reg, read_table(spark, data_dir, "country_aliases"), decisions,
-                        read_table(spark, data_dir, "resolver_answers"))
+    misses = open_names(reg, read_table(spark, data_dir, "country_aliases"), decisions)
     canon = Canon(decisions).labels.select(F.lit(1).alias("_k"), "label") \
         .groupBy("_k").agg(F.array_sort(F.collect_list("label")).alias("canon"))
     opts = {"ignoreNullFields": "false"}
@@ -82,11 +83,36 @@ def resolver_payloads_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return country.unionByName(manu).unionByName(site)
 
 
-def report_dataset_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_sections_job(spark: SparkSession, data_dir: str, requests: DataFrame | None = None, cap: int | None = None,
+                        state_dir: str | None = None, generate: Callable[[dict], str] | None = None) -> DataFrame:
+    """The report's country sections with their top site and its description.
+
+    ``requests`` (``request``, ``req_pos``) and ``cap`` choose the countries; without
+    them every country has a section. Sites without a stored description get one
+    from ``generate``, which is saved under ``state_dir`` for later runs."""
+    from cyclotab.plans.enrich_jobs import DEFAULT_MODEL, clean_table, site_descriptions
+
+    clean = clean_table(spark, data_dir)
+    sections = RQ.select_countries(clean, requests, cap).withColumn("country_key", F.lower(trim_ws("country")))
+    totals = with_country_key(clean).groupBy("country_key").agg(F.count("*").alias("total"))
+    sites = EN.top_sites(clean).join(sections.select("country_key"), "country_key", "left_semi")
+    stored, written = site_descriptions(spark, data_dir, sites, None, 0, DEFAULT_MODEL, state_dir, generate)
+    return (sections.join(totals, "country_key")
+            .join(sites.select("country_key", F.col("facility").alias("top_facility")), "country_key", "left")
+            .join(stored.select("country_key", F.col("blurb").alias("_stored")), "country_key", "left")
+            .join(written.select("country_key", F.col("blurb").alias("_written")), "country_key", "left")
+            .select("pos", "country", "total", "top_facility", F.coalesce("_stored", "_written").alias("description"),
+                    F.when(F.col("_stored").isNotNull(), "stored").when(F.col("_written").isNotNull(), "written")
+                    .alias("description_source")))
+
+
+def report_dataset_job(spark: SparkSession, data_dir: str, requests: DataFrame | None = None,
+                       cap: int | None = None) -> DataFrame:
     """Publish the report data: the global top tables and one row per clean
     country section with its summary, top-10 lists, map points, density
-    range, top site, sources and stored or written description."""
-    from cyclotab.plans.enrich_jobs import DEFAULT_MODEL, DEFAULT_WEB, clean_table
+    range, top site, sources and stored or written description. ``requests``
+    and ``cap`` choose the countries as for :func:`report_sections_job`."""
+    from cyclotab.plans.enrich_jobs import DEFAULT_MODEL, DEFAULT_WEB, clean_table, site_descriptions
 
     clean = clean_table(spark, data_dir)
     run_dir = new_run_dir(spark, "report")
@@ -98,6 +124,9 @@ def report_dataset_job(spark: SparkSession, data_dir: str) -> DataFrame:
     text = RQ.summary_lines(RQ.country_stats(clean))
     names = clean.where(F.col("country").isNotNull()).groupBy(F.lower("country").alias("country_key")) \
         .agg(F.min("country").alias("country"))
+    if requests is not None or cap is not None:
+        chosen = RQ.select_countries(clean, requests, cap).select(F.lower(trim_ws("country")).alias("country_key"))
+        names = names.join(chosen, "country_key", "left_semi")
     pts = G.geocode_lookup(clean, read_table(spark, data_dir, "geocodes"))
     points = pts.groupBy(F.lower("country").alias("country_key")) \
         .agg(F.sort_array(F.collect_list(F.struct("city", "lat", "lon"))).alias("points"))
@@ -110,7 +139,8 @@ def report_dataset_job(spark: SparkSession, data_dir: str) -> DataFrame:
     links = EN.dedup_links(req, read_table(spark, data_dir, "api_responses"))
     sources = (EN.report_sources(links).groupBy("country_key")
                .agg(F.sort_array(F.collect_list(F.struct("pos", "title", "link"))).alias("sources")))
-    blurbs = EN.blurb_lookup(EN.blurb_keys(sites, DEFAULT_WEB, DEFAULT_MODEL), read_table(spark, data_dir, "blurbs"))
+    stored, written = site_descriptions(spark, data_dir, sites, None, DEFAULT_WEB, DEFAULT_MODEL, None, None)
+    blurbs = stored.where("hit").unionByName(written, allowMissingColumns=True)
     site = sites.select("country_key", F.struct("facility", "top_city", "facility_rows", "top_cities",
                                                   "top_manufacturers", "top_models").alias("top_site"))
     out = (names.join(summary, "country_key").join(text, "country_key")

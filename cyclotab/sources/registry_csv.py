@@ -8,6 +8,7 @@ become null.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +37,9 @@ def read_registry_csv(spark: SparkSession, path: str) -> DataFrame:
     try:
         df = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
               .option("inferSchema", False).option("encoding", "UTF-8").csv(path))
-    except Exception as exc:
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         raise FileNotFoundError(f"no registry CSV at {path}") from exc
     mapping = map_headers(df.columns)
     if "country" not in mapping.values():
