@@ -16,6 +16,7 @@ Large families are split into pairs of blocks, so no task holds one whole.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -23,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cyclotab.llm.common import read_table, stored
+from cyclotab.llm.common import mixed, read_table, stored
 from cyclotab.llm.components import connected_components
 from cyclotab.llm.shingles import shingle_sets
 from cyclotab.session import bounded_broadcast
@@ -34,6 +35,9 @@ SIMILAR = (3, 4)
 SPARE = 10
 SLOT_BITS = 20
 CHUNK_BITS = 16
+#: Shingles in more sets than this, and than so many times the mean slot, are very common.
+COMMON = 1000
+COMMON_SLOTS = 8
 BLOCK_SETS = 1000
 STEP = 32
 MATRIX_BYTES = 1 << 26
@@ -139,39 +143,119 @@ def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _add_slots(rows: pd.DataFrame) -> pd.DataFrame:
-    total = np.zeros(1 << CHUNK_BITS, np.uint64)
+    total = np.zeros(1 << CHUNK_BITS, np.int64)
     for counts in rows["counts"]:
         total += np.frombuffer(counts, np.uint32)
-    return pd.DataFrame({"chunk": rows["chunk"].iloc[:1], "counts": [np.minimum(total, 65535).astype(np.uint16).tobytes()]})
+    return pd.DataFrame({"chunk": rows["chunk"].iloc[:1], "counts": [total.tobytes()]})
 
 
 def slot_counts(sets: DataFrame) -> np.ndarray:
     """How common shingles are, counted over all sets in a table of fixed size.
-    Shingles that share a slot seem more common; any order is right, this one is fast."""
-    total = np.zeros((1 << SLOT_BITS - CHUNK_BITS, 1 << CHUNK_BITS), np.uint16)
+    Shingles that share a slot seem more common, so it only tells which may be very common."""
+    total = np.zeros((1 << SLOT_BITS - CHUNK_BITS, 1 << CHUNK_BITS), np.int64)
     for row in (sets.select("tokens").mapInArrow(_count_slots, "chunk int, counts binary").groupBy("chunk")
                 .applyInPandas(_add_slots, "chunk int, counts binary").toLocalIterator()):
-        total[row.chunk] = np.frombuffer(row.counts, np.uint16)
+        total[row.chunk] = np.frombuffer(row.counts, np.int64)
     return total.ravel()
 
 
-def _rarest(common) -> object:
-    """The rarest shingles of each set, of which a similar set must hold one."""
+def _parcels(part: np.ndarray, owner: np.ndarray, docs: np.ndarray, *columns: np.ndarray) -> Iterator[tuple]:
+    """Pack shingles into one row per part: the documents that they come from (a
+    column of ``docs`` each, with its number of shingles) and the shingles' values."""
+    order = np.argsort(part, kind="stable")
+    part, owner = part[order], owner[order]
+    for a, b in pairwise(np.flatnonzero(np.diff(part, prepend=-1, append=-1))):
+        held, times = np.unique(owner[a:b], return_counts=True)
+        yield int(part[a]), np.vstack([docs[:, held], times]).tobytes(), *(c[order[a:b]].tobytes() for c in columns)
 
-    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = common.value
+
+def _opened(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The documents in a part's parcels, each shingle's document and the shingles."""
+    docs = np.hstack([np.frombuffer(d, np.int64).reshape(4, -1) for d in rows["docs"]])
+    return docs[:3], np.repeat(np.arange(docs.shape[1]), docs[3]), np.frombuffer(b"".join(rows["tokens"]), np.uint64)
+
+
+def _deal_rare(parts: int, common, limit: float):
+    """Send the shingles that aren't very common to the part that counts them, with
+    each document's id, places left beyond them and a mark that tells repeated ids apart."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [np.frombuffer(t.as_py(), np.uint64) for t in batch.column("tokens")]
+            rare = [s[common.value[_slots(s)] <= limit] for s in sets]
+            docs = np.stack([batch.column("doc_id").to_numpy(),
+                             np.array([_beyond(len(s)) + 1 - len(r) for s, r in zip(sets, rare, strict=True)], np.int64),
+                             np.array([np.bitwise_xor.reduce(s) for s in sets], np.uint64).view(np.int64)])
+            tokens = _join_all(rare)
+            part = ((tokens >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+            out = list(_parcels(part, np.repeat(np.arange(len(sets)), [len(r) for r in rare]), docs, tokens))
+            if out:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
+                    zip(*out, strict=True), (pa.int32(), pa.binary(), pa.binary()), strict=True)], ["part", "docs", "tokens"])
+
+    return deal
+
+
+def _count_rare(parts: int):
+    """Count each shingle of a part, and send those of several documents back to them."""
+
+    def count(rows: pd.DataFrame) -> pd.DataFrame:
+        docs, owner, tokens = _opened(rows)
+        _, index, n = np.unique(tokens, return_inverse=True, return_counts=True)
+        n = n[index]
+        shared = n > 1
+        part = (mixed(docs[0]) % np.uint64(parts)).astype(np.int64)[owner[shared]]
+        return pd.DataFrame(_parcels(part, owner[shared], docs, tokens[shared], n[shared].astype(np.uint32)),
+                            columns=["part", "docs", "tokens", "counts"])
+
+    return count
+
+
+def _choose_rarest(rows: pd.DataFrame) -> pd.DataFrame:
+    """Fill the places that shingles of one document alone leave with the rarest others."""
+    docs, owner, tokens = _opened(rows)
+    ids, places, marks = docs[:, owner]
+    order = np.lexsort((tokens, np.frombuffer(b"".join(rows["counts"]), np.uint32), marks, ids))
+    ids, places, marks, tokens = ids[order], places[order], marks[order], tokens[order]
+    first = np.flatnonzero(np.append(True, (ids[1:] != ids[:-1]) | (marks[1:] != marks[:-1])))
+    shared = np.diff(first, append=len(ids))
+    kept = np.arange(len(ids)) - np.repeat(first, shared) < places + np.repeat(shared, shared)
+    return pd.DataFrame({"doc_id": ids[kept], "token": tokens[kept].view(np.int64)})
+
+
+def _fill_with_common(common, limit: float):
+    """The very common shingles of documents that have too few others."""
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, kept = batch.column("doc_id").to_numpy(), []
             for tokens in batch.column("tokens"):
                 s = np.frombuffer(tokens.as_py(), np.uint64)
-                n = counts[_slots(s)]
-                first = np.lexsort((s, n))[:_beyond(len(s)) + 1]
-                kept.append(s[first[n[first] > 1]])
+                n = common.value[_slots(s)]
+                last = np.lexsort((s, n))[(n <= limit).sum():_beyond(len(s)) + 1]
+                kept.append(s[last])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.repeat(ids, [len(k) for k in kept])), pa.array(_join_all(kept).view(np.int64))],
                 ["doc_id", "token"])
 
-    return rarest
+    return fill
+
+
+def rarest_shingles(sets: DataFrame, parts: int) -> DataFrame:
+    """The rarest shingles of each set (``doc_id``, ``token``), of which a similar set
+    must hold one; those that no other set has are left out.
+
+    Shingles are ordered by how many sets hold them, counted exactly: documents
+    that only share common passages then don't meet. Very common ones come last
+    and aren't sent anywhere to be counted, so no part grows with a hot passage.
+    """
+    counts = slot_counts(sets)
+    limit = max(COMMON, COMMON_SLOTS * counts.mean())
+    common = sets.sparkSession.sparkContext.broadcast(counts)
+    dealt = sets.mapInArrow(_deal_rare(parts, common, limit), "part int, docs binary, tokens binary")
+    rare = (dealt.groupBy("part").applyInPandas(_count_rare(parts), "part int, docs binary, tokens binary, counts binary")
+            .groupBy("part").applyInPandas(_choose_rarest, "doc_id long, token long"))
+    return rare.union(sets.mapInArrow(_fill_with_common(common, limit), "doc_id long, token long"))
 
 
 class PrefixTree:
@@ -282,8 +366,7 @@ def link_documents(docs: DataFrame) -> DataFrame:
     distinct = stored(sets.join(bounded_broadcast(copies.where("doc_id = first").select("doc_id"), 2_000_000),
                                 "doc_id", "left_semi").select("doc_id", "size", "tokens"), "distinct")
 
-    common = spark.sparkContext.broadcast(slot_counts(distinct))
-    tokens = stored(distinct.mapInArrow(_rarest(common), "doc_id long, token long"), "rarest")
+    tokens = stored(rarest_shingles(distinct, parts), "rarest")
     leaders = tokens.groupBy("token").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n")).where("n > 1")
     families = stored(connected_components(tokens.join(leaders, "token").select(
         F.col("doc_id").alias("a"), F.col("leader").alias("b")).distinct()).toDF("doc_id", "family"), "families")

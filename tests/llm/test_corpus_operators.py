@@ -53,7 +53,9 @@ def test_components_equal_sequential_merging(spark):
     assert components.connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
-def test_join_finds_every_link(spark, odd_docs):
+@pytest.mark.parametrize("common", [1000, 3])
+def test_join_finds_every_link(spark, odd_docs, monkeypatch, common):
+    monkeypatch.setattr(jaccard_join, "COMMON", common)
     rng = random.Random(4)
     rows = [(r.doc_id, r.text) for r in odd_docs.where("doc_id is not null").collect()]
     for family in range(12):
