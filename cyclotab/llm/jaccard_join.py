@@ -197,7 +197,8 @@ def _deal_rare(parts: int, common, limit: float):
 
 
 def _count_rare(parts: int):
-    """Count each shingle of a part, and send those of several documents back to them."""
+    """Count each shingle of a part, and send those of several documents back to
+    them, in ``parts`` groups of documents."""
 
     def count(rows: pd.DataFrame) -> pd.DataFrame:
         docs, owner, tokens = _opened(rows)
@@ -253,7 +254,7 @@ def rarest_shingles(sets: DataFrame, parts: int) -> DataFrame:
     limit = max(COMMON, COMMON_SLOTS * counts.mean())
     common = sets.sparkSession.sparkContext.broadcast(counts)
     dealt = sets.mapInArrow(_deal_rare(parts, common, limit), "part int, docs binary, tokens binary")
-    rare = (dealt.groupBy("part").applyInPandas(_count_rare(parts), "part int, docs binary, tokens binary, counts binary")
+    rare = (dealt.groupBy("part").applyInPandas(_count_rare(-(-parts // 4)), "part int, docs binary, tokens binary, counts binary")
             .groupBy("part").applyInPandas(_choose_rarest, "doc_id long, token long"))
     return rare.union(sets.mapInArrow(_fill_with_common(common, limit), "doc_id long, token long"))
 
