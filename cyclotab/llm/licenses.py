@@ -7,48 +7,52 @@ a full licence text is a sequence of sentences, a notice a single one.
 
 from __future__ import annotations
 
-from functools import reduce
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cyclotab.llm.common import read_table
 
-#: Names that notices of the form "licensed under ..." give, normalised.
+#: Licence names as titles and notices give them, normalised: a version is its
+#: number only, without a final ".0".
 LICENSE_NAMES = {
-    "apache license 2.0": "Apache-2.0",
-    "apache license version 2.0": "Apache-2.0",
-    "apache 2.0": "Apache-2.0",
+    "apache license 2": "Apache-2.0",
+    "apache software license 2": "Apache-2.0",
+    "apache 2": "Apache-2.0",
+    "apache-2": "Apache-2.0",
     "mit": "MIT",
     "mit license": "MIT",
     "bsd license": "BSD",
     "2-clause bsd license": "BSD-2-Clause",
+    "bsd 2-clause license": "BSD-2-Clause",
+    "simplified bsd license": "BSD-2-Clause",
     "3-clause bsd license": "BSD-3-Clause",
+    "bsd 3-clause license": "BSD-3-Clause",
+    "new bsd license": "BSD-3-Clause",
     "isc license": "ISC",
-    "mozilla public license 2.0": "MPL-2.0",
-    "mozilla public license version 2.0": "MPL-2.0",
-    "gnu general public license": "GPL",
-    "gnu general public license version 2": "GPL-2.0",
-    "gnu general public license version 3": "GPL-3.0",
-    "gpl": "GPL",
-    "gplv2": "GPL-2.0",
-    "gplv3": "GPL-3.0",
-    "gnu lesser general public license version 2.1": "LGPL-2.1",
-    "gnu lesser general public license version 3": "LGPL-3.0",
-    "gnu affero general public license version 3": "AGPL-3.0",
-    "cc0 1.0": "CC0-1.0",
-    "cc by 4.0": "CC-BY-4.0",
-    "cc by-sa 4.0": "CC-BY-SA-4.0",
-    "cc by-nc 4.0": "CC-BY-NC-4.0",
-    "cc by-nd 4.0": "CC-BY-ND-4.0",
-    "cc by-nc-sa 4.0": "CC-BY-NC-SA-4.0",
-    "cc by-nc-nd 4.0": "CC-BY-NC-ND-4.0",
-    "creative commons attribution 4.0 international license": "CC-BY-4.0",
-    "creative commons attribution-sharealike 4.0 international license": "CC-BY-SA-4.0",
-    "creative commons attribution-noncommercial 4.0 international license": "CC-BY-NC-4.0",
+    "mozilla public license 2": "MPL-2.0",
+    "mpl 2": "MPL-2.0",
+    **{f"{name}{number}": f"{label}{version}"
+       for names, label, versions in (
+           (("gnu general public license", "gnu gpl", "gpl"), "GPL", {" 2": "-2.0", " 3": "-3.0"}),
+           (("gnu lesser general public license", "gnu library general public license", "gnu lgpl", "lgpl"), "LGPL",
+            {" 2": "-2.0", " 2.1": "-2.1", " 3": "-3.0"}),
+           (("gnu affero general public license", "gnu agpl", "agpl"), "AGPL", {" 3": "-3.0"}))
+       for name in names for number, version in {"": "", **versions}.items()},
+    "cc0 1": "CC0-1.0",
+    "cc by 4": "CC-BY-4.0",
+    "cc by-sa 4": "CC-BY-SA-4.0",
+    "cc by-nc 4": "CC-BY-NC-4.0",
+    "cc by-nd 4": "CC-BY-ND-4.0",
+    "cc by-nc-sa 4": "CC-BY-NC-SA-4.0",
+    "cc by-nc-nd 4": "CC-BY-NC-ND-4.0",
+    "creative commons attribution 4 international license": "CC-BY-4.0",
+    "creative commons attribution-sharealike 4 international license": "CC-BY-SA-4.0",
+    "creative commons attribution-noncommercial 4 international license": "CC-BY-NC-4.0",
 }
 
-#: Sentences of licence texts, normalised, and the identifier of each.
+#: Patterns of whole sentences of licence texts, normalised, and the identifier of each.
 LICENSE_SENTENCES = {
     "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
     "documentation files the software to deal in the software without restriction including without limitation the "
@@ -58,7 +62,7 @@ LICENSE_SENTENCES = {
     "the software": "mit-notice",
     "the software is provided as is without warranty of any kind express or implied including but not limited to the "
     "warranties of merchantability fitness for a particular purpose and noninfringement": "mit-warranty",
-    "permission to use copy modify and/or distribute this software for any purpose with or without fee is hereby "
+    "permission to use copy modify and(?:/or)? distribute this software for any purpose with or without fee is hereby "
     "granted provided that the above copyright notice and this permission notice appear in all copies": "isc-grant",
     "redistribution and use in source and binary forms with or without modification are permitted provided that the "
     "following conditions are met": "bsd-grant",
@@ -66,16 +70,9 @@ LICENSE_SENTENCES = {
     "disclaimer": "bsd-source",
     "redistributions in binary form must reproduce the above copyright notice this list of conditions and the "
     "following disclaimer in the documentation and/or other materials provided with the distribution": "bsd-binary",
-    "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+    "(?:neither the name of .*)?nor the names of (?:its|any|other) contributors may be used to endorse or promote "
     "products derived from this software without specific prior written permission": "bsd-endorse",
-    "this program is free software you can redistribute it and/or modify it under the terms of the gnu general public "
-    "license as published by the free software foundation either version 2 of the license or at your option any later "
-    "version": "gpl-2-or-later",
-    "this program is free software you can redistribute it and/or modify it under the terms of the gnu general public "
-    "license as published by the free software foundation either version 3 of the license or at your option any later "
-    "version": "gpl-3-or-later",
     "you may not use this file except in compliance with the license": "apache-compliance",
-    "this source code form is subject to the terms of the mozilla public license v. 2.0": "mpl-2-subject",
     "this is free and unencumbered software released into the public domain": "unlicense",
 }
 
@@ -87,19 +84,34 @@ LICENSE_RULES = (
     (("isc-grant",), "ISC"),
     (("bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse"), "BSD-3-Clause"),
     (("bsd-grant", "bsd-source", "bsd-binary"), "BSD-2-Clause"),
-    (("gpl-2-or-later",), "GPL-2.0-or-later"),
-    (("gpl-3-or-later",), "GPL-3.0-or-later"),
     (("under:Apache-2.0", "apache-compliance"), "Apache-2.0"),
-    (("mpl-2-subject",), "MPL-2.0"),
     (("unlicense",), "Unlicense"),
-    *(((f"under:{name}",), name) for name in sorted(set(LICENSE_NAMES.values()))),
+    *(((f"under:{name}{later}",), name + later) for name in sorted(set(LICENSE_NAMES.values()))
+      for later in ("", "-or-later") if not later or re.search("GPL-", name)),
 )
 
 #: Every sentence that can be recognised holds one of these words.
 ANCHOR = "licen[cs]e|permission|redistribution|copyright|public domain|released under|available under|distributed under"
 
-_NOTICE = (r"^(?:(?:this|the) [a-z]+ (?:is|are) )?(?:licen[cs]ed|released|distributed|available|published)"
-           r" under (?:the )?(?:terms of (?:the )?)?")
+_NOTICE = (r"^(?:(?:(?:this|the|all) (?:[^ ]+ ){1,5}(?:is|are) )?(?:licen[cs]ed|released|distributed|available|published)"
+           r"|(?:(?:[^ ]+ ){1,6}is free software )?(?:you (?:can|may) )?redistribute it and/or modify it"
+           r"|this source code form is subject to)"
+           r" (?:under )?(?:the )?(?:terms of (?:the )?)?")
+_NAME = "(" + "|".join(re.escape(name) for name in sorted(LICENSE_NAMES, key=len, reverse=True)) + ")"
+#: A name that ends in "license" or a version may go on with any word; "mit" and the like only with these.
+_NAMED = f"{_NAME}(?:$|(?<=license|[0-9]) |(?= (?:-|see|as|or|and|with|by|at|in|the license)(?: |$)))"
+#: A title stands alone, but for the licence's date and address.
+_TITLE = f"(?:the )?{_NAME}(?: (?:[0-9]+ )?[a-z]+ [0-9]{{4}})?(?: http.*)?$"
+_LATER = f"{_NAME}(?: of the license)?(?:[+]| or (?:at your option )?(?:any )?(?:later|newer))"
+
+
+def _sentence_breaks(text: Column) -> Column:
+    """``text`` without comment marks at the line starts, with a blank line after
+    each copyright line, and without the stops inside the GNU and Mozilla notices."""
+    plain = F.regexp_replace(text, r"(?m)^[ \t]*(?:/[*]+|[*]+/?|//+|#+|--+|;+|%+)(?=\s|$)", "")
+    apart = F.regexp_replace(plain, r"(?im)^([ \t]*copyright (?:[(]c[)]|©|[0-9]{4}).*)$", "$1\n")
+    whole = F.regexp_replace(apart, r"(?i)(free\s+software|software\s+foundation)[:;]", "$1,")
+    return F.regexp_replace(whole, r"(?i)\b(v|ver)[.]\s*(?=[0-9])", "v")
 
 
 def _normalised(sentence: Column) -> Column:
@@ -108,11 +120,34 @@ def _normalised(sentence: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(words, r"^[ *.-]+(?:[0-9]\. )?|[ .]+$", ""), "licence", "license")
 
 
-def _identifier(sentence: Column) -> Column:
-    names = F.create_map(*(F.lit(x) for name, label in LICENSE_NAMES.items() for x in (name, f"under:{label}")))
-    known = F.create_map(*(F.lit(x) for pair in LICENSE_SENTENCES.items() for x in pair))
-    return F.coalesce(known[sentence],
-                      F.when(sentence.rlike(_NOTICE), names[F.regexp_replace(sentence, _NOTICE, "")]))
+def _plain_versions(sentence: Column) -> Column:
+    """Licence names in the form of :data:`LICENSE_NAMES`."""
+    direct = F.regexp_replace(sentence, " as published by the free software foundation", "")
+    return F.regexp_replace(F.regexp_replace(direct, r"(?: either)?[ -]?v(?:er|ersion)? ?(?=[0-9])", " "),
+                            r"(?<=[0-9])[.]0(?![.0-9])", "")
+
+
+def _identifiers(sentences: Column) -> Column:
+    """The identifier of each normalised sentence, null for unknown ones. Each
+    step is a pass of its own, so that the next ones need not repeat it."""
+    labels = F.create_map(*(F.lit(x) for pair in LICENSE_NAMES.items() for x in pair))
+
+    def read(sentence: Column) -> Column:
+        plain = _plain_versions(sentence)
+        return F.struct(sentence.alias("sentence"), F.regexp_replace(plain, _NOTICE, "> ").alias("plain"))
+
+    def name(s: Column) -> Column:
+        known = [F.when(s["sentence"].rlike(f"^(?:{pattern})$"), F.lit(i)) for pattern, i in LICENSE_SENTENCES.items()]
+        named = F.when(s["plain"].startswith("> "), F.regexp_extract(s["plain"], f"^> {_NAMED}", 1)).otherwise(
+            F.regexp_extract(s["plain"], f"^{_TITLE}", 1))
+        later = F.when(s["plain"].rlike(f"^> {_LATER}"), "-or-later").otherwise("")
+        return F.struct(F.coalesce(*known).alias("known"), labels[named].alias("label"), later.alias("later"))
+
+    def identifier(s: Column) -> Column:
+        return F.coalesce(s["known"], F.concat(F.lit("under:"), s["label"],
+                                               F.when(s["label"].contains("GPL-"), s["later"]).otherwise("")))
+
+    return F.transform(F.transform(F.transform(sentences, read), name), identifier)
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
@@ -120,7 +155,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     order) and ``licenses`` (what the rules make of them, sorted, each once).
 
     A line break ends a sentence in some texts and wraps it in others; the
-    reading that recognises more is taken. Null and empty texts, and texts
+    reading that recognises more is taken, and the wrapped one if they are even. Null and empty texts, and texts
     without licence sentences, give empty lists. Columns of these names that
     ``docs`` already has are replaced.
     """
@@ -129,11 +164,13 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     def recognised(text: Column, ends: str) -> Column:
         sentences = F.filter(F.split(text, ends), lambda s: F.lower(s).rlike(ANCHOR) | F.lower(s).contains("warrant")
                              | F.lower(s).contains("in compliance"))
-        return F.filter(F.transform(sentences, lambda s: _identifier(_normalised(s))), lambda i: i.isNotNull())
+        return F.filter(_identifiers(F.transform(sentences, _normalised)), lambda i: i.isNotNull())
+
+    def best(text: Column) -> Column:
+        readings = F.array(recognised(text, r"(?<=[.:;!?])\s+|\n"), recognised(text, r"(?<=[.:;!?])\s+|\n\s*\n"))
+        return F.array_max(F.transform(readings, lambda ids, i: F.struct(F.size(ids), i, ids.alias("ids"))))["ids"]
 
-    by_line = recognised(F.col("text"), r"(?<=[.:;!?])\s+|\n")
-    wrapped = recognised(F.col("text"), r"(?<=[.:;!?])\s+|\n\s*\n")
-    ids = F.when(F.lower("text").rlike(ANCHOR), F.when(F.size(wrapped) > F.size(by_line), wrapped).otherwise(by_line))
+    ids = F.when(F.lower("text").rlike(ANCHOR), F.transform(F.array(_sentence_breaks(F.col("text"))), best)[0])
     found = docs.withColumn("sentence_ids", F.coalesce(ids, none))
 
     def apply_rule(state: Column, rule: Column) -> Column:

@@ -151,6 +151,46 @@ def test_licenses(spark):
     assert all(anchor.search(s) for s in licenses.LICENSE_SENTENCES)
 
 
+def test_standard_license_headers(spark):
+    def gnu(name, stop, version, what="This program"):
+        return (f"# Copyright (C) 2020 Some Author\n# {what} is free software{stop} you can redistribute it and/or modify\n"
+                f"# it under the terms of the GNU {name} as published by\n# the Free Software Foundation{stop.replace(':', ',')} "
+                f"either version {version} of the License, or\n# (at your option) any later version.\n#\n"
+                f"# {what} is distributed in the hope that it will be useful,\n# but WITHOUT ANY WARRANTY.\n#\n"
+                f"# You should have received a copy of the GNU {name}\n# along with this program.  If not, see "
+                "<https://www.gnu.org/licenses/>.\n\nimport os\n")
+
+    bsd = ("Copyright (c) 2020, Some Author\nAll rights reserved.\n\nRedistribution and use in source and binary forms, with or "
+           "without\nmodification, are permitted provided that the following conditions are met:\n\n1. Redistributions of source "
+           "code must retain the above copyright notice, this\n   list of conditions and the following disclaimer.\n\n"
+           "2. Redistributions in binary form must reproduce the above copyright notice,\n   this list of conditions and the "
+           "following disclaimer in the documentation\n   and/or other materials provided with the distribution.\n\n")
+    endorse = ("3. Neither the name of Some Author Inc. nor the names of its\n   contributors may be used to endorse or promote "
+               "products derived from\n   this software without specific prior written permission.\n\n")
+    apache = ("/*\n * Copyright 2020 Some Author\n *\n * Licensed under the Apache License, Version 2.0 (the \"License\");\n"
+              " * you may not use this file except in compliance with the License.\n * You may obtain a copy of the License at\n"
+              " *\n *     http://www.apache.org/licenses/LICENSE-2.0\n */\n")
+    mpl = ("/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was "
+           "not distributed with this\n * file, You can obtain one at https://mozilla.org/MPL/2.0/. */\n")
+    isc = ("Copyright (c) 2020 Some Author\nPermission to use, copy, modify, and/or distribute this software for any\npurpose with "
+           "or without fee is hereby granted, provided that the above\ncopyright notice and this permission notice appear in all "
+           "copies.\n")
+    cases = [(gnu("General Public License", ";", "2"), "GPL-2.0-or-later"), (gnu("General Public License", ":", "3"), "GPL-3.0-or-later"),
+             (gnu("Lesser General Public License", ";", "2.1", "This library"), "LGPL-2.1-or-later"),
+             (gnu("Affero General Public License", ":", "3"), "AGPL-3.0-or-later"), (mpl, "MPL-2.0"), (apache, "Apache-2.0"),
+             (apache.replace(" * ", "").replace(" *", ""), "Apache-2.0"), (bsd, "BSD-2-Clause"), (bsd + endorse, "BSD-3-Clause"),
+             ("BSD 3-Clause License\n\n" + bsd + endorse, "BSD-3-Clause"), (isc, "ISC"), ("BSD 3-Clause License", "BSD-3-Clause"),
+             ("// This program is free software; you can redistribute it and/or modify\n// it under the terms of the GNU General "
+              "Public License version 2 as\n// published by the Free Software Foundation.", "GPL-2.0"),
+             ("GNU GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007\n", "GPL-3.0"),
+             ("This project is licensed under the MIT License - see the LICENSE file for details.", "MIT"),
+             ("Licensed under the MIT License - see the LICENSE file for details.", "MIT"),
+             ("The MIT License is short. Licensed under MIT technology patents.", None)]
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "doc_id long, text string")
+    got = {r.doc_id: r.licenses for r in licenses.scan_licenses(docs).collect()}
+    assert got == {i: [x] if x else [] for i, (_, x) in enumerate(cases)}
+
+
 def test_targets_fill_up(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 500), ("c", 490), (None, 0)], "source string, size long")
     got = {r.source: r.target for r in mixing.source_targets(sizes).collect()}
