@@ -94,6 +94,16 @@ def identify(docs: DataFrame, profiles: dict[str, np.ndarray], size: int = PROFI
     return found.withColumns({"lang_pred": F.col("_guess.lang"), "score": F.col("_guess.score")}).drop("_guess")
 
 
+def least_score(docs: DataFrame, profiles: dict[str, np.ndarray]) -> float:
+    """The score below which a text is in none of the languages of ``profiles``,
+    from ``docs``, which taught them: three interquartile ranges under the lower
+    quartile of their scores. Mislabelled texts hardly move it."""
+    scores = identify(docs.where("lang IS NOT NULL").select("text"), profiles).where(F.col("lang_pred") != UNKNOWN)
+    # Three decimals, so that exact quartiles need to count a thousand values only.
+    low, high = scores.agg(F.percentile(F.round("score", 3), [0.25, 0.75])).first()[0]
+    return low - 3 * (high - low)
+
+
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language with profiles learned from the others."""
     docs = read_table(spark, data_dir, "documents")

@@ -8,9 +8,10 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from cyclotab.llm import (components, fingerprints, jaccard_join, language, licenses, mixing, pieces, quality, sharding,
                           vectors, warc)
-from cyclotab.llm.common import new_folder
+from cyclotab.llm.common import is_held_out, new_folder
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -134,6 +135,17 @@ def test_languages(spark, mid_dir, odd_docs):
     assert {r.lang_pred for r in language.identify(odd_docs, {}).collect()} == {"und"}
 
 
+def test_texts_in_unlearned_languages_go(spark, mid_dir):
+    docs = spark.read.parquet(f"{mid_dir}/documents.parquet")
+    assert corpus_pipeline.keep_known_languages(spark, docs, mid_dir).where(is_held_out()).count() == docs.where(
+        is_held_out()).count()
+    some = docs.where(is_held_out() | (docs["lang"] != "fr"))
+    left = corpus_pipeline.keep_known_languages(spark, some, mid_dir).groupBy("lang").count().collect()
+    before = {r.lang: r["count"] for r in some.groupBy("lang").count().collect()}
+    left = {r.lang: r["count"] for r in left}
+    assert left.pop("fr", 0) <= 0.05 * before.pop("fr") and left == before
+
+
 def test_licenses(spark):
     mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated "
            "documentation files (the \"Software\"), to deal\nin the Software without restriction, including without "
