@@ -146,6 +146,12 @@ def test_texts_in_unlearned_languages_go(spark, mid_dir):
     assert left.pop("fr", 0) <= 0.05 * before.pop("fr") and left == before
 
 
+def test_texts_stay_without_language_labels(spark, odd_docs):
+    docs = odd_docs.selectExpr("doc_id", "text", "cast(null as string) as lang", "source", "n_chars")
+    left = corpus_pipeline.keep_known_languages(spark, docs, "").collect()
+    assert sorted(r.doc_id or 0 for r in left) == [0, 1, 1, 2, 5, 6, 7, 8]
+
+
 def test_licenses(spark):
     mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated "
            "documentation files (the \"Software\"), to deal\nin the Software without restriction, including without "
