@@ -64,27 +64,29 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: i
 
 
 def placed(docs: DataFrame) -> DataFrame:
-    """One row per document with its number of words and its place (``start``) in
-    the stream of its source. The order is by hash of the id; a hot source is
-    counted in steps of bounded length."""
+    """One row per document with its number of words, its text's hash and its place
+    (``start``) in the stream of its source. The order is by hash of the id; a hot
+    source is counted in steps of bounded length."""
     sizes = stored(docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0))
-                               .cast("long").alias("size"), F.xxhash64("doc_id").alias("at")), "sizes")
+                               .cast("long").alias("size"), F.xxhash64("doc_id").alias("at"),
+                               F.xxhash64("text").alias("text_hash")), "sizes")
     steps = sizes.count() // STEP_DOCS + 1
     sizes = sizes.withColumn("step", F.pmod("at", F.lit(steps)))
     earlier = Window.partitionBy("source").orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (sizes.groupBy("source", "step").agg(F.sum("size").alias("words"))
                .select(F.col("source").alias("of"), F.col("step").alias("in_step"),
                        F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("offset")))
-    inside = (Window.partitionBy("source", "step").orderBy("at", "doc_id", "size")
+    inside = (Window.partitionBy("source", "step").orderBy("at", "doc_id", "size", "text_hash")
               .rowsBetween(Window.unboundedPreceding, 0))
     within = sizes.withColumn("start", F.sum("size").over(inside) - F.col("size"))
     return (within.join(offsets, F.col("source").eqNullSafe(F.col("of")) & (F.col("step") == F.col("in_step")))
-            .select("doc_id", "source", "size", (F.col("start") + F.col("offset")).alias("start")))
+            .select("doc_id", "source", "size", "text_hash", (F.col("start") + F.col("offset")).alias("start")))
 
 
 def mix(documents: DataFrame, targets: DataFrame) -> DataFrame:
     """The mix as rows ``shard``, ``slot``, ``number`` (the source's), ``start`` (the
-    document's) and ``words``: the part of a document that a slot's block holds.
+    document's), ``offset`` and ``words``: a slot's block holds so many words of the
+    document, from the one at ``offset`` (counted from 0) on.
 
     ``documents`` has ``number``, ``start`` and ``size``. A source of n blocks whose
     target is k blocks gives each block k // n times, and once more to k % n of them.
@@ -108,10 +110,20 @@ def mix(documents: DataFrame, targets: DataFrame) -> DataFrame:
     last = F.floor((F.col("start") + F.col("size") - 1) / BLOCK_WORDS)
     parts = documents.where("size > 0").select("number", "start", "size", F.explode(
         F.sequence(F.floor(F.col("start") / BLOCK_WORDS), last)).alias("block"))
-    words = (F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * BLOCK_WORDS)
-             - F.greatest("start", F.col("block") * BLOCK_WORDS))
+    begin = F.greatest("start", F.col("block") * BLOCK_WORDS)
+    words = F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * BLOCK_WORDS) - begin
     return slots.join(parts, ["number", "block"]).select(
-        F.floor(F.col("slot") / SHARD_SLOTS).alias("shard"), "slot", "number", "start", words.alias("words"))
+        F.floor(F.col("slot") / SHARD_SLOTS).alias("shard"), "slot", "number", "start",
+        (begin - F.col("start")).alias("offset"), words.alias("words"))
+
+
+def _mixed(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The placed documents with their source's target, and the rows of :func:`mix`."""
+    documents = placed(docs)
+    targets = stored(source_targets(documents), "targets")
+    documents = stored(documents.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
+                       .drop("of"), "placed")
+    return documents, mix(documents, targets)
 
 
 def mixed_sizes(docs: DataFrame) -> DataFrame:
@@ -121,16 +133,47 @@ def mixed_sizes(docs: DataFrame) -> DataFrame:
     Texts that are null or hold no word have size 0 and are never taken. Repeated
     rows are documents of their own. An empty table gives no rows.
     """
-    documents = placed(docs)
-    targets = stored(source_targets(documents), "targets")
-    documents = stored(documents.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
-                       .drop("of"), "placed")
-    taken = mix(documents, targets).groupBy("number", "start").agg(F.sum("words").alias("taken"))
+    documents, spans = _mixed(docs)
+    taken = spans.groupBy("number", "start").agg(F.sum("words").alias("taken"))
     taken = taken.withColumn("filled", F.lit(True))
     return (documents.withColumn("filled", F.col("size") > 0).join(taken, ["number", "start", "filled"], "left")
             .select("doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")))
 
 
+def mixed_spans(docs: DataFrame) -> DataFrame:
+    """The mix of ``docs`` as an index: which words of which document each slot holds.
+
+    Gives ``shard``, ``slot``, ``source``, ``start``, ``doc_id``, ``text_hash``,
+    ``offset`` and ``words``. The spans of a slot follow each other by ``start``.
+    """
+    documents, spans = _mixed(docs)
+    return spans.join(documents.where("size > 0"), ["number", "start"]).select(
+        "shard", "slot", "source", "start", "doc_id", "text_hash", "offset", "words")
+
+
+def block_texts(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    """The text of every slot (``shard``, ``slot``, ``source``, ``text``), from the
+    rows of :func:`mixed_spans` for the same ``docs``. Words keep the white space
+    after them; a new document in a block begins on a new line."""
+    wanted = (spans.groupBy(F.col("doc_id").alias("of"), F.col("text_hash").alias("hash"))
+              .agg(F.collect_list(F.struct("shard", "slot", "source", "start", "offset", "words")).alias("spans")))
+    texts = (docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+             .groupBy("doc_id", "text_hash").agg(F.first("text").alias("text")))
+
+    def cut(words: Column) -> Column:
+        return F.transform("spans", lambda s: F.struct(
+            s["shard"].alias("shard"), s["slot"].alias("slot"), s["source"].alias("source"), s["start"].alias("start"),
+            F.array_join(F.slice(words, s["offset"].cast("int") + 1, s["words"].cast("int")), "").alias("text")))
+
+    words = F.regexp_extract_all("text", F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
+    found = texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("text_hash") == F.col("hash")))
+    # As the only item of an array, a text's words are found once and not again for every span.
+    parts = found.select(F.explode(F.flatten(F.transform(F.array(words), cut))).alias("part")).select("part.*")
+    whole = F.array_sort(F.collect_list(F.struct("start", "text")))
+    return parts.groupBy("shard", "slot", "source").agg(
+        F.array_join(F.transform(whole, lambda p: p["text"]), "\n").alias("text"))
+
+
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix all documents to the default weights and report each one's share."""
     return mixed_sizes(read_table(spark, data_dir, "documents")).drop("source")

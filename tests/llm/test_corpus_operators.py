@@ -235,6 +235,20 @@ def test_mix_meets_targets(spark, mid_dir, odd_docs):
     assert mixing.mixed_documents(odd_docs).columns == odd_docs.columns
 
 
+def test_blocks_hold_the_words_of_their_spans(spark, odd_docs):
+    spans = mixing.mixed_spans(odd_docs).collect()
+    taken = sum(r.taken for r in mixing.mixed_sizes(odd_docs).collect())
+    texts = {r.doc_id: (r.text or "").split() for r in odd_docs.collect()}
+    slots = {}
+    for r in sorted(spans, key=lambda r: (r.slot, r.start)):
+        assert 0 <= r.offset < r.offset + r.words <= len(texts[r.doc_id])
+        slots.setdefault((r.shard, r.slot), []).extend(texts[r.doc_id][r.offset:r.offset + r.words])
+    blocks = mixing.block_texts(odd_docs, mixing.mixed_spans(odd_docs)).collect()
+    assert {(r.shard, r.slot): r.text.split() for r in blocks} == slots and len(blocks) == len(slots)
+    assert sorted(r.slot for r in blocks) == list(range(len(blocks))) and max(map(len, slots.values())) == mixing.BLOCK_WORDS
+    assert sum(map(len, slots.values())) == taken > 30_000
+
+
 def test_embeddings_equal_brute_force(spark):
     rng = np.random.default_rng(1)
     base = rng.normal(size=(60, 16))
