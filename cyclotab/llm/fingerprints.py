@@ -2,24 +2,30 @@
 
 A run of K bytes is an anchor if its smallest inner run of S bytes lies at
 either edge. Whether it is one depends on nothing outside it, so equal passages
-have equal anchors wherever they stand. A fingerprint is the anchors with the
+have equal anchors wherever they stand. All anchors with their positions tell
+which passages two texts share. A fingerprint is only the anchors with the
 smallest hashes; two fingerprints tell how much of the texts is alike.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cyclotab.llm.common import mixed, read_table
+from cyclotab.llm.common import mixed, read_table, stored
 
 K = 24
 S = 8
 ANCHORS = 64
 MOST_RANGES = 16_384
+#: Places of one anchor that are compared in one go, and the most anchors that are split for having more.
+SPLIT = 1000
+MOST_SPLIT = 500_000
 
 
 def closed_syncmers(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -57,6 +63,62 @@ def likeness(a: str, b: str, anchors: int = ANCHORS) -> float:
     return float(np.isin(both, np.intersect1d(x, y, assume_unique=True)).mean())
 
 
+def anchor_positions(docs: DataFrame) -> DataFrame:
+    """All anchors of all texts: ``doc_id``, ``at`` and ``length`` (in UTF-8 bytes)
+    and ``anchor``, the hash. Rows without an id or a text have none."""
+
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
+                at, hashes = closed_syncmers(text)
+                yield pd.DataFrame({"doc_id": doc_id, "at": at, "length": min(K, len(text.encode())),
+                                    "anchor": hashes.view(np.int64)})
+
+    return (docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
+            .mapInPandas(find, "doc_id long, at long, length long, anchor long"))
+
+
+def matching_spans(docs: DataFrame, others: DataFrame | None = None) -> DataFrame:
+    """The passages that texts of ``docs`` share with texts of ``others``, or with
+    each other (every pair once, smaller id first).
+
+    Gives ``doc_id``, ``other_id``, ``at``, ``other_at`` and ``length`` in UTF-8 bytes.
+    Every shared passage of 2 K - S bytes or more is found, up to its outermost
+    anchors. The places of a frequent anchor are dealt into parts on both sides,
+    and each pair of parts is joined on its own.
+    """
+    left = stored(anchor_positions(docs), "anchors")
+    right = left if others is None else stored(anchor_positions(others), "anchors")
+    limit = max(SPLIT, (left.count() + right.count()) // MOST_SPLIT)
+    sides = left.select("anchor", F.lit(1).alias("l"), F.lit(0).alias("r")).unionAll(
+        right.select("anchor", F.lit(0).alias("l"), F.lit(1).alias("r")))
+    # At most MOST_SPLIT anchors can have more than ``limit`` places, so their list is small.
+    hot = F.broadcast(sides.groupBy("anchor").agg(F.sum("l").alias("l"), F.sum("r").alias("r"))
+                      .where(F.greatest("l", "r") > limit).where("l > 0 AND r > 0")
+                      .select("anchor", F.ceil(F.col("l") / limit).alias("l"), F.ceil(F.col("r") / limit).alias("r")))
+
+    def dealt(places: DataFrame, own: str, other: str) -> DataFrame:
+        parts, copies = (F.coalesce(F.col(c), F.lit(1)) for c in (own, other))
+        return (places.join(hot, "anchor", "left")
+                .withColumn(f"{own}_part", F.pmod(F.xxhash64("doc_id", "at"), parts))
+                .withColumn(f"{other}_part", F.explode(F.sequence(F.lit(0).cast("long"), copies - 1))).drop("l", "r"))
+
+    met = dealt(left, "l", "r").join(
+        dealt(right, "r", "l").select("anchor", "l_part", "r_part", F.col("doc_id").alias("other_id"),
+                                      F.col("at").alias("other_at")), ["anchor", "l_part", "r_part"])
+    if others is None:
+        met = met.where("doc_id < other_id")
+    # Anchors of one passage overlap or touch and are equally far apart in both texts.
+    line = Window.partitionBy("doc_id", "other_id", "shift").orderBy("at")
+    begins = F.coalesce(F.col("at") > F.lag(F.col("at") + F.col("length")).over(line), F.lit(True))
+    runs = (met.withColumn("shift", F.col("other_at") - F.col("at")).withColumn("begins", begins.cast("int"))
+            .withColumn("run", F.sum("begins").over(line)))
+    return (runs.groupBy("doc_id", "other_id", "shift", "run")
+            .agg(F.min("at").alias("at"), F.max(F.col("at") + F.col("length")).alias("end"))
+            .select("doc_id", "other_id", "at", (F.col("at") + F.col("shift")).alias("other_at"),
+                    (F.col("end") - F.col("at")).alias("length")))
+
+
 def with_next(docs: DataFrame) -> DataFrame:
     """``docs`` (``doc_id``, ``text``) with ``print`` and with ``next_text`` and
     ``next_print`` of the document before it by ``doc_id``; the first one's next is

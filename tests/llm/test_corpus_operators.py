@@ -276,6 +276,31 @@ def test_syncmers_do_not_depend_on_context():
     assert at.tolist() == [i for i in range(len(raw) - 23) if inner[i:i + 17].min() in (inner[i], inner[i + 16])]
 
 
+@pytest.mark.parametrize("split", [1000, 2])
+def test_shared_passages_have_their_places(spark, monkeypatch, split):
+    monkeypatch.setattr(fingerprints, "SPLIT", split)
+    passage, one, two = sentences(20, 60), sentences(21, 60, "é alpha beta"), sentences(22, 60, "gamma delta")
+    texts = {1: sentences(23, 20_000, "north south east") + passage + sentences(24, 50, "west"),
+             2: sentences(25, 20_000, "red green blue") + passage, 3: one + two, 4: two + one, 5: "short", 6: "short",
+             7: None, 8: "", **{i: "a common line that is in many texts " + str(i) * 30 for i in range(11, 17)}}
+    raw = {i: (t or "").encode() for i, t in texts.items()}
+    docs = spark.createDataFrame([*texts.items(), (None, passage)], "doc_id long, text string")
+    got = fingerprints.matching_spans(docs).collect()
+    assert all(raw[r.doc_id][r.at:r.at + r.length] == raw[r.other_id][r.other_at:r.other_at + r.length] for r in got)
+    longest = {}
+    for r in got:
+        longest.setdefault((r.doc_id, r.other_id), []).append(r.length)
+    least = len(passage) - 2 * (fingerprints.K - fingerprints.S)
+    assert max(longest[1, 2]) >= least and longest[5, 6] == [5]
+    swapped = sorted((r.at, r.other_at) for r in got if (r.doc_id, r.other_id) == (3, 4) and r.length > 200)
+    assert len(swapped) == 2 and swapped[0][1] > swapped[1][1]
+    assert {p for p in longest if p[0] > 10} == set(itertools.combinations(range(11, 17), 2))
+    assert len(got) == len({(r.doc_id, r.other_id, r.at, r.other_at) for r in got})
+    across = fingerprints.matching_spans(docs.where("doc_id = 2"), docs.where("doc_id = 1")).collect()
+    assert {(r.other_id, r.doc_id, r.other_at, r.at) for r in across} == {
+        (r.doc_id, r.other_id, r.at, r.other_at) for r in got if r.other_id == 2}
+
+
 def test_fingerprints_of_edited_texts(spark, odd_docs):
     unique = odd_docs.dropDuplicates().where("doc_id is not null")
     got = {r.doc_id: r for r in fingerprints.compare_edited(unique).collect()}
