@@ -27,6 +27,9 @@ from cyclotab.plans.profile_jobs import registry
 from cyclotab.session import new_run_dir
 from cyclotab.sources.tables import read_table
 
+#: Canon labels in one request record, about.
+CANON_BLOCK = 1000
+
 
 def derived_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request strings derived from the stored country spellings."""
@@ -59,8 +62,9 @@ def section_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolver_payloads_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request records for the external resolver: (kind, raw, payload JSON)
-    for open country values, open manufacturer names with the canon list,
-    and each top site's context."""
+    for open country values, open manufacturer names, and each top site's
+    context. The canon comes once, in records of kind ``canon`` that hold a block
+    of labels each; the names refer to it by its id, a hash of all labels."""
     from cyclotab.operators.resolve import Canon
     from cyclotab.operators.resolver import open_names
     from cyclotab.plans.enrich_jobs import clean_table
@@ -68,19 +72,24 @@ def resolver_payloads_job(spark: SparkSession, data_dir: str) -> DataFrame:
     reg = registry(spark, data_dir)
     decisions = read_table(spark, data_dir, "decisions")
     misses = open_names(reg, read_table(spark, data_dir, "country_aliases"), decisions)
-    canon = Canon(decisions).labels.select(F.lit(1).alias("_k"), "label") \
-        .groupBy("_k").agg(F.array_sort(F.collect_list("label")).alias("canon"))
+    labels = Canon(decisions).labels.select("label", F.xxhash64("label").alias("hash"))
+    facts = labels.agg(F.count("*").alias("n"), F.coalesce(F.bit_xor("hash"), F.lit(0)).alias("hash")).first()
+    canon_id, blocks = f"{facts.hash % 2 ** 64:016x}", facts.n // CANON_BLOCK + 1
     opts = {"ignoreNullFields": "false"}
     country = misses.where(F.col("kind") == "country").select(
         "kind", "raw", F.to_json(F.struct(F.col("raw")), opts).alias("payload"))
-    # The canon list is one row (grouped on a constant), so it is broadcast.
-    manu = (misses.where(F.col("kind") == "manufacturer").withColumn("_k", F.lit(1)).join(F.broadcast(canon), "_k")
-            .select("kind", "raw", F.to_json(F.struct("raw", "canon"), opts).alias("payload")))
+    manu = misses.where(F.col("kind") == "manufacturer").select(
+        "kind", "raw", F.to_json(F.struct("raw", F.lit(canon_id).alias("canon")), opts).alias("payload"))
+    canon = (labels.groupBy(F.pmod("hash", F.lit(blocks)).alias("block"))
+             .agg(F.array_sort(F.collect_list("label")).alias("labels"))
+             .select(F.lit("canon").alias("kind"), F.concat(F.lit(f"{canon_id}-"), "block").alias("raw"),
+                     F.to_json(F.struct(F.lit(canon_id).alias("canon"), "block", F.lit(blocks).alias("blocks"), "labels"),
+                               opts).alias("payload")))
     sites = EN.top_sites(clean_table(spark, data_dir))
     site = sites.select(F.lit("site").alias("kind"), F.col("country_key").alias("raw"),
                         F.to_json(F.struct("country", "facility", "top_city", "facility_rows", "top_cities",
                                            "top_manufacturers", "top_models"), opts).alias("payload"))
-    return country.unionByName(manu).unionByName(site)
+    return country.unionByName(manu).unionByName(canon).unionByName(site)
 
 
 def report_sections_job(spark: SparkSession, data_dir: str, requests: DataFrame | None = None, cap: int | None = None,

@@ -165,3 +165,20 @@ def test_answers_give_way_to_labels_that_earlier_names_added(spark):
     got = {r["name"]: r["label"] for r in RS.resolve_names(names, dec, ans, grow=True).collect()}
     assert got == {"Alphatronics": "Alphatronics", "Zetaworks": "Alphatronics"}
     assert "Alphatronic" not in {r["label"] for r in RS.grown_canon(names, dec, ans).collect()}
+
+
+def test_resolver_payloads_hold_the_canon_once(spark, small_dir, monkeypatch):
+    import json
+
+    from cyclotab.operators.resolve import Canon
+    from cyclotab.plans import report_jobs
+
+    monkeypatch.setattr(report_jobs, "CANON_BLOCK", 5)
+    found = {}
+    for r in report_jobs.resolver_payloads_job(spark, small_dir).collect():
+        found.setdefault(r.kind, []).append(json.loads(r.payload))
+    labels = [r.label for r in Canon(spark.read.parquet(f"{small_dir}/decisions.parquet")).labels.collect()]
+    assert sorted(x for block in found["canon"] for x in block["labels"]) == sorted(labels)
+    assert len(found["canon"]) > 1 and len({block["canon"] for block in found["canon"]}) == 1
+    assert found["manufacturer"] and all(set(x) == {"raw", "canon"} and x["canon"] == found["canon"][0]["canon"]
+                                         for x in found["manufacturer"])
