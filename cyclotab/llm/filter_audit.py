@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cyclotab.llm.common import read_table, stored
+from cyclotab.session import ship_package
 
 #: Short, repetitive, shouting, markup-like, copied.
 FILTERS = "ABCDE"
@@ -88,6 +89,7 @@ def count_survivors(docs: DataFrame, labels: DataFrame) -> DataFrame:
     documents are counted as copies, and the first of each text once more with
     the sets that it survives beyond that: no text, however common, gathers its rows.
     """
+    ship_package(docs.sparkSession)
     marks = labels.groupBy("doc_id").agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
     own = docs.select("doc_id", F.coalesce("lang", F.lit("")).alias("part"), F.col("text").cast("binary").alias("text"))
     checked = own.mapInPandas(_checked, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, part string, "

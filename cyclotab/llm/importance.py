@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from cyclotab.llm.common import read_table, stored
 from cyclotab.operators.ordering import ordered
+from cyclotab.session import ship_package
 
 BUCKETS = 10_000
 #: Frequent words, and frequent pairs, that every task gets.
@@ -163,6 +164,7 @@ def resample(docs: DataFrame, target: DataFrame, percent: int = 10, least_words:
     ``doc_id``, and repeated rows are drawn one by one. Without a target all
     features gain alike; without documents there are no rows.
     """
+    ship_package(docs.sparkSession)
     head = learn_head(target, longest, buckets)
     gains = bucket_gains(bucket_totals(docs, head), bucket_totals(target, head))
     chance = (F.conv(F.substring(F.sha2(F.concat(F.lit(f"{seed}:"), F.col("doc_id").cast("string")), 256), 1, 8), 16, 10)

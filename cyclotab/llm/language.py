@@ -17,12 +17,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cyclotab.llm.common import is_held_out, read_table
+from cyclotab.session import ship_package
 
 #: Length of a profile, and the rank distance of an n-gram that it lacks.
 PROFILE = 400
 UNKNOWN = "und"
 
-_WORD = re.compile(r"[^\W\d_]+")
+#: Texts whose words are counted together, and labelled texts that the least score comes from.
+GROUP_TEXTS = 1000
+SCORED_ROWS = 20_000
+
+# Fractions, superscripts and the like count as word characters but are no letters.
+_NUMBERS = "".join(c for c in map(chr, range(0x20000)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
+_WORD = re.compile(rf"[^\W\d_{_NUMBERS}]+")
 
 
 def ngrams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -38,8 +45,9 @@ def ngrams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for lang, texts in batch.groupby("lang")["text"]:
+    groups = (batch.iloc[i:i + GROUP_TEXTS] for batch in batches for i in range(0, len(batch), GROUP_TEXTS))
+    for group in groups:
+        for lang, texts in group.groupby("lang")["text"]:
             words: Counter[str] = Counter()
             for text in texts:
                 words.update(_WORD.findall(text.lower()))
@@ -54,6 +62,7 @@ def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def learn_profiles(docs: DataFrame, size: int = PROFILE) -> dict[str, np.ndarray]:
     """The ``size`` most frequent n-grams per language over all of ``docs``,
     most frequent first (ties: smaller code). Rows lacking text or ``lang`` teach nothing."""
+    ship_package(docs.sparkSession)
     counts = (docs.where("text IS NOT NULL AND lang IS NOT NULL").select("lang", "text")
               .mapInPandas(_counted, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")))
     order = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
@@ -90,18 +99,22 @@ def identify(docs: DataFrame, profiles: dict[str, np.ndarray], size: int = PROFI
     def guess(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([nearest(t) for t in texts], columns=["lang", "score"])
 
+    ship_package(docs.sparkSession)
     found = docs.withColumn("_guess", guess("text"))
     return found.withColumns({"lang_pred": F.col("_guess.lang"), "score": F.col("_guess.score")}).drop("_guess")
 
 
 def least_score(docs: DataFrame, profiles: dict[str, np.ndarray]) -> float:
     """The score below which a text is in none of the languages of ``profiles``,
-    from ``docs``, which taught them: three interquartile ranges under the lower
-    quartile of their scores. Mislabelled texts hardly move it."""
-    scores = identify(docs.where("lang IS NOT NULL").select("text"), profiles).where(F.col("lang_pred") != UNKNOWN)
+    from at most SCORED_ROWS of ``docs``, which taught them, chosen by a hash of the
+    id: three interquartile ranges under the lower quartile of their scores.
+    Mislabelled texts hardly move it."""
+    labelled = docs.where("lang IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "text")
+    chosen = labelled.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SCORED_ROWS).distinct()
+    scores = identify(labelled.join(F.broadcast(chosen), "doc_id"), profiles).where(F.col("lang_pred") != UNKNOWN)
     # Three decimals, so that exact quartiles need to count a thousand values only.
     low, high = scores.agg(F.percentile(F.round("score", 3), [0.25, 0.75])).first()[0]
-    return low - 3 * (high - low)
+    return 0.0 if low is None else low - 3 * (high - low)
 
 
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:

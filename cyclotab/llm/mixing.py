@@ -24,16 +24,17 @@ STEP_DOCS = 512
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def permuted(index: Column, size: Column, *seed: Column) -> Column:
+def permuted(index: Column, size: Column, *seed: Column, undo: bool = False) -> Column:
     """A pseudorandom permutation of 0 to ``size`` - 1, by a swap-or-not shuffle:
     in every round an index trades places with its partner, or does not, by a
-    coin that both see alike."""
+    coin that both see alike. ``undo`` gives the index that was sent to this one."""
 
     def turn(x: Column, i: Column) -> Column:
         partner = F.pmod(F.pmod(F.xxhash64(*seed, i), size) - x, size)
         return F.when(F.xxhash64(*seed, i, F.greatest(x, partner)) % 2 == 0, x).otherwise(partner)
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(24)), index.cast("long"), turn)
+    rounds = F.sequence(F.lit(24), F.lit(1), F.lit(-1)) if undo else F.sequence(F.lit(1), F.lit(24))
+    return F.aggregate(rounds, index.cast("long"), turn)
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_REPEATS) -> DataFrame:
@@ -90,29 +91,46 @@ def mix(documents: DataFrame, targets: DataFrame) -> DataFrame:
 
     ``documents`` has ``number``, ``start`` and ``size``. A source of n blocks whose
     target is k blocks gives each block k // n times, and once more to k % n of them.
+    Its last slot holds the words still due, so the source ends at its target.
     """
-    blocks = F.ceil(F.col("source_size") / BLOCK_WORDS)
-    plan = (targets.where("source_size > 0").withColumn("blocks", blocks)
-            .withColumn("slots", F.round(F.col("target") * F.col("blocks") / F.col("source_size")).cast("long")))
+    size, blocks = F.col("source_size"), F.ceil(F.col("source_size") / BLOCK_WORDS)
+    turns = F.floor(F.col("target") / F.greatest(size, F.lit(1)))
+    plan = targets.where("source_size > 0").select(
+        "number", "source_size", blocks.alias("blocks"), turns.alias("turns"),
+        (F.round("target").cast("long") - turns * size).alias("rest"))
+    # In its last turn a source gives some of its blocks, among them perhaps its last one, which is shorter.
+    short_at = permuted(F.col("blocks") - 1, F.col("blocks"), F.col("number"), F.col("turns"), undo=True)
+
+    def words_of(count: Column) -> Column:
+        return count * BLOCK_WORDS - F.when(F.col("short_at") < count, F.col("blocks") * BLOCK_WORDS - size).otherwise(0)
+
+    least = F.ceil(F.col("rest") / BLOCK_WORDS)
+    plan = (plan.withColumn("short_at", short_at)
+            .withColumn("more", least + F.when(words_of(least) < F.col("rest"), 1).otherwise(0))
+            .withColumn("due", F.when(F.col("rest") > 0, F.col("rest") - words_of(F.col("more") - 1)).otherwise(BLOCK_WORDS))
+            .withColumn("slots", F.col("turns") * F.col("blocks") + F.col("more")))
     upto = Window.orderBy("number").rowsBetween(Window.unboundedPreceding, 0)
     plan = (plan.withColumn("first", F.sum("slots").over(upto) - F.col("slots"))
             .withColumn("all_slots", F.sum("slots").over(Window.partitionBy(F.lit(1)))))
     # The k-th block of a source's share lies in the slot that the permutation of all slots gives it.
     runs = F.explode(F.sequence(F.lit(0), F.floor((F.col("slots") - 1) / SHARD_SLOTS)))
+    tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shares = (plan.where("slots > 0").select("*", runs.alias("run"))
-              .repartition("number", "run")
+              .repartition(tasks, "number", "run")
               .select("*", F.explode(F.sequence(F.col("run") * SHARD_SLOTS, F.least(
                   F.col("slots"), (F.col("run") + 1) * SHARD_SLOTS) - 1)).alias("k")))
     turn = F.floor(F.col("k") / F.col("blocks"))
     slots = shares.select(
         "number", permuted(F.col("first") + F.col("k"), F.col("all_slots"), F.lit("slots")).alias("slot"),
-        permuted(F.col("k") % F.col("blocks"), F.col("blocks"), F.col("number"), turn).alias("block"))
+        permuted(F.col("k") % F.col("blocks"), F.col("blocks"), F.col("number"), turn).alias("block"),
+        F.when(F.col("k") == F.col("slots") - 1, F.col("due")).otherwise(BLOCK_WORDS).alias("most"))
     last = F.floor((F.col("start") + F.col("size") - 1) / BLOCK_WORDS)
     parts = documents.where("size > 0").select("number", "start", "size", F.explode(
         F.sequence(F.floor(F.col("start") / BLOCK_WORDS), last)).alias("block"))
     begin = F.greatest("start", F.col("block") * BLOCK_WORDS)
-    words = F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * BLOCK_WORDS) - begin
-    return slots.join(parts, ["number", "block"]).select(
+    words = F.least(F.col("start") + F.col("size"), F.col("block") * BLOCK_WORDS + F.col("most")) - begin
+    # Both sides grow with the documents, whatever their size looks like before they are made.
+    return slots.hint("merge").join(parts, ["number", "block"]).where(words > 0).select(
         F.floor(F.col("slot") / SHARD_SLOTS).alias("shard"), "slot", "number", "start",
         (begin - F.col("start")).alias("offset"), words.alias("words"))
 
@@ -181,10 +199,12 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """``docs`` with each document as many times as the mix takes it. A fraction is
-    rounded up or down by a hash of the id, so that the words of a source add up."""
+    rounded up or down by a hash of the id, so that the words of a source add up.
+    Null texts, and those without a word, are never taken; a null id is one like any other."""
     shares = mixed_sizes(docs).groupBy("doc_id").agg((F.sum("taken") / F.sum("size")).alias("share"))
     coin = F.pmod(F.xxhash64(F.lit("copies"), "id"), F.lit(1_000_003)) / 1_000_003
     copies = (shares.where("share > 0").withColumnRenamed("doc_id", "id")
               .select("id", F.floor(F.col("share") + coin).alias("copies")).where("copies > 0"))
-    taken = docs.join(copies, docs["doc_id"].eqNullSafe(copies["id"]))
-    return taken.select(*(docs[c] for c in docs.columns), F.explode(F.sequence(F.lit(1), "copies")).alias("_copy")).drop("_copy")
+    whole = docs.select("doc_id", F.struct("*").alias("doc"))
+    taken = whole.join(copies, F.col("doc_id").eqNullSafe(F.col("id")))
+    return taken.select("doc", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("doc.*")

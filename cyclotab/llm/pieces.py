@@ -25,10 +25,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cyclotab.llm.common import read_table
+from cyclotab.session import ship_package
 
 MARK = "▁"
 #: Words whose pieces a worker remembers, and texts whose new words are sorted together.
-KNOWN_WORDS = 250_000
+KNOWN_WORDS = 100_000
 GROUP_TEXTS = 500
 
 
@@ -163,6 +164,11 @@ class PieceModel:
             for words in split:
                 yield np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32)
 
+    def forget(self) -> None:
+        """Free what was remembered of texts: a worker outlives its task."""
+        self.known.clear()
+        self.after.clear()
+
     def decode(self, ids: np.ndarray) -> str:
         """The text of piece ids, without the space that encoding puts before it."""
         return b"".join(map(self.outputs.__getitem__, ids.tolist())).decode(errors="replace").removeprefix(" ")
@@ -179,11 +185,14 @@ def encode_texts(docs: DataFrame, model: bytes, column: str = "pieces") -> DataF
 
     @F.pandas_udf("array<int>")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        pieces = _loaded(model)
         for texts in batches:
             for start in range(0, len(texts), GROUP_TEXTS):  # small parts keep a worker's memory low
                 part = texts.iloc[start:start + GROUP_TEXTS]
-                yield pd.Series(list(_loaded(model).encode([t or "" for t in part])), dtype=object)
+                yield pd.Series(list(pieces.encode([t or "" for t in part])), dtype=object)
+        pieces.forget()
 
+    ship_package(docs.sparkSession)
     return docs.withColumn(column, encode("text"))
 
 

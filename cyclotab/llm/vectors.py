@@ -88,16 +88,14 @@ class MultiIndex:
         return out
 
 
-def fit_index(vectors: DataFrame, recall: float = RECALL, cosine: float = LEAST_COSINE) -> MultiIndex | None:
-    """Codebooks from at most FIT_ROWS vectors, chosen by a hash of their id;
-    their number grows with the table. None if there are no vectors."""
+def fit_indexes(vectors: DataFrame, recall: float = RECALL, cosine: float = LEAST_COSINE) -> dict[int, MultiIndex]:
+    """An index for each length of vectors among at most FIT_ROWS, chosen by a hash
+    of their id. The number of codewords grows with the vectors of that length."""
     rows = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(FIT_ROWS).select("embedding").toPandas()["embedding"]
-    if not len(rows):
-        return None
-    width = rows.map(len).mode()[0]
-    sample = _unit(np.stack([v for v in rows if len(v) == width]))
-    size = min(CODEWORDS, max(1, round((vectors.count() / CELL_ROWS) ** 0.5)))
-    return MultiIndex(sample, size, recall, cosine)
+    samples = {int(width): _unit(np.stack(group)) for width, group in rows.groupby(rows.map(len))}
+    share = vectors.count() / max(1, len(rows))
+    return {width: MultiIndex(sample, min(CODEWORDS, max(1, round((share * len(sample) / CELL_ROWS) ** 0.5))), recall, cosine)
+            for width, sample in samples.items()}
 
 
 def _unit(x: np.ndarray) -> np.ndarray:
@@ -142,8 +140,9 @@ def link_vectors(vectors: DataFrame, cosine: float = LEAST_COSINE, recall: float
 
     Equal vectors are compared once and count as often as they occur. Vectors
     that are null, zero or hold a null or non-finite component link with
-    nothing, and neither do those of another length than most. Rows that repeat
-    an id are linked vectors of their own; they share the id's component.
+    nothing. Vectors link with those of their own length; a length too rare for
+    an index of its own is compared whole. Rows that repeat an id are linked
+    vectors of their own; they share the id's component.
     """
     rows = vectors.select("vec_id", "embedding")
     sound = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -153,28 +152,31 @@ def link_vectors(vectors: DataFrame, cosine: float = LEAST_COSINE, recall: float
     groups = stored(keyed.groupBy("h1", "h2").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"),
                                                   F.first("embedding").alias("embedding")), "distinct")
     distinct = groups.select(F.col("first").alias("vec_id"), "copies", "embedding")
-    index = fit_index(distinct)
+    indexes = fit_indexes(distinct, recall, cosine)
     members = keyed.select("vec_id", "h1", "h2").join(groups.drop("embedding"), ["h1", "h2"])
-    if index is None:
+    if not indexes:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
                            F.lit(True).alias("kept"))
-    width = sum(b.shape[1] for b in index.books)
 
     @F.pandas_udf("array<int>")
     def visits(batch: pd.Series) -> pd.Series:
-        return pd.Series(index.visits(_unit(np.stack(batch))))
+        found = pd.Series([[0]] * len(batch), batch.index, object)
+        for width, group in batch.groupby(batch.map(len)):
+            if width in indexes:
+                found[group.index] = pd.Series(indexes[width].visits(_unit(np.stack(group))), group.index)
+        return found
 
     # A pair is compared in the cell of the larger number, which the other vector visits.
-    visited = (distinct.where(F.size("embedding") == width).withColumn("cells", visits("embedding"))
+    visited = (distinct.withColumns({"cells": visits("embedding"), "width": F.size("embedding")})
                .withColumn("home", F.col("cells")[0])
                .withColumn("cell", F.explode(F.filter("cells", lambda c: c >= F.col("cells")[0])))
-               .select("vec_id", "copies", "embedding", "cell", (F.col("cell") == F.col("home")).alias("own")))
+               .select("vec_id", "copies", "embedding", "width", "cell", (F.col("cell") == F.col("home")).alias("own")))
     visited = stored(visited, "visits")
-    blocks = visited.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
-    dealt = (visited.join(blocks, "cell").withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks"))
+    blocks = visited.groupBy("width", "cell").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
+    dealt = (visited.join(blocks, ["width", "cell"]).withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}))
-    found = stored(dealt.groupBy("cell", "low", "high").applyInPandas(
+    found = stored(dealt.groupBy("width", "cell", "low", "high").applyInPandas(
         _linked(cosine), "vec_id long, links long, root long"), "links")
     links = found.groupBy("vec_id").agg(F.sum("links").alias("links")).withColumnRenamed("vec_id", "first")
     components = connected_components(found.select(F.col("vec_id").alias("a"), F.col("root").alias("b")))

@@ -146,6 +146,27 @@ def test_texts_in_unlearned_languages_go(spark, mid_dir):
     assert left.pop("fr", 0) <= 0.05 * before.pop("fr") and left == before
 
 
+def test_signs_for_numbers_are_no_letters(spark):
+    docs = spark.createDataFrame([(1, "½ ² 12 Ⅷ ௧"), (2, "½ the ²"), (3, "мир")], "doc_id long, text string")
+    found = language.identify(docs, {"en": language.ngrams(["the"])[0]}).orderBy("doc_id").collect()
+    assert [r.lang_pred for r in found] == ["und", "en", "en"]
+
+
+def test_stages_leave_other_columns_alone(spark, mid_dir):
+    names = ["score", "_score", "lang_pred", "copies", "id", "doc", "share", "size", "_guess", "component_id"]
+    docs = spark.read.parquet(f"{mid_dir}/documents.parquet").selectExpr("*", *(f"concat('own ', doc_id) as {n}" for n in names))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, mid_dir)
+        assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars", *names]
+    rows = docs.select("doc_id", *names).collect()
+    assert len(rows) > 300 and all(value == f"own {r.doc_id}" for r in rows for value in r[1:])
+
+
+def test_pipeline_encodes_what_its_stages_keep(spark, data_root):
+    rows = corpus_pipeline.run(spark, f"{data_root}/sf0.001").collect()
+    assert len(rows) > 50 and all(r.n_pieces == len(r.pieces) > 0 for r in rows) and any(r.restored for r in rows)
+
+
 def test_texts_stay_without_language_labels(spark, odd_docs):
     docs = odd_docs.selectExpr("doc_id", "text", "cast(null as string) as lang", "source", "n_chars")
     left = corpus_pipeline.keep_known_languages(spark, docs, "").collect()
@@ -235,6 +256,17 @@ def test_mix_meets_targets(spark, mid_dir, odd_docs):
     assert mixing.mixed_documents(odd_docs).columns == odd_docs.columns
 
 
+def test_small_sources_end_at_their_targets(spark):
+    def documents(*sizes):
+        return [(100 * s + i, "w " * n, f"s{s}") for s, counts in enumerate(sizes) for i, n in enumerate(counts)]
+
+    for rows in (documents([90], [90], [60]), documents([50, 40], [300, 7], [1]), documents([128, 128], [129], [255, 2, 600])):
+        docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+        got = mixing.mixed_sizes(docs).toPandas()
+        by = got.groupby("source").agg({"taken": "sum", "target": "first"})
+        assert (abs(by.taken - by.target) <= 0.5).all() and (got.taken <= 3 * got["size"]).all()
+
+
 def test_blocks_hold_the_words_of_their_spans(spark, odd_docs):
     spans = mixing.mixed_spans(odd_docs).collect()
     taken = sum(r.taken for r in mixing.mixed_sizes(odd_docs).collect())
@@ -265,6 +297,32 @@ def test_embeddings_equal_brute_force(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i, _ in odd)
 
 
+def test_vectors_of_every_length_link_over_many_cells(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "CELL_ROWS", 5)
+    rng = np.random.default_rng(2)
+    rows, label = [], {}
+    for first, width, n in ((0, 16, 900), (2000, 12, 700), (5000, 3, 1), (5001, 1, 2)):
+        base = rng.normal(size=(n // 3 + 1, width))
+        x = np.array([base[i % len(base)] + 0.1 * rng.normal(size=width) * (i % 3) for i in range(n)])
+        rows += [(first + i, v.tolist()) for i, v in enumerate(x)]
+        x /= np.linalg.norm(x, axis=1, keepdims=True)
+        near = np.argwhere(np.triu(x @ x.T >= 0.9, 1)) + first
+        label |= {(a, b): True for a, b in near.tolist()}
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    indexes = vectors.fit_indexes(frame)
+    assert min(len(book) for width in (16, 12) for book in indexes[width].books) >= 10
+    got = {r.vec_id: r for r in vectors.link_vectors(frame).collect()}
+    assert len(got) == len(rows) and 2 * len(label) >= sum(r.n_links for r in got.values()) >= 2 * 0.95 * len(label)
+    want = classes(got, label)
+    assert np.mean([got[i].component_id == want[i] for i in got]) > 0.95
+    # Without room for an index of its own, a length is still compared whole.
+    monkeypatch.setattr(vectors, "fit_indexes", lambda *_: {16: indexes[16]})
+    alone = {r.vec_id: r for r in vectors.link_vectors(frame).collect()}
+    exact = {i: sum(i in pair for pair in label) for i in range(2000, 2700)}
+    assert {i: alone[i].n_links for i in exact} == exact
+    assert vectors.link_vectors(frame.limit(0)).count() == 0
+
+
 def test_syncmers_do_not_depend_on_context():
     passage = sentences(6, 60)
     plain = set(fingerprints.closed_syncmers(passage)[1].tolist())
