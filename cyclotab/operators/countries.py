@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cyclotab.functions.text import trim_ws
 from cyclotab.operators.resolve import latest_answers, stored_decisions, strip_answer
+from cyclotab.session import cut_lineage
 
 # Sub-national names mapped to their country before the alias lookup
 # (compared in lower case).
@@ -78,15 +79,15 @@ def country_fallback(canon: DataFrame, aliases: DataFrame, decisions: DataFrame,
 def country_mapping(registry: DataFrame, aliases: DataFrame, decisions: DataFrame,
                     answers: DataFrame) -> DataFrame:
     """raw, label, iso3, method, rows for every distinct non-null country."""
-    canon = canonicalize_countries(registry, aliases)
+    # One pass over the registry; all else works on its distinct countries.
+    rows = cut_lineage(registry.where(F.col("country").isNotNull()).groupBy("country").agg(F.count(F.lit(1)).alias("rows")))
+    canon = canonicalize_countries(rows, aliases)
     fb = country_fallback(canon, aliases, decisions, answers)
-    rows = registry.where(F.col("country").isNotNull()).groupBy(F.col("country").alias("raw")) \
-        .agg(F.count(F.lit(1)).alias("rows"))
     m = (canon.join(fb, "raw", "left")
          .select("raw", F.coalesce("name_short", "label").alias("label"),
                  F.when(F.col("name_short").isNotNull(), F.lit("alias")).otherwise(F.col("method")).alias("method")))
     m = with_iso3(m, "label", aliases, "iso3")
-    return m.join(rows, "raw").select("raw", "label", "iso3", "method", "rows")
+    return m.join(rows.withColumnRenamed("country", "raw"), "raw").select("raw", "label", "iso3", "method", "rows")
 
 
 def with_iso3(df: DataFrame, label_col: str, aliases: DataFrame, out: str = "country_iso3") -> DataFrame:

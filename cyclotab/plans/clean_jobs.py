@@ -20,7 +20,7 @@ from cyclotab.operators import resolve as RS
 from cyclotab.operators import state as ST
 from cyclotab.plans.profile_jobs import registry
 from cyclotab.plans.resolve_jobs import map_manufacturers
-from cyclotab.session import bounded_broadcast, new_run_dir
+from cyclotab.session import bounded_broadcast, cut_lineage, new_run_dir
 from cyclotab.sources.registry_csv import read_registry_csv
 from cyclotab.sources.tables import read_table
 
@@ -59,8 +59,8 @@ def country_mapping_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def _apply_countries(reg: DataFrame, mapping: DataFrame) -> DataFrame:
     # One row per distinct country value: broadcast after a size check, so a
     # country holding a large share of the rows never lands on one task.
-    m = bounded_broadcast(mapping.select(F.col("raw").alias("_raw"), F.col("label").alias("_label"),
-                                         F.col("iso3").alias("_iso3")))
+    m = bounded_broadcast(cut_lineage(mapping.select(F.col("raw").alias("_raw"), F.col("label").alias("_label"),
+                                                     F.col("iso3").alias("_iso3"))))
     return (reg.join(m, reg["country"] == m["_raw"], "left")
             .withColumn("country", F.col("_label")).withColumn("country_iso3", F.col("_iso3"))
             .drop("_raw", "_label", "_iso3"))
@@ -72,13 +72,16 @@ def country_iso3_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _apply_countries(i.registry, mapping).select("row_id", "country", "country_iso3")
 
 
+def with_countries(i: Inputs) -> DataFrame:
+    """The registry with canonical countries and their ISO3 codes."""
+    return _apply_countries(i.registry, C.country_mapping(i.registry, i.aliases, i.decisions, i.answers))
+
+
 def clean_registry_frame(i: Inputs, name_mapping: DataFrame | None = None) -> DataFrame:
     """The clean registry: countries and manufacturers canonical, energy numeric."""
-    mapping = C.country_mapping(i.registry, i.aliases, i.decisions, i.answers)
     if name_mapping is None:
         name_mapping = RS.resolve_names(N.name_counts(i.registry), i.decisions, i.answers, grow=False)
-    reg = _apply_countries(i.registry, mapping)
-    reg = map_manufacturers(reg, name_mapping)
+    reg = map_manufacturers(with_countries(i), name_mapping)
     return reg.select(*CLEAN_COLUMNS)
 
 

@@ -2,8 +2,8 @@
 web evidence and site descriptions. Each is a function of
 ``(spark, data_dir)``.
 
-Each job writes the clean registry once into the shared checkpoint folder and
-reads it back wherever it needs it.
+Each job writes what it needs of the clean registry once into the shared
+checkpoint folder and reads it back wherever it needs it.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from cyclotab.sources.tables import read_table
 DEFAULT_WEB = 0
 DEFAULT_MODEL = "textgen-2"
 
+
 def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean registry of the tables as they are now, written once for the job that asks."""
     from cyclotab.plans.clean_jobs import clean_frame
@@ -35,6 +36,15 @@ def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def place_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registry with clean countries and other values as they are, written once: all
+    that jobs about places need, without resolving any manufacturer's name."""
+    from cyclotab.plans.clean_jobs import Inputs, with_countries
+
+    path = os.path.join(new_run_dir(spark, "registry-places"), "registry_places")
+    return ST.write_snapshot(with_countries(Inputs(spark, data_dir)), path)
+
+
 def search_results_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return search_items(usable_search(read_table(spark, data_dir, "api_responses")))
 
@@ -48,14 +58,14 @@ def geocode_cache_latest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def geocode_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return G.geocode_lookup(clean_table(spark, data_dir), read_table(spark, data_dir, "geocodes"))
+    return G.geocode_lookup(place_table(spark, data_dir), read_table(spark, data_dir, "geocodes"))
 
 
 def geocode_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Locate uncached cities from stored geocoder responses and append hits
     and misses to the geocode cache as a new snapshot."""
     geocodes = read_table(spark, data_dir, "geocodes")
-    found = G.geocode_backfill(clean_table(spark, data_dir), geocodes,
+    found = G.geocode_backfill(place_table(spark, data_dir), geocodes,
                                geocode_results(read_table(spark, data_dir, "api_responses")))
     run_dir = new_run_dir(spark, "geocode-backfill")
     found = ST.write_snapshot(found, os.path.join(run_dir, "backfill"))
@@ -68,11 +78,11 @@ def geocode_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def boundary_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return G.boundary_lookup(clean_table(spark, data_dir), read_table(spark, data_dir, "boundaries"))
+    return G.boundary_lookup(place_table(spark, data_dir), read_table(spark, data_dir, "boundaries"))
 
 
 def _shapes(spark, data_dir):
-    b = G.boundary_lookup(clean_table(spark, data_dir), read_table(spark, data_dir, "boundaries"))
+    b = G.boundary_lookup(place_table(spark, data_dir), read_table(spark, data_dir, "boundaries"))
     return b.where(F.col("rings").isNotNull()).select("country", "rings")
 
 
@@ -80,9 +90,24 @@ def zonal_density_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.zonal_density(_shapes(spark, data_dir), read_table(spark, data_dir, "density_grid"))
 
 
+def population_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each country's people live from the nearest city with a machine."""
+    clean = place_table(spark, data_dir)
+    shapes = G.boundary_lookup(clean, read_table(spark, data_dir, "boundaries")).where(F.col("rings").isNotNull())
+    sites = cut_lineage(G.geocode_lookup(clean, read_table(spark, data_dir, "geocodes")).select("lat", "lon").distinct())
+    return G.population_coverage(shapes.select("country", "rings"), read_table(spark, data_dir, "density_grid"), sites)
+
+
+def outage_impact_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What it would mean for people if the machines of one place failed."""
+    clean = place_table(spark, data_dir)
+    located = cut_lineage(G.geocode_lookup(clean, read_table(spark, data_dir, "geocodes")))
+    return G.outage_impact(clean, located, read_table(spark, data_dir, "density_grid"))
+
+
 def country_map_data_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per country with located cities: points, boundary and density range."""
-    clean = clean_table(spark, data_dir)
+    clean = place_table(spark, data_dir)
     pts = G.geocode_lookup(clean, read_table(spark, data_dir, "geocodes"))
     points = pts.groupBy("country").agg(F.sort_array(F.collect_list(F.struct("city", "lat", "lon"))).alias("points"))
     bounds = G.boundary_lookup(clean, read_table(spark, data_dir, "boundaries"))
@@ -101,12 +126,17 @@ def _sites(spark, data_dir):
     return EN.top_sites(clean_table(spark, data_dir))
 
 
+def _site_places(spark, data_dir):
+    """Top sites for jobs that use their place and name alone."""
+    return EN.top_sites(place_table(spark, data_dir)).select("country_key", "country", "facility", "top_city")
+
+
 def enrichment_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return EN.enrichment_requests(_sites(spark, data_dir))
+    return EN.enrichment_requests(_site_places(spark, data_dir))
 
 
 def _links(spark, data_dir):
-    req = cut_lineage(EN.enrichment_requests(_sites(spark, data_dir)))
+    req = cut_lineage(EN.enrichment_requests(_site_places(spark, data_dir)))
     return req, EN.dedup_links(req, read_table(spark, data_dir, "api_responses"))
 
 
@@ -153,7 +183,7 @@ def truncate_blurbs_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def blurb_lookup_job(spark: SparkSession, data_dir: str, web: int = DEFAULT_WEB,
                      model: str = DEFAULT_MODEL) -> DataFrame:
-    keys = EN.blurb_keys(_sites(spark, data_dir), web, model)
+    keys = EN.blurb_keys(_site_places(spark, data_dir), web, model)
     return EN.blurb_lookup(keys, read_table(spark, data_dir, "blurbs"))
 
 

@@ -81,7 +81,9 @@ def spread(df: DataFrame) -> DataFrame:
     """Spread rows over the cluster before heavy per-row work when the scan
     gave fewer partitions than there are task slots (a file stored as one
     row group is read by one task). Large inputs already have enough
-    partitions and are returned unchanged, without a shuffle."""
+    partitions and are returned unchanged, without a shuffle; so are streams."""
+    if df.isStreaming:
+        return df
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < slots:
         return df.repartition(slots)
