@@ -8,8 +8,11 @@ represented by one label.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from itertools import groupby
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from cyclotab.functions.similarity import sorted_tokens
 from cyclotab.functions.text import clean_label, light_key, strong_key
@@ -116,53 +119,70 @@ def canon_union(decisions: DataFrame, seeds=SEED_CANON) -> DataFrame:
     return (stored.unionByName(seed_df).groupBy("label").agg(F.max("seed").alias("seed")))
 
 
+#: Links that one pass over the nodes in order decides at once.
+FEW_LINKS = 200_000
+
+
 def ordered_leaders(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Leaders of a greedy pass in node order: a node leads unless an earlier
     neighbour leads. ``nodes`` has ``id``; ``edges`` has (a, b) with a before b.
-
-    Computed in parallel rounds (Blelloch, Fineman and Shun, SPAA 2012):
-    nodes without earlier neighbours lead at once; then each round looks, for
-    every undecided node, at the states of its earlier neighbours in one
-    aggregation: a leader among them makes it a member, and none undecided
-    makes it a leader. Every round decides the first open node at least, so the
-    rounds end when all are decided. Returns (id, leader boolean).
+    Where ``edges`` has ``calls``, a node with calling edges leads only if one of
+    those comes from a leader, and no other edge does; one that calls itself waits
+    for another to do so.
+
+    Large graphs are decided in parallel rounds (Blelloch, Fineman and Shun, SPAA
+    2012): a node is settled once its earlier neighbours are, or as soon as one
+    that rules it out leads. When FEW_LINKS or fewer lead to open nodes, a single
+    pass over them ends it, so long chains take no round per link. Returns
+    (id, leader boolean).
     """
-    edges = cut_lineage(edges.select("a", "b").distinct())
-    if edges.isEmpty():
-        return nodes.select("id").withColumn("leader", F.lit(True))
-    later = edges.select(F.col("b").alias("id")).distinct()
-    status = cut_lineage(
-        nodes.select("id").join(later.withColumn("_later", F.lit(True)), "id", "left")
-        .select("id", F.when(F.col("_later").isNull(), F.lit(True)).alias("leader")))
-    while not status.where(F.col("leader").isNull()).isEmpty():
-        seen = (edges.join(status.select(F.col("id").alias("a"), F.col("leader").alias("la")), "a")
-                .groupBy("b").agg(F.max(F.coalesce(F.col("la"), F.lit(False))).alias("any_leader"),
-                                  F.max(F.col("la").isNull()).alias("any_open")))
-        status = cut_lineage(
-            status.join(seen.withColumnRenamed("b", "id"), "id", "left")
-                  .select("id", F.when(F.col("leader").isNotNull(), F.col("leader"))
-                          .when(F.col("any_leader"), F.lit(False))
-                          .when(~F.col("any_open"), F.lit(True)).alias("leader")))
-    return status
+    calls = F.col("calls") if "calls" in edges.columns else F.lit(False)
+    links = cut_lineage(edges.select("a", "b", calls.alias("calls")).distinct())
+    waiting = links.select(F.col("b").alias("id")).distinct().withColumn("waits", F.lit(True))
+    status = nodes.select("id").join(waiting, "id", "left").select(
+        "id", F.when(F.col("waits").isNull(), F.lit(True)).alias("leader"))
+    while True:
+        known = links.join(status.select(F.col("id").alias("a"), F.col("leader").alias("leads")), "a")
+        few = known.limit(FEW_LINKS + 1).collect()
+        if len(few) <= FEW_LINKS:
+            break
+        leads = F.coalesce("leads", F.lit(False))
+        seen = known.groupBy(F.col("b").alias("id")).agg(
+            F.max(leads & ~F.col("calls")).alias("ruled_out"), F.max(leads & F.col("calls")).alias("called"),
+            F.max("calls").alias("on_call"), F.max(F.col("leads").isNull() & (F.col("a") != F.col("b"))).alias("open"))
+        status = cut_lineage(status.join(seen, "id", "left").select("id", F.coalesce(
+            "leader", F.when(F.col("ruled_out"), F.lit(False))
+            .when(~F.col("open"), F.col("called") | ~F.col("on_call"))).alias("leader")))
+        still = status.where(F.col("leader").isNull()).select(F.col("id").alias("b"))
+        links = cut_lineage(links.join(still, "b", "left_semi"))
+
+    decided: dict = {}
+    for node, ahead in groupby(sorted(few, key=lambda r: r["b"]), key=lambda r: r["b"]):
+        ahead = [(decided.get(r["a"], r["leads"]), r["calls"]) for r in ahead]
+        called = (True, True) in ahead or not any(by_call for _, by_call in ahead)
+        decided[node] = called and (True, False) not in ahead
+    found = nodes.sparkSession.createDataFrame(list(decided.items()), StructType([
+        StructField("id", nodes.schema["id"].dataType), StructField("found", BooleanType())]))
+    return status.join(found, "id", "left").select("id", F.coalesce("leader", "found").alias("leader"))
 
 
 def canon_clusters(canon: DataFrame, threshold: float = CLUSTER_THRESHOLD) -> DataFrame:
     """label, leader, group_size: each label in code-point order joins the
-    earliest group whose leader scores >= threshold against it, else leads."""
-    keyed = with_keys(canon.select("label").distinct(), "label", label="label", cleaned=True) \
-        .select(F.col("label").alias("id"), "tks")
-    pairs = similarity_join(keyed, "id", "tks", keyed, "id", "tks", threshold)
-    edges = (pairs.where(F.col("left_id") != F.col("right_id"))
-             .select(F.least("left_id", "right_id").alias("a"), F.greatest("left_id", "right_id").alias("b"))
-             .distinct())
-    edges = cut_lineage(edges)
-    status = ordered_leaders(keyed, edges)
+    earliest group whose leader scores >= threshold against it, else leads.
+
+    Labels with equal keys always share a group, so only the first label of
+    each key is compared."""
+    keyed = with_keys(canon.select("label").distinct(), "label", label="label", cleaned=True).select("label", "tks")
+    keyed = cut_lineage(keyed.withColumn("id", F.min("label").over(Window.partitionBy("tks"))))
+    firsts = keyed.where(F.col("label") == F.col("id")).select("id", "tks")
+    pairs = similarity_join(firsts, "id", "tks", firsts, "id", "tks", threshold)
+    edges = cut_lineage(pairs.where(F.col("left_id") < F.col("right_id")).select(
+        F.col("left_id").alias("a"), F.col("right_id").alias("b")))
+    status = ordered_leaders(firsts, edges)
     leaders = status.where(F.col("leader")).select(F.col("id").alias("a"))
-    member_of = (edges.join(leaders, "a").groupBy("b").agg(F.min("a").alias("leader"))
-                 .withColumnRenamed("b", "id"))
-    assigned = (status.withColumnRenamed("leader", "is_leader").join(member_of, "id", "left")
-                .select(F.col("id").alias("label"),
-                        F.when(F.col("is_leader"), F.col("id")).otherwise(F.col("leader")).alias("leader")))
+    member_of = edges.join(leaders, "a").groupBy(F.col("b").alias("id")).agg(F.min("a").alias("first"))
+    assigned = (keyed.join(status, "id").join(member_of, "id", "left")
+                .select("label", F.when(F.col("leader"), F.col("id")).otherwise(F.col("first")).alias("leader")))
     sizes = assigned.groupBy("leader").agg(F.count(F.lit(1)).alias("group_size"))
     return assigned.join(sizes, "leader").select("label", "leader", "group_size")
 

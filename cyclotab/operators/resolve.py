@@ -121,7 +121,11 @@ def validate_answers(names: DataFrame, answers: DataFrame, canon: Canon,
               .when(outcome == "accepted", F.col("chosen"))
               .when(outcome == "rejected", F.col("rn"))
               .otherwise(F.coalesce("match", "chosen")))
-    out = a.select("name", "rn", "answer", result.alias("result"), outcome.alias("outcome"))
+    # What the answer proposes, for a canon that has grown since: only labels of the starting canon are settled.
+    open_answer = F.when(need_fuzzy, F.struct(
+        F.col("chosen").alias("label"), is_new.alias("new"), "match", "match_score",
+        F.when(F.col("chosen").isin(*DENIED_ANSWERS), 0.0).otherwise(pair).alias("pair_score")))
+    out = a.select("name", "rn", "answer", result.alias("result"), outcome.alias("outcome"), open_answer.alias("proposal"))
     return canon.rename(out, "result")
 
 
@@ -138,17 +142,18 @@ def _base_resolution(names: DataFrame, canon: Canon, decisions: DataFrame, answe
     stored = stored_decisions(decisions, "manufacturer").withColumnRenamed("raw", "rn")
     base = keyed.join(fm, "rn", "left").join(stored, "rn", "left")
     if answers is None:
-        base = base.withColumn("resolver_label", F.lit(None).cast("string"))
+        base = base.withColumn("resolver_label", F.lit(None).cast("string")).withColumn("proposal", F.lit(None))
     else:
         validated = validate_answers(names, answers, canon, threshold)
-        base = base.join(validated.select("name", F.col("result").alias("resolver_label")), "name", "left")
+        base = base.join(validated.select("name", F.col("result").alias("resolver_label"), "proposal"), "name", "left")
     fallback = F.coalesce("stored_label", "resolver_label", "rn")
     fb_method = (F.when(F.col("stored_label").isNotNull(), F.lit("stored"))
                  .when(F.col("resolver_label").isNotNull(), F.lit("resolver"))
                  .otherwise(F.lit("identity")))
     out = base.select("name", "rn", "tks", "rule_label",
                       F.col("match").alias("fuzzy_label"), F.col("match_score").alias("fuzzy_score"),
-                      fallback.alias("fallback_label"), fb_method.alias("fallback_method"))
+                      fallback.alias("fallback_label"), fb_method.alias("fallback_method"),
+                      F.when(F.col("stored_label").isNull(), F.col("proposal")).alias("proposal"))
     return canon.rename(out, "fallback_label")
 
 
@@ -192,7 +197,7 @@ def _resolve_names(names: DataFrame, decisions: DataFrame, answers: DataFrame,
         out = base.select("name", label.alias("label"), method.alias("method"))
         return canon.rename(out, "label")
 
-    base = _snapped(base, leaders, threshold)
+    base = _answered(base, leaders, threshold)
     open_names = base.where(F.col("rule_label").isNull())
     added = similarity_join(open_names.select(F.col("name").alias("_n"), "tks"), "_n", "tks",
                             leaders.select(F.col("name").alias("_k"), F.col("label_tks").alias("tks")),
@@ -222,51 +227,63 @@ def _qualifies(label) -> F.Column:
 
 
 def _growth_leaders(base: DataFrame, canon: Canon, threshold: float) -> DataFrame:
-    """Names whose resolution adds a new label to the canon, in name order.
-
-    A name can add a label only if no rule fires and it matches no starting
-    canon label, and its fallback label qualifies and is new. It does add the
-    label unless an earlier adding name's label is a fuzzy match for it or is
-    the same label; that is a greedy pass, computed by leader election.
+    """The labels that join the canon while names are resolved in order: id, name
+    (whose resolution adds it), label and label_tks.
+
+    A name that neither a rule nor the starting canon settles adds its fallback
+    label if that qualifies and is new, unless an earlier added label resembles
+    the name, or what a resolver answered for it. If an earlier name has added
+    exactly the label that was answered, and that is too far from the name, the
+    answer is rejected and the name itself joins. So each name has up to two
+    labels to add, and a greedy pass over all of them in name order decides.
     """
-    cand = (base.where(F.col("rule_label").isNull() & F.col("fuzzy_label").isNull()
-                       & _qualifies(F.col("fallback_label")))
-            .join(canon.labels.select(F.col("label").alias("fallback_label")), "fallback_label", "left_anti")
-            .select("name", "tks", F.col("fallback_label").alias("label"), "fallback_method")
-            .withColumn("label_tks", sorted_tokens(strong_key(F.col("label")))))
-    cand = cut_lineage(cand)
-    by_score = similarity_join(cand.select(F.col("name").alias("_i"), "tks"), "_i", "tks",
-                               cand.select(F.col("name").alias("_k"), F.col("label_tks").alias("tks")), "_k", "tks",
-                               threshold).select("_i", "_k")
-    # A resolver's answer gives way to an earlier label that it resembles.
-    answered = cand.where(F.col("fallback_method") == "resolver")
-    by_answer = similarity_join(answered.select(F.col("name").alias("_i"), F.col("label_tks").alias("tks")), "_i", "tks",
-                                cand.select(F.col("name").alias("_k"), F.col("label_tks").alias("tks")), "_k", "tks",
-                                threshold).select("_i", "_k")
-    same = (cand.select(F.col("name").alias("_i"), F.col("label").alias("_l"))
-            .join(cand.select(F.col("name").alias("_k"), F.col("label").alias("_l")), "_l")
-            .select("_i", "_k"))
-    edges = (by_score.unionByName(by_answer).unionByName(same).where(F.col("_k") < F.col("_i"))
-             .select(F.col("_k").alias("a"), F.col("_i").alias("b")).distinct())
-    status = N.ordered_leaders(cand.select(F.col("name").alias("id")), edges)
-    won = status.where(F.col("leader")).select(F.col("id").alias("name"))
-    return cut_lineage(cand.join(won, "name", "left_semi"))
-
-
-def _snapped(base: DataFrame, leaders: DataFrame, threshold: float) -> DataFrame:
-    """``base`` with resolver answers replaced by the most similar label that an
-    earlier name added, as they are by labels of the starting canon."""
-    answered = (base.where(F.col("rule_label").isNull() & F.col("fuzzy_label").isNull()
-                           & (F.col("fallback_method") == "resolver"))
-                .select(F.col("name").alias("_n"), sorted_tokens(strong_key(F.col("fallback_label"))).alias("tks")))
-    near = similarity_join(answered, "_n", "tks",
-                           leaders.select(F.col("name").alias("_k"), F.col("label_tks").alias("tks")), "_k", "tks", threshold)
-    snap = (near.join(leaders.select(F.col("name").alias("_k"), F.col("label").alias("_kl")), "_k")
-            .where(F.col("_k") < F.col("_n"))
-            .groupBy(F.col("_n").alias("name"))
-            .agg(F.min_by("_kl", F.struct(-F.col("score"), F.col("_kl"))).alias("_snap")))
-    return (base.join(snap, "name", "left")
-            .withColumn("fallback_label", F.coalesce("_snap", "fallback_label")).drop("_snap"))
+    proposal = F.col("proposal")
+    unsettled = cut_lineage(base.where(F.col("rule_label").isNull() & F.col("fuzzy_label").isNull()))
+    # A name holds no line break, so its second label's id sorts between it and all later names.
+    first = unsettled.select(F.col("name").alias("id"), "name", F.col("fallback_label").alias("label"))
+    second = unsettled.where(~proposal["new"] & (proposal["pair_score"] < N.ACCEPT_THRESHOLD)).select(
+        F.concat("name", F.lit("\n")).alias("id"), "name", F.col("rn").alias("label"), proposal["label"].alias("answer"))
+    labels = (first.withColumn("answer", F.lit(None).cast("string")).unionByName(second).where(_qualifies(F.col("label")))
+              .join(canon.labels.select("label"), "label", "left_anti"))
+    labels = cut_lineage(labels.withColumn("label_tks", sorted_tokens(strong_key(F.col("label")))))
+    added = labels.select(F.col("id").alias("a"), F.col("label").alias("added"), F.col("label_tks").alias("tks"))
+
+    def near(texts: DataFrame, text: F.Column) -> DataFrame:
+        keyed = texts.select("name", sorted_tokens(strong_key(text)).alias("tks"))
+        return similarity_join(keyed, "name", "tks", added, "a", "tks", threshold).select("name", "a")
+
+    ids = labels.select("name", F.col("id").alias("b"))
+    by_name = near(unsettled, F.col("rn")).join(ids, "name")
+    by_answer = near(unsettled.where(proposal.isNotNull()), proposal["label"]).withColumn("b", F.col("name"))
+    same = first.join(added.select("a", F.col("added").alias("label")), "label").select("name", "a", F.col("id").alias("b"))
+    rules_out = by_name.unionByName(by_answer).unionByName(same).withColumn("calls", F.lit(False))
+    called = labels.select("name", F.col("id").alias("b"), F.col("answer").alias("added")).join(added, "added")
+    edges = (rules_out.unionByName(called.select("name", "a", "b", F.lit(True).alias("calls")))
+             .where(F.col("a") < F.col("name")).select("a", "b", "calls").join(ids.select("b"), "b", "left_semi"))
+    # Second labels join only when an earlier name has added what was answered.
+    waits = labels.where(F.col("answer").isNotNull()).select(F.col("id").alias("a"), F.col("id").alias("b"), F.lit(True).alias("calls"))
+    won = N.ordered_leaders(labels.select("id"), edges.unionByName(waits)).where("leader").select("id")
+    return cut_lineage(labels.join(won, "id", "left_semi").select("id", "name", "label", "label_tks"))
+
+
+def _answered(base: DataFrame, leaders: DataFrame, threshold: float) -> DataFrame:
+    """``base`` with resolver answers judged by the canon as it stands when their
+    name's turn comes: a label that an earlier name added is accepted or rejected
+    by its score against the name; other answers give way to the most similar label."""
+    proposal = F.col("proposal")
+    asked = base.where(proposal.isNotNull()).select("name", proposal["label"].alias("answer"))
+    keyed = asked.select("name", sorted_tokens(strong_key(F.col("answer"))).alias("tks"))
+    added = leaders.select("id", F.col("label").alias("added"), F.col("label_tks").alias("tks"))
+    near = (similarity_join(keyed, "name", "tks", added, "id", "tks", threshold).where(F.col("id") < F.col("name"))
+            .join(added.select("id", "added"), "id").groupBy("name")
+            .agg(F.min(F.struct((-F.col("score")).alias("low"), F.col("added").alias("label"))).alias("near")))
+    known = (asked.join(added.select("id", F.col("added").alias("answer")), "answer").where(F.col("id") < F.col("name"))
+             .select("name", F.lit(True).alias("known")).distinct())
+    start = F.when(proposal["match"].isNotNull(), F.struct((-proposal["match_score"]).alias("low"), proposal["match"].alias("label")))
+    kept = F.when(proposal["pair_score"] >= N.ACCEPT_THRESHOLD, proposal["label"]).otherwise(F.col("rn"))
+    judged = F.when(F.col("known") & ~proposal["new"], kept).otherwise(F.least(F.col("near"), start)["label"])
+    return (base.join(near, "name", "left").join(known, "name", "left")
+            .withColumn("fallback_label", F.coalesce(judged, "fallback_label")).drop("near", "known"))
 
 
 class Growth:

@@ -12,10 +12,12 @@ signature, so neither side has to fit in memory.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cyclotab.functions.similarity import sorted_score_udf
+from cyclotab.functions.similarity import sorted_score, sorted_score_udf
 from cyclotab.session import cut_lineage
 
 
@@ -103,23 +105,29 @@ def best_match(left: DataFrame, left_id: str, left_key: str,
 BLOCK_ROWS = 2000
 
 
-def _best_in_block(left, right):
-    import pandas as pd
-
-    from cyclotab.functions.similarity import lcs_length
-
-    items = sorted(zip(right["r_id"], right["r_key"]))
+def _best_in_block(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+    """The best-scoring right key of each left key. A common subsequence has no more
+    characters than the keys share, which bounds every score; keys are compared in
+    order of that bound, until no other can win."""
+    right = right.sort_values("r_id")
+    ids, others = right["r_id"].tolist(), right["r_key"].tolist()
+    sizes = np.array(list(map(len, others)))
+    columns = {c: i for i, c in enumerate(sorted(set("".join(others))))}
+    counts = np.zeros((len(others), len(columns)), np.int32)
+    np.add.at(counts, (np.repeat(np.arange(len(others)), sizes), [columns[c] for key in others for c in key]), 1)
     found = []
-    for lid, key in zip(left["l_id"], left["l_key"]):
-        best_id, best = None, -1.0
-        for rid, other in items:
-            total = len(key) + len(other)
-            if (100.0 if total == 0 else 200.0 * min(len(key), len(other)) / total) > best:
-                score = 100.0 if total == 0 else 200.0 * lcs_length(key, other) / total
-                if score > best:
-                    best_id, best = rid, score
-        if best_id is not None:
-            found.append((lid, best_id, best))
+    for lid, key in zip(left["l_id"], left["l_key"], strict=True):
+        own = np.bincount([columns[c] for c in key if c in columns], minlength=len(columns))
+        total = sizes + len(key)
+        bound = np.where(total == 0, 100.0, 200.0 * np.minimum(counts, own).sum(1) / np.maximum(total, 1))
+        best, at = -1.0, len(ids)
+        for j in np.argsort(-bound, kind="stable").tolist():
+            if bound[j] < best:
+                break
+            score = sorted_score(key, others[j])
+            if score > best or (score == best and j < at):
+                best, at = score, j
+        found.append((lid, ids[at], best))
     return pd.DataFrame(found, columns=["l_id", "r_id", "score"])
 
 
@@ -128,8 +136,8 @@ def best_score_any(left: DataFrame, left_id: str, left_key: str,
     """Per left id, the best-scoring right id and its score, however low.
 
     The similarity join settles every row with a score from ``threshold`` on.
-    The others need each right key; both sides are cut into blocks for that and
-    every pair of blocks is a task, so neither side is ever held whole.
+    For the others both sides are cut into blocks and every pair of blocks is a
+    task, so neither side is ever held whole; within it few keys are compared.
     """
     matched = cut_lineage(best_match(left, left_id, left_key, right, right_id, right_key, threshold))
     rest = cut_lineage(left.join(matched, left_id, "left_anti").where(F.col(left_key).isNotNull())

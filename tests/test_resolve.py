@@ -1,5 +1,7 @@
 """Manufacturer name resolution: properties that its results must have, and hand-worked names."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,12 +47,45 @@ def test_groups_form_around_their_first_members(spark, request, which):
         assert r["group_size"] == sum(x["leader"] == r["leader"] for x in rows)
 
 
-def test_long_chains_are_decided_to_the_end(spark):
+@pytest.mark.parametrize("few", [0, 8, 1000])
+def test_long_chains_are_decided_to_the_end(spark, monkeypatch, few):
+    monkeypatch.setattr(N, "FEW_LINKS", few)
     nodes = spark.range(25)
     edges = spark.range(24).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     assert {r["id"]: r["leader"] for r in N.ordered_leaders(nodes, edges).collect()} == {i: i % 2 == 0 for i in range(25)}
 
 
+@pytest.mark.parametrize("few", [20, 1000])
+def test_leaders_equal_a_pass_in_order(spark, monkeypatch, few):
+    monkeypatch.setattr(N, "FEW_LINKS", few)
+    rng = random.Random(8)
+    edges = {(*sorted(rng.sample(range(60), 2)), rng.random() < .3) for _ in range(110)}
+    leads = {}
+    for b in range(60):
+        ahead = [(leads[a], calls) for a, to, calls in edges if to == b]
+        leads[b] = (True, False) not in ahead and ((True, True) in ahead or not any(calls for _, calls in ahead))
+    found = N.ordered_leaders(spark.range(60), spark.createDataFrame(list(edges), "a long, b long, calls boolean"))
+    assert {r["id"]: r["leader"] for r in found.collect()} == leads
+
+
+def test_chain_of_a_thousand_labels(spark, monkeypatch):
+    """Each label resembles the next one only, and every key has two labels."""
+    rounds = []
+    plain = N.cut_lineage
+    monkeypatch.setattr(N, "cut_lineage", lambda df: rounds.append(1) or plain(df))
+    key = ["".join(chr(97 + (i + j) % 23) + str((i + j) % 7) for j in range(10)) for i in range(500)]
+    canon = spark.createDataFrame([(f"{i:03}{k[3:]}",) for i, k in enumerate(key)] + [(f"{i:03}{k[3:]} Inc",) for i, k in enumerate(key)],
+                                  "label string")
+    rows = {r["label"]: r["leader"] for r in N.canon_clusters(canon, 80).collect()}
+    labels = {x: x.removesuffix(" Inc").lower() for x in sorted(rows)}
+    leaders = []
+    for label, k in labels.items():
+        near = next((x for x in leaders if token_sort_score(labels[x], k) >= 80), label)
+        leaders += [label] if near == label else []
+        assert rows[label] == near
+    assert 1 < len(leaders) < 500 and len(rounds) < 20
+
+
 def test_clusters_are_not_transitive(spark):
     canon = spark.createDataFrame(
         [("Northfieldinstrument",), ("Northfieldinstrumental",), ("Northfieldinstrumentally",)], "label string")
@@ -167,6 +202,76 @@ def test_answers_give_way_to_labels_that_earlier_names_added(spark):
     assert "Alphatronic" not in {r["label"] for r in RS.grown_canon(names, dec, ans).collect()}
 
 
+def in_turn(names, answers, stored):
+    """Resolve ``names`` one by one, as a plain loop; no name here fits an alias rule."""
+    def key(x):
+        return " ".join(w for w in x.lower().replace(".", " ").split() if w not in ("inc", "ltd", "systems", "group"))
+
+    canon = dict.fromkeys(N.SEED_CANON)
+
+    def match(text):
+        best = min(((-token_sort_score(key(x), key(text)), x) for x in canon), default=(0, None))
+        return best[1] if key(text) and best[0] <= -93 else None
+
+    labels = {}
+    for name in sorted(names):
+        answer = answers.get(name, "")
+        text = answer.removeprefix("NEW:")
+        if match(name):
+            label = match(name)
+        elif name in stored:
+            label = stored[name]
+        elif not answer:
+            label = name
+        elif answer in canon:
+            label = answer if token_sort_score(key(answer), key(name)) >= 90 else name
+        else:
+            label = match(text) or text
+        labels[name] = label
+        if len(label) >= 3 and len(key(label)) >= 3:
+            canon.setdefault(label, name)
+    return labels, canon
+
+
+def test_answers_that_earlier_names_added(spark):
+    dec, ans = _empty_state(spark)
+    # Made-up resolver answers for the test.
+    given = [("Zetaworks", "Alphatronics"), ("Alphatronicz", "Alphatronics")]
+    ans = spark.createDataFrame([(i, "manufacturer", *x, None) for i, x in enumerate(given)], ans.schema)
+    names = spark.createDataFrame([("Alphatronics",), ("Alphatronicz",), ("Zetaworks",), ("Zetaworkz Group",)], "name string")
+    got = {r["name"]: r["label"] for r in RS.resolve_names(names, dec, ans, grow=True).collect()}
+    # Too far from what was answered, Zetaworks keeps its name, joins the canon, and a later name follows it.
+    assert got == {"Alphatronics": "Alphatronics", "Alphatronicz": "Alphatronics", "Zetaworks": "Zetaworks",
+                   "Zetaworkz Group": "Zetaworkz Group"}
+    canon = {r["label"]: r["added_by"] for r in RS.grown_canon(names, dec, ans).collect() if r["added_by"]}
+    assert canon == {"Alphatronics": "Alphatronics", "Zetaworks": "Zetaworks", "Zetaworkz Group": "Zetaworkz Group"}
+
+
+@pytest.mark.parametrize("seed", range(2))
+def test_growth_equals_resolving_names_one_by_one(spark, seed, monkeypatch):
+    monkeypatch.setattr(N, "FEW_LINKS", 5 if seed == 1 else 1000)
+    rng = random.Random(seed)
+    roots = ["".join(rng.choice("bdfgklmnprtvz") + rng.choice("eiou") for _ in range(9)) for _ in range(7)]
+
+    def word():
+        root = rng.choice(roots)
+        at = rng.randrange(len(root))
+        return (root[:at] + rng.choice("qxw") + root[at + rng.randint(0, 1):]).capitalize() + rng.choice(["", "", " Group", " Inc"])
+
+    names = sorted({word() for _ in range(60)} | {r.capitalize() for r in roots[:4]} | {"Ge", "Xy"})
+    answers = {n: rng.choice([rng.choice(names), word(), "NEW:" + word(), "NEW:" + rng.choice(names)])
+               for n in names if rng.random() < .6}
+    stored = {n: rng.choice([word(), rng.choice(names)]) for n in names if rng.random() < .15}
+    dec, ans = _empty_state(spark)
+    dec = spark.createDataFrame([(i, "manufacturer", *x, "resolver", None) for i, x in enumerate(stored.items())], dec.schema)
+    ans = spark.createDataFrame([(i, "manufacturer", *x, None) for i, x in enumerate(answers.items())], ans.schema)
+    frame = spark.createDataFrame([(n,) for n in names], "name string")
+    growth = RS.Growth(frame, dec, ans)
+    labels, canon = in_turn(names, answers, stored)
+    assert {r["label"]: r["added_by"] for r in growth.labels().collect()} == canon
+    assert {r["name"]: r["label"] for r in RS.resolve_names(frame, dec, ans, grow=True, growth=growth).collect()} == labels
+
+
 def test_resolver_payloads_hold_the_canon_once(spark, small_dir, monkeypatch):
     import json
 
