@@ -27,9 +27,16 @@ UNKNOWN = "und"
 GROUP_TEXTS = 1000
 SCORED_ROWS = 20_000
 
-# Fractions, superscripts and the like count as word characters but are no letters.
-_NUMBERS = "".join(c for c in map(chr, range(0x20000)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
-_WORD = re.compile(rf"[^\W\d_{_NUMBERS}]+")
+_WORD = re.compile(r"[^\W\d_]+")
+
+
+def letter_runs(text: str) -> list[str]:
+    """The words of a text in lower case: runs of letters only."""
+    found = _WORD.findall(text.lower())
+    if "".join(found).isalpha() or not found:
+        return found
+    # Fractions, superscripts and the like count as word characters but are no letters.
+    return "".join(c if c.isalpha() else " " for c in " ".join(found)).split()
 
 
 def ngrams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -50,7 +57,7 @@ def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for lang, texts in group.groupby("lang")["text"]:
             words: Counter[str] = Counter()
             for text in texts:
-                words.update(_WORD.findall(text.lower()))
+                words.update(letter_runs(text))
             if words:
                 grams, word = ngrams(list(words))
                 found, index = np.unique(grams, return_inverse=True)
@@ -83,7 +90,7 @@ def identify(docs: DataFrame, profiles: dict[str, np.ndarray], size: int = PROFI
         places[np.searchsorted(known, profiles[name]), j] = np.arange(len(profiles[name]))
 
     def nearest(text: str | None) -> tuple[str, float]:
-        words = _WORD.findall((text or "").lower())
+        words = letter_runs(text or "")
         if not words or not names:
             return UNKNOWN, 0.0
         grams, times = np.unique(ngrams(words)[0], return_counts=True)

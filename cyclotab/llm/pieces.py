@@ -179,18 +179,24 @@ def _loaded(model: bytes) -> PieceModel:
     return PieceModel(model)
 
 
+def _encoded(model: bytes, batches: Iterator[pd.Series]) -> Iterator[tuple[list[str], list[np.ndarray]]]:
+    """Texts and their piece ids, in small parts that keep a worker's memory low."""
+    pieces = _loaded(model)
+    for batch in batches:
+        for start in range(0, len(batch), GROUP_TEXTS):
+            texts = [t or "" for t in batch.iloc[start:start + GROUP_TEXTS]]
+            yield texts, list(pieces.encode(texts))
+    pieces.forget()
+
+
 def encode_texts(docs: DataFrame, model: bytes, column: str = "pieces") -> DataFrame:
     """``docs`` with the piece ids of each whole text, in a column that replaces
     any of that name. Null and empty texts have no pieces."""
 
     @F.pandas_udf("array<int>")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        pieces = _loaded(model)
-        for texts in batches:
-            for start in range(0, len(texts), GROUP_TEXTS):  # small parts keep a worker's memory low
-                part = texts.iloc[start:start + GROUP_TEXTS]
-                yield pd.Series(list(pieces.encode([t or "" for t in part])), dtype=object)
-        pieces.forget()
+        for _, ids in _encoded(model, batches):
+            yield pd.Series(ids, dtype=object)
 
     ship_package(docs.sparkSession)
     return docs.withColumn(column, encode("text"))
@@ -213,10 +219,18 @@ def read_model(path: str | None = None) -> bytes:
 
 
 def encoded(docs: DataFrame, model: bytes) -> DataFrame:
-    """``doc_id``, ``n_pieces``, ``pieces``, and whether they decode to the text."""
-    rows = decode_texts(encode_texts(docs.select("doc_id", "text"), model), model)
-    return rows.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces",
-                       (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))
+    """``doc_id``, ``n_pieces``, ``pieces``, and whether they decode to the text.
+    One worker does both, so a task holds the model once."""
+
+    @F.pandas_udf("pieces array<int>, restored boolean")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts, ids in _encoded(model, batches):
+            restored = [_loaded(model).decode(i) == text for i, text in zip(ids, texts, strict=True)]
+            yield pd.DataFrame({"pieces": pd.Series(ids, dtype=object), "restored": pd.Series(restored, dtype=bool)})
+
+    ship_package(docs.sparkSession)
+    return docs.select("doc_id", encode("text").alias("made")).select(
+        "doc_id", F.size("made.pieces").alias("n_pieces"), "made.pieces", "made.restored")
 
 
 def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
