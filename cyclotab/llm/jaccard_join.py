@@ -39,6 +39,8 @@ CHUNK_BITS = 16
 COMMON = 1000
 COMMON_SLOTS = 8
 BLOCK_SETS = 1000
+#: Rows that a worker handles at a time.
+BATCH_ROWS = 3000
 STEP = 32
 MATRIX_BYTES = 1 << 26
 
@@ -48,6 +50,13 @@ def _beyond(n: np.ndarray | int) -> np.ndarray | int:
     return n - -(-n * SIMILAR[0] // SIMILAR[1])
 
 
+def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of few rows: a worker keeps what its largest part has taken."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, BATCH_ROWS):
+            yield batch.slice(start, BATCH_ROWS)
+
+
 def _rows(batch: pa.RecordBatch) -> tuple[np.ndarray, Iterator[np.ndarray]]:
     return batch.column("doc_id").to_numpy(), shingle_sets(batch.column("text").to_pylist())
 
@@ -61,7 +70,7 @@ def _deal(parts: int):
     this task has seen in two documents is known to be shared and goes out once."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, batch in enumerate(batches):
+        for batch in _small(batches):
             ids, sets = _rows(batch)
             sizes, small = np.zeros(len(ids), np.int64), []
             for i, s in enumerate(sets):
@@ -116,7 +125,7 @@ def _count_shared(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def _make_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _small(batches):
         ids, sets = _rows(batch)
         made = list(sets)
         keys = [np.frombuffer(np.add.reduce(s * (s >> np.uint64(7) | np.uint64(1))).tobytes()
@@ -133,7 +142,7 @@ def _slots(tokens: np.ndarray) -> np.ndarray:
 
 def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(1 << SLOT_BITS, np.uint32)
-    for batch in batches:
+    for batch in _small(batches):
         for tokens in batch.column("tokens"):
             counts[_slots(np.frombuffer(tokens.as_py(), np.uint64))] += 1
     chunks = counts.reshape(-1, 1 << CHUNK_BITS)
@@ -180,7 +189,7 @@ def _deal_rare(parts: int, common, limit: float):
     each document's id, places left beyond them and a mark that tells repeated ids apart."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _small(batches):
             sets = [np.frombuffer(t.as_py(), np.uint64) for t in batch.column("tokens")]
             rare = [s[common.value[_slots(s)] <= limit] for s in sets]
             docs = np.stack([batch.column("doc_id").to_numpy(),
@@ -228,7 +237,7 @@ def _fill_with_common(common, limit: float):
     """The very common shingles of documents that have too few others."""
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _small(batches):
             ids, kept = batch.column("doc_id").to_numpy(), []
             for tokens in batch.column("tokens"):
                 s = np.frombuffer(tokens.as_py(), np.uint64)
