@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cyclotab.functions.text import TEXT_COLUMNS
@@ -50,3 +50,22 @@ def registry_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     return pairs.select(change.alias("change"), *SITE, F.col("old.model").alias("old_model"),
                         F.col("new.model").alias("new_model"), F.col("old.energy_text").alias("old_energy_text"),
                         F.col("new.energy_text").alias("new_energy_text"))
+
+
+def registry_history(snapshots: DataFrame) -> DataFrame:
+    """Since when and until when each record was listed: one row per record and
+    stretch of consecutive snapshots that list it equally often (``machines``).
+
+    ``valid_to`` is the first snapshot after the stretch, null if there is none.
+    Rows with valid_from <= t < valid_to restore the registry of any time t."""
+    times = snapshots.select("taken_at").distinct()
+    # The window runs over one row per snapshot.
+    order = Window.orderBy("taken_at")
+    numbered = times.select("taken_at", F.row_number().over(order).alias("turn"), F.lead("taken_at").over(order).alias("next_at"))
+    counts = snapshots.groupBy(*TEXT_COLUMNS, "taken_at").agg(F.count("*").alias("machines"))
+    line = Window.partitionBy(*TEXT_COLUMNS).orderBy("turn")
+    same = (F.lag("turn").over(line) == F.col("turn") - 1) & (F.lag("machines").over(line) == F.col("machines"))
+    runs = (counts.join(numbered, "taken_at").withColumn("begins", F.when(same, 0).otherwise(1))
+            .withColumn("run", F.sum("begins").over(line)))
+    return runs.groupBy(*TEXT_COLUMNS, "machines", "run").agg(
+        F.min("taken_at").alias("valid_from"), F.max_by("next_at", "turn").alias("valid_to")).drop("run")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cyclotab.functions.text import html_to_text, trim_ws, truncate_text
 from cyclotab.operators import profile
 from cyclotab.operators.resolve import latest
-from cyclotab.session import bounded_broadcast, spread
+from cyclotab.session import bounded_broadcast, cut_lineage, spread
 from cyclotab.sources.responses import SEARCH_SOURCE, search_items, usable_search
 
 # Search topics, in query order.
@@ -116,6 +116,49 @@ def evidence(requests: DataFrame, links: DataFrame, texts: DataFrame, responses:
                     F.coalesce("has_response", F.lit(False)).alias("has_response")))
 
 
+def _differences(old: DataFrame, new: DataFrame, name: str) -> DataFrame:
+    """Per key, the sorted items that only ``new`` has, that only ``old`` has, and
+    whose values differ. Both have key, item and value; no item occurs twice."""
+    both = old.withColumn("was", F.lit(True)).withColumnRenamed("value", "before").join(
+        new.withColumn("now", F.lit(True)), ["key", "item"], "full")
+    was, now = F.coalesce("was", F.lit(False)), F.coalesce("now", F.lit(False))
+    kinds = {"added": ~was, "dropped": ~now, "changed": was & now & ~F.col("before").eqNullSafe(F.col("value"))}
+    return both.groupBy("key").agg(*[F.sort_array(F.collect_list(F.when(kind, F.col("item")))).alias(f"{name}_{suffix}")
+                                     for suffix, kind in kinds.items()])
+
+
+def evidence_refresh(stored: DataFrame, responses: DataFrame, pages: DataFrame) -> DataFrame:
+    """Sites whose stored evidence is older than a usable response to one of its
+    searches, and what gathering it anew would change.
+
+    A key's evidence is what was stored first. Only sites with a newer response
+    are gathered again; a site without any change still has a row."""
+    first = stored.groupBy("key").agg(F.min_by(F.struct("stored_at", "queries", "results", "page_texts"),
+                                               F.struct("stored_at", "evidence_id")).alias("s")).select("key", "s.*")
+    asked = first.select("key", F.explode("queries").alias("query"))
+    known = usable_search(responses.join(bounded_broadcast(asked.select("query").distinct()), "query", "left_semi"))
+    newest = (asked.join(known.groupBy("query").agg(F.max("requested_at").alias("at")), "query")
+              .groupBy("key").agg(F.max("at").alias("newest_response")))
+    stale = cut_lineage(first.join(newest, "key").where("newest_response > stored_at"))
+    links = cut_lineage(dedup_links(stale.select(F.col("key").alias("country_key"), "queries"), responses))
+
+    def once(items: str, item: str, *values: str) -> DataFrame:
+        rows = stale.select("key", F.posexplode(items).alias("at", "x")).where(F.coalesce(F.col("x")[item], F.lit("")) != "")
+        value = F.struct(*[F.col("x")[v].alias(v) for v in values])
+        return rows.groupBy("key", F.col("x")[item].alias("item")).agg(F.min_by(value, "at").alias("value"))
+
+    results = links.where(F.col("pos") <= MAX_RESULTS).select(
+        F.col("country_key").alias("key"), F.col("link").alias("item"), F.struct("title", "snippet", "position").alias("value"))
+    texts = site_page_texts(links, pages).select(
+        F.col("country_key").alias("key"), F.col("url").alias("item"), F.struct("text").alias("value"))
+    out = stale.select("key", "stored_at", "newest_response")
+    for part in (_differences(once("results", "link", "title", "snippet", "position"), results, "links"),
+                 _differences(once("page_texts", "url", "text"), texts, "pages")):
+        out = out.join(part, "key", "left").select(*out.columns, *[
+            F.coalesce(c, F.array().cast("array<string>")).alias(c) for c in part.columns[1:]])
+    return out
+
+
 def truncated_blurbs(blurbs: DataFrame, max_chars: int = 1800) -> DataFrame:
     return blurbs.select("blurb_id", truncate_text("blurb", max_chars).alias("text"))
 

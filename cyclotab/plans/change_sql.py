@@ -28,3 +28,20 @@ SELECT CASE WHEN sides = 2 THEN 'changed' WHEN side = 'old' THEN 'removed' ELSE
        {_SITE}, old_model, new_model, old_energy_text, new_energy_text
 FROM pairs
 """
+
+REGISTRY_HISTORY_SQL = """
+WITH times AS (
+    SELECT taken_at, row_number() OVER (ORDER BY taken_at) AS turn, lead(taken_at) OVER (ORDER BY taken_at) AS next_at
+    FROM (SELECT DISTINCT taken_at FROM registry_snapshots)
+), counts AS (
+    SELECT country, city, facility, manufacturer, model, energy_text, taken_at, count(*) AS machines
+    FROM registry_snapshots GROUP BY ALL
+), islands AS (
+    SELECT *, turn - row_number() OVER (
+        PARTITION BY country, city, facility, manufacturer, model, energy_text, machines ORDER BY turn) AS island
+    FROM counts JOIN times USING (taken_at)
+)
+SELECT country, city, facility, manufacturer, model, energy_text, machines,
+       min(taken_at) AS valid_from, arg_max_null(next_at, turn) AS valid_to
+FROM islands GROUP BY country, city, facility, manufacturer, model, energy_text, machines, island
+"""

@@ -61,10 +61,11 @@ def geocode_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.geocode_lookup(place_table(spark, data_dir), read_table(spark, data_dir, "geocodes"))
 
 
-def geocode_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def geocode_backfill_job(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Locate uncached cities from stored geocoder responses and append hits
-    and misses to the geocode cache as a new snapshot."""
-    geocodes = read_table(spark, data_dir, "geocodes")
+    and misses to the geocode cache as a new snapshot. They are saved under
+    ``state_dir``, too, so a later run does not ask for a located city again."""
+    geocodes = ST.with_saved(read_table(spark, data_dir, "geocodes"), state_dir, "geocodes")
     found = G.geocode_backfill(place_table(spark, data_dir), geocodes,
                                geocode_results(read_table(spark, data_dir, "api_responses")))
     run_dir = new_run_dir(spark, "geocode-backfill")
@@ -74,6 +75,8 @@ def geocode_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
     new_rows = ranked.select((F.lit(last_seq) + F.col("_o")).alias("seq"), "country_iso3", "country", "city",
                              "lat", "lon", "display_name")
     ST.write_snapshot(geocodes.select(*new_rows.columns).unionByName(new_rows), os.path.join(run_dir, "geocodes"))
+    if state_dir is not None:
+        ST.save_rows(new_rows.select(*[F.col(f.name).cast(f.dataType) for f in geocodes.schema]), state_dir, "geocodes")
     return found
 
 
@@ -177,6 +180,12 @@ def enrich_top_sites_job(spark: SparkSession, data_dir: str, state_dir: str | No
         F.when(F.col("saved").isNull(), F.col(c)).otherwise(F.col("saved")[c]).alias(c) for c in EVIDENCE])
 
 
+def evidence_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What newer search responses would change in the stored evidence."""
+    stored = read_table(spark, data_dir, "evidence").unionByName(read_table(spark, data_dir, "evidence_log"))
+    return EN.evidence_refresh(stored, read_table(spark, data_dir, "api_responses"), read_table(spark, data_dir, "fetched_pages"))
+
+
 def truncate_blurbs_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return EN.truncated_blurbs(read_table(spark, data_dir, "blurbs"))
 

@@ -5,6 +5,7 @@ import math
 import os
 
 import duckdb
+import pandas as pd
 
 
 def duck_frame(data_dir, sql):
@@ -23,6 +24,8 @@ def _norm(v):
         if math.isnan(v):
             return None
         return round(v, 6)
+    if isinstance(v, pd.Timestamp):
+        return (v.tz_convert("UTC").tz_localize(None) if v.tz else v).to_pydatetime()
     if hasattr(v, "tolist"):
         v = v.tolist()
     if isinstance(v, dict):
@@ -31,13 +34,7 @@ def _norm(v):
         return tuple((k, _norm(x)) for k, x in v.asDict().items())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    try:
-        import pandas as pd
-        if v is pd.NA or v is pd.NaT:
-            return None
-    except Exception:
-        pass
-    return v
+    return None if v is pd.NA or v is pd.NaT else v
 
 
 def rows_of_spark(df):

@@ -1,3 +1,4 @@
+import datetime as dt
 import hashlib
 import json
 import math
@@ -126,3 +127,44 @@ SQL_CASES = [
 def test_enrichment_jobs_match_sql(spark, request, which, job, sql):
     d = request.getfixturevalue(which)
     assert_same(job(spark, d), d, sql)
+
+
+def test_refresh_lists_what_newer_responses_change(spark):
+    """Made-up evidence of three sites; only one search has a response newer than what is stored."""
+    day = [dt.datetime(2025, 1, d) for d in range(1, 10)]
+
+    def item(link, title="t", position=1):
+        return {"title": title, "link": link, "snippet": None, "position": position}
+
+    def body(*items):
+        return json.dumps({"organic": list(items)})
+
+    result = "struct<title:string,link:string,snippet:string,position:int,source:string>"
+    schema = (f"evidence_id long, key string, queries array<string>, results array<{result}>, "
+              "page_texts array<struct<url:string,text:string>>, stored_at timestamp")
+    old = [("t", "a", None, 1, "s"), ("t", "b", None, 1, "s"), ("again", "a", None, 9, "s"), ("t", None, None, 1, "s"), ("t", "", None, 1, "s")]
+    stored = spark.createDataFrame([
+        (1, "stale", ["q1", "q2"], old, [("a", "old text"), ("gone", "x")], day[3]),
+        (2, "stale", ["q9"], [], [], day[5]),  # stored later, so it does not count
+        (3, "fresh", ["q2"], old, [], day[3]), (4, "same", ["q3"], [("t", "c", None, 1, "s")], [("c", "text c")], day[3]),
+        (5, "empty", [], [], [], day[0])], schema)
+    responses = spark.createDataFrame([
+        (1, "search", "q1", day[1], 200, body(item("a"), item("b"))), (2, "search", "q2", day[2], 200, body(item("b"))),
+        (3, "search", "q1", day[6], 200, body(item("b", "new title"), item("d"))), (4, "search", "q2", day[7], 500, None),
+        (5, "search", "q3", day[4], 200, body(item("c"))), (6, "search", "q9", day[8], 200, body())],
+        "response_id long, service string, query string, requested_at timestamp, status int, body string")
+    pages = spark.createDataFrame([(1, "b", 200, day[0], "<p>text b</p>"), (2, "c", 200, day[0], "text c"), (3, "d", 404, day[0], "no")],
+                                  "fetch_id long, url string, status int, fetched_at timestamp, html string")
+    got = {r["key"]: tuple(r)[1:] for r in EN.evidence_refresh(stored, responses, pages).collect()}
+    assert got.keys() == {"stale", "same"}
+    assert got["stale"] == (day[3], day[6], ["d"], ["a"], ["b"], ["b"], ["a", "gone"], [])
+    assert got["same"] == (day[3], day[4], [], [], [], [], [], [])
+
+
+def test_second_backfill_starts_from_the_first_ones_hits(spark, small_dir, tmp_path):
+    state = str(tmp_path / "state")
+    first, second = (EJ.geocode_backfill_job(spark, small_dir, state).collect() for _ in range(2))
+    # A located city is not asked for again, whatever its case.
+    hits = {(r["country"], r["city"].lower()) for r in first if r["lat"] is not None}
+    left = {(r["country"], r["city"]) for r in first if (r["country"], r["city"].lower()) not in hits}
+    assert hits and {(r["country"], r["city"]) for r in second} == left
