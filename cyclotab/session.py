@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 # Largest number of rows a side may have to be shipped to every executor.
 DEFAULT_BROADCAST_ROWS = 200_000
+# Size of a batch of rows on its way to a Python worker.
+BATCH_BYTES = "4m"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
@@ -90,17 +92,27 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Send rows to Python workers in batches of at most BATCH_BYTES, unless the
+    session names a size of its own. Spark counts only rows by default, and ten
+    thousand long texts take hundreds of megabytes on either side."""
+    if spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 _SHIPPED: set = set()
 
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by the Python workers of every executor,
     once per application, the way ``spark-submit --py-files`` would: the
-    package is zipped on the driver and added with ``addPyFile``."""
+    package is zipped on the driver and added with ``addPyFile``. Also bounds
+    the batches that these workers get."""
     import zipfile
 
     import cyclotab
 
+    bound_batches(spark)
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
