@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cyclotab.llm.common import mixed, read_table, stored
+from cyclotab.llm.common import give_back_memory, mixed, read_table, stored
 from cyclotab.llm.components import connected_components
 from cyclotab.llm.shingles import shingle_sets
 from cyclotab.session import bounded_broadcast
@@ -55,6 +55,7 @@ def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, batch.num_rows, BATCH_ROWS):
             yield batch.slice(start, BATCH_ROWS)
+    give_back_memory()
 
 
 def _rows(batch: pa.RecordBatch) -> tuple[np.ndarray, Iterator[np.ndarray]]:

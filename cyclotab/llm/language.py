@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cyclotab.llm.common import is_held_out, read_table
+from cyclotab.llm.common import give_back_memory, is_held_out, read_table
 from cyclotab.session import ship_package
 
 #: Length of a profile, and the rank distance of an n-gram that it lacks.
@@ -64,6 +64,7 @@ def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 times = np.fromiter(words.values(), np.int64, len(words))[word]
                 yield pd.DataFrame({"lang": lang, "gram": found,
                                     "n": np.bincount(index, times, len(found)).astype(np.int64)})
+    give_back_memory()
 
 
 def learn_profiles(docs: DataFrame, size: int = PROFILE) -> dict[str, np.ndarray]:
@@ -103,8 +104,10 @@ def identify(docs: DataFrame, profiles: dict[str, np.ndarray], size: int = PROFI
         return names[best], 1 - float(away[best]) / (size * len(own))
 
     @F.pandas_udf("lang string, score double")
-    def guess(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([nearest(t) for t in texts], columns=["lang", "score"])
+    def guess(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            yield pd.DataFrame([nearest(t) for t in texts], columns=["lang", "score"])
+        give_back_memory()
 
     ship_package(docs.sparkSession)
     found = docs.withColumn("_guess", guess("text"))

@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cyclotab.llm.common import read_table
+from cyclotab.llm.common import give_back_memory, read_table
 from cyclotab.session import ship_package
 
 MARK = "▁"
@@ -168,6 +168,7 @@ class PieceModel:
         """Free what was remembered of texts: a worker outlives its task."""
         self.known.clear()
         self.after.clear()
+        give_back_memory()
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of piece ids, without the space that encoding puts before it."""

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cyclotab.llm.common import is_held_out, read_table
+from cyclotab.llm.common import give_back_memory, is_held_out, read_table
 
 FEATURES = ("words", "word_length", "repeated_next", "distinct_words", "top_word", "short_words", "symbol_words",
             "upper_case", "digits", "sentence_marks", "exclamations", "symbols", "repeated_lines")
@@ -192,6 +192,7 @@ def score_texts(docs: DataFrame, model: AdditiveModel, column: str = "score") ->
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             yield pd.Series(model.score(np.array([features(t) for t in texts]).reshape(-1, len(FEATURES))))
+        give_back_memory()
 
     return docs.withColumn(column, score("text"))
 
