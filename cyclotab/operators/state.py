@@ -35,6 +35,14 @@ def upsert_decisions(old: DataFrame, run: DataFrame) -> DataFrame:
     return kept.select("kind", "raw", "label", "method", "changed").unionByName(new)
 
 
+def decision_log(state: DataFrame, canon: DataFrame) -> DataFrame:
+    """The decision log that a next run starts from: the merged decisions of
+    :func:`upsert_decisions`, and ``canon`` (label) as its stored canon labels."""
+    labels = canon.select(F.lit("canon").alias("kind"), F.col("label").alias("raw"), "label", F.lit("stored").alias("method"))
+    return state.select("kind", "raw", "label", "method").unionByName(labels).select(
+        F.xxhash64("kind", "raw").alias("decision_id"), "*", F.current_timestamp().alias("decided_at"))
+
+
 def with_saved(base: DataFrame, state_dir: str | None, name: str) -> DataFrame:
     """``base`` and the rows that earlier runs saved under ``state_dir``."""
     if state_dir is None:

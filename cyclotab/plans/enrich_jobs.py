@@ -61,6 +61,13 @@ def geocode_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.geocode_lookup(place_table(spark, data_dir), read_table(spark, data_dir, "geocodes"))
 
 
+def cache_rows(found: DataFrame, geocodes: DataFrame) -> DataFrame:
+    """Hits and misses of a backfill as rows that follow those of the cache ``geocodes``."""
+    last_seq = geocodes.agg(F.max("seq")).first()[0] or 0
+    rows = ordered(found, ["country", "city"], "_o").withColumn("seq", F.lit(last_seq) + F.col("_o"))
+    return rows.select(*[F.col(f.name).cast(f.dataType) for f in geocodes.schema])
+
+
 def geocode_backfill_job(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Locate uncached cities from stored geocoder responses and append hits
     and misses to the geocode cache as a new snapshot. They are saved under
@@ -70,13 +77,10 @@ def geocode_backfill_job(spark: SparkSession, data_dir: str, state_dir: str | No
                                geocode_results(read_table(spark, data_dir, "api_responses")))
     run_dir = new_run_dir(spark, "geocode-backfill")
     found = ST.write_snapshot(found, os.path.join(run_dir, "backfill"))
-    last_seq = geocodes.agg(F.max("seq")).first()[0] or 0
-    ranked = ordered(found, ["country", "city"], "_o")
-    new_rows = ranked.select((F.lit(last_seq) + F.col("_o")).alias("seq"), "country_iso3", "country", "city",
-                             "lat", "lon", "display_name")
-    ST.write_snapshot(geocodes.select(*new_rows.columns).unionByName(new_rows), os.path.join(run_dir, "geocodes"))
+    new_rows = ST.write_snapshot(cache_rows(found, geocodes), os.path.join(run_dir, "new"))
+    ST.write_snapshot(geocodes.unionByName(new_rows), os.path.join(run_dir, "geocodes"))
     if state_dir is not None:
-        ST.save_rows(new_rows.select(*[F.col(f.name).cast(f.dataType) for f in geocodes.schema]), state_dir, "geocodes")
+        ST.save_rows(new_rows, state_dir, "geocodes")
     return found
 
 

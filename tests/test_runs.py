@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from cyclotab.operators.resolver import open_names
-from cyclotab.plans import clean_jobs, enrich_jobs, report_jobs
+from cyclotab.plans import change_jobs, clean_jobs, enrich_jobs, report_jobs
 from cyclotab.session import new_run_dir
 from cyclotab.sources.csv_exports import NULL_MARKERS
+from cyclotab.sources.responses import geocode_results
+from cyclotab.sources.tables import read_table
 
 
 def _bag(df):
@@ -76,3 +78,20 @@ def test_second_run_keeps_evidence_and_descriptions(spark, small_dir):
     again = enrich_jobs.enrich_top_sites_job(spark, small_dir, state)
     assert sorted(map(repr, again.collect())) == sorted(map(repr, first.collect()))
     assert spark.read.parquet(f"{state}/evidence").count() == n
+
+
+def test_second_run_starts_from_saved_canon_decisions_and_geocodes(spark, small_dir):
+    inputs = clean_jobs.Inputs(spark, small_dir)
+    responses = geocode_results(read_table(spark, small_dir, "api_responses"))
+    stored = read_table(spark, small_dir, "geocodes")
+    first, decisions, cache = change_jobs.run_from_state(inputs, stored, responses, new_run_dir(spark, "run"))
+    assert first["canon_added"] > 0 and first["asked"] > first["located"] > 0
+    assert cache.count() == stored.count() + first["asked"]
+
+    inputs.decisions = decisions
+    inputs.registry = inputs.registry.withColumn("city", F.upper("city"))
+    second, again, _ = change_jobs.run_from_state(inputs, cache, responses, new_run_dir(spark, "run"))
+    assert second["canon_before"] > first["canon_before"] and second["canon_added"] == 0
+    assert second["asked"] <= first["asked"] - first["located"] and second["located"] == 0
+    # A name may move to a nearer label that a later name has added, but no key is lost or new.
+    assert _bag(again.select("kind", "raw")) == _bag(decisions.select("kind", "raw"))
