@@ -4,11 +4,13 @@ A run of K bytes is an anchor if its smallest inner run of S bytes lies at
 either edge. Whether it is one depends on nothing outside it, so equal passages
 have equal anchors wherever they stand. All anchors with their positions tell
 which passages two texts share. A fingerprint is only the anchors with the
-smallest hashes; two fingerprints tell how much of the texts is alike.
+smallest hashes, in text order; two fingerprints tell how much of the texts is
+alike and in the same order.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,6 +23,9 @@ from cyclotab.llm.common import mixed, read_table, stored
 
 K = 24
 S = 8
+#: Fingerprints take shorter anchors, so that half of a short text still has some.
+PRINT_K = 8
+PRINT_S = 4
 ANCHORS = 64
 MOST_RANGES = 16_384
 #: Places of one anchor that are compared in one go, and the most anchors that are split for having more.
@@ -28,39 +33,54 @@ SPLIT = 1000
 MOST_SPLIT = 500_000
 
 
-def closed_syncmers(text: str) -> tuple[np.ndarray, np.ndarray]:
+def closed_syncmers(text: str, k: int = K, s: int = S) -> tuple[np.ndarray, np.ndarray]:
     """Positions (in UTF-8 bytes) and hashes of a text's anchors. A text of fewer
-    than K bytes is one anchor as a whole; an empty text has none."""
+    than ``k`` bytes is one anchor as a whole; an empty text has none. ``s`` is 2, 4
+    or 8 and divides ``k``."""
     raw = text.encode()
-    if len(raw) < K:
+    if len(raw) < k:
         return np.zeros(int(bool(raw)), np.int64), np.array([xxhash.xxh64_intdigest(raw)] if raw else [], np.uint64)
     run = np.frombuffer(raw, np.uint8).astype(np.uint64)
-    for width in (1, 2, 4):  # S bytes as one number
-        run = (run[:-width] << np.uint64(8 * width)) | run[width:]
+    width = 1
+    while width < s:  # s bytes as one number
+        run, width = (run[:-width] << np.uint64(8 * width)) | run[width:], 2 * width
     inner = mixed(run)
-    window = K - S + 1
+    window = k - s + 1
     least, width = inner, 1
     while 2 * width <= window:
         least, width = np.minimum(least[:-width], least[width:]), 2 * width
     n = len(inner) - window + 1
     least = np.minimum(least[:n], least[window - width:window - width + n])
     at = np.nonzero((inner[:n] == least) | (inner[window - 1:] == least))[0]
-    return at, mixed(mixed(inner[at] + run[at + S]) + run[at + 2 * S])
+    hashes = inner[at]
+    for part in range(s, k, s):
+        hashes = mixed(hashes + run[at + part])
+    return at, hashes
 
 
 def fingerprint(text: str | None, anchors: int = ANCHORS) -> str:
-    """The smallest anchor hashes in order, 8 hexadecimal digits each."""
-    top = np.unique(closed_syncmers(text or "")[1] >> np.uint64(32))[:anchors]
-    return top.astype(">u4").tobytes().hex()
+    """The smallest anchor hashes, 8 hexadecimal digits each, in the order in which
+    they first occur in the text."""
+    hashes = closed_syncmers(text or "", PRINT_K, PRINT_S)[1] >> np.uint64(32)
+    first = np.sort(np.unique(hashes, return_index=True)[1][:anchors])
+    return hashes[first].astype(">u4").tobytes().hex()
 
 
 def likeness(a: str, b: str, anchors: int = ANCHORS) -> float:
-    """Estimated share of anchors that two texts have in common (0 to 1)."""
+    """Estimated share of anchors that two texts have in common and in the same
+    order (0 to 1): of two texts with swapped halves, only one half counts."""
     if not a or not b:
         return float(a == b)
     x, y = (np.frombuffer(bytes.fromhex(s), ">u4").astype(np.uint32) for s in (a, b))
     both = np.union1d(x, y)[:anchors]
-    return float(np.isin(both, np.intersect1d(x, y, assume_unique=True)).mean())
+    shared, in_x, in_y = np.intersect1d(x, y, assume_unique=True, return_indices=True)
+    near = shared <= both[-1]
+    # ends[i] is the earliest place in y at which a common sequence of i + 1 anchors can end.
+    ends: list[int] = []
+    for place in in_y[near][np.argsort(in_x[near])].tolist():
+        at = bisect_left(ends, place)
+        ends[at:at + 1] = [place]
+    return len(ends) / len(both)
 
 
 def anchor_positions(docs: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 A text's sentences are normalised and looked up among known licence sentences.
 The identifiers found, in text order, are then matched against ordered rules:
-a full licence text is a sequence of sentences, a notice a single one.
+a full licence text is a sequence of sentences, a notice a single one. Notices
+and SPDX tags that name several licences give an identifier for each.
 """
 
 from __future__ import annotations
@@ -20,8 +21,6 @@ LICENSE_NAMES = {
     "apache license 2": "Apache-2.0",
     "apache software license 2": "Apache-2.0",
     "apache 2": "Apache-2.0",
-    "apache-2": "Apache-2.0",
-    "mit": "MIT",
     "mit license": "MIT",
     "bsd license": "BSD",
     "2-clause bsd license": "BSD-2-Clause",
@@ -50,7 +49,20 @@ LICENSE_NAMES = {
     "creative commons attribution 4 international license": "CC-BY-4.0",
     "creative commons attribution-sharealike 4 international license": "CC-BY-SA-4.0",
     "creative commons attribution-noncommercial 4 international license": "CC-BY-NC-4.0",
+    "boost software license": "BSL-1.0",
+    "boost software license 1": "BSL-1.0",
+    "eclipse public license 1": "EPL-1.0",
+    "eclipse public license - 1": "EPL-1.0",
+    "eclipse public license 2": "EPL-2.0",
+    "eclipse public license - 2": "EPL-2.0",
+    "zlib license": "Zlib",
+    "zlib/libpng license": "Zlib",
+    "artistic license 2": "Artistic-2.0",
+    "zero-clause bsd license": "0BSD",
+    "unlicense": "Unlicense",
 }
+# Tags and short notices give the SPDX identifier itself.
+LICENSE_NAMES |= {label.lower().removesuffix(".0"): label for label in LICENSE_NAMES.values()}
 
 #: Patterns of whole sentences of licence texts, normalised, and the identifier of each.
 LICENSE_SENTENCES = {
@@ -74,6 +86,12 @@ LICENSE_SENTENCES = {
     "products derived from this software without specific prior written permission": "bsd-endorse",
     "you may not use this file except in compliance with the license": "apache-compliance",
     "this is free and unencumbered software released into the public domain": "unlicense",
+    "permission is granted to anyone to use this software for any purpose including commercial applications and to "
+    "alter it and redistribute it freely subject to the following restrictions": "zlib-grant",
+    "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and "
+    "accompanying documentation covered by this license the software to use reproduce display distribute execute and "
+    "transmit the software and to prepare derivative works of the software and to permit third-parties to whom the "
+    "software is furnished to do so all subject to the following": "boost-grant",
 }
 
 #: Sequences of identifiers and the licence that each stands for. Earlier rules
@@ -86,6 +104,8 @@ LICENSE_RULES = (
     (("bsd-grant", "bsd-source", "bsd-binary"), "BSD-2-Clause"),
     (("under:Apache-2.0", "apache-compliance"), "Apache-2.0"),
     (("unlicense",), "Unlicense"),
+    (("zlib-grant",), "Zlib"),
+    (("boost-grant",), "BSL-1.0"),
     *(((f"under:{name}{later}",), name + later) for name in sorted(set(LICENSE_NAMES.values()))
       for later in ("", "-or-later") if not later or re.search("GPL-", name)),
 )
@@ -93,24 +113,33 @@ LICENSE_RULES = (
 #: Every sentence that can be recognised holds one of these words.
 ANCHOR = "licen[cs]e|permission|redistribution|copyright|public domain|released under|available under|distributed under"
 
-_NOTICE = (r"^(?:(?:(?:this|the|all) (?:[^ ]+ ){1,5}(?:is|are) )?(?:licen[cs]ed|released|distributed|available|published)"
+_NOTICE = (r"^(?:(?:(?:this|the|all) (?:[^ ]+ ){1,5}(?:is|are) (?:made )?)?"
+           r"(?:(?:dual|double|triple|multi)[ -])?(?:licen[cs]ed|released|distributed|available|published)"
            r"|(?:(?:[^ ]+ ){1,6}is free software )?(?:you (?:can|may) )?redistribute it and/or modify it"
            r"|this source code form is subject to)"
-           r" (?:under )?(?:the )?(?:terms of (?:the )?)?")
-_NAME = "(" + "|".join(re.escape(name) for name in sorted(LICENSE_NAMES, key=len, reverse=True)) + ")"
+           r" (?:(?:under|the|terms|and|conditions|either|both|any|of|following|licenses) )*")
+_NAME = "(?:" + "|".join(re.escape(name) for name in sorted(LICENSE_NAMES, key=len, reverse=True)) + ")"
+_LATER = "(?:(?: of the license)?(?:[+]|-or-later| or (?:at your option )?(?:any )?(?:later|newer)))"
 #: A name that ends in "license" or a version may go on with any word; "mit" and the like only with these.
-_NAMED = f"{_NAME}(?:$|(?<=license|[0-9]) |(?= (?:-|see|as|or|and|with|by|at|in|the license)(?: |$)))"
+_ENDS = "(?:$|(?<=license|[0-9]|[+]|later|newer)(?= )|(?=/| (?:-|see|as|or|and|with|by|at|in|license|the license)(?: |$)))"
+#: What may stand between two names: links, files and joining words.
+_BETWEEN = "(?:[ /]+(?:or|and|the|an?|either|of|at|your|option|https?|license-[a-z0-9.]+|//[^ ]+|www[.][^ ]+)(?= |/))*[ /]+"
+_NAMED = f"{_NAME}{_LATER}?{_ENDS}(?:{_BETWEEN}{_NAME}{_LATER}?{_ENDS})*"
 #: A title stands alone, but for the licence's date and address.
-_TITLE = f"(?:the )?{_NAME}(?: (?:[0-9]+ )?[a-z]+ [0-9]{{4}})?(?: http.*)?$"
-_LATER = f"{_NAME}(?: of the license)?(?:[+]| or (?:at your option )?(?:any )?(?:later|newer))"
+_TITLE = f"(?:the )?({_NAME})(?: (?:[0-9]+ )?[a-z]+ [0-9]{{4}})?(?: http.*)?$"
+_TAG = "spdx-license-identifier "
 
 
 def _sentence_breaks(text: Column) -> Column:
     """``text`` without comment marks at the line starts, with a blank line after
-    each copyright line, and without the stops inside the GNU and Mozilla notices."""
+    each copyright line and around each SPDX tag, and without the stops and blank
+    lines inside notices."""
     plain = F.regexp_replace(text, r"(?m)^[ \t]*(?:/[*]+|[*]+/?|//+|#+|--+|;+|%+)(?=\s|$)", "")
     apart = F.regexp_replace(plain, r"(?im)^([ \t]*copyright (?:[(]c[)]|©|[0-9]{4}).*)$", "$1\n")
-    whole = F.regexp_replace(apart, r"(?i)(free\s+software|software\s+foundation)[:;]", "$1,")
+    tagged = F.regexp_replace(apart, r"(?i)(SPDX-License-Identifier):[ \t]*([^\r\n]*)", "\n\n$1 $2\n\n")
+    listed = F.regexp_replace(
+        tagged, r"(?i)\b(under\s+(?:either|any|both)(?:\s+of)?(?:\s+the\s+following(?:\s+licen[cs]es)?)?):?\s+", "$1 ")
+    whole = F.regexp_replace(listed, r"(?i)(free\s+software|software\s+foundation)[:;]", "$1,")
     return F.regexp_replace(whole, r"(?i)\b(v|ver)[.]\s*(?=[0-9])", "v")
 
 
@@ -128,26 +157,33 @@ def _plain_versions(sentence: Column) -> Column:
 
 
 def _identifiers(sentences: Column) -> Column:
-    """The identifier of each normalised sentence, null for unknown ones. Each
-    step is a pass of its own, so that the next ones need not repeat it."""
+    """The identifiers of normalised sentences in order; unknown ones have none.
+    Each step is a pass of its own, so that the next ones need not repeat it."""
     labels = F.create_map(*(F.lit(x) for pair in LICENSE_NAMES.items() for x in pair))
 
     def read(sentence: Column) -> Column:
         plain = _plain_versions(sentence)
         return F.struct(sentence.alias("sentence"), F.regexp_replace(plain, _NOTICE, "> ").alias("plain"))
 
-    def name(s: Column) -> Column:
+    def names(s: Column) -> Column:
+        """The known sentence, or the names in a tag, a notice or a title."""
         known = [F.when(s["sentence"].rlike(f"^(?:{pattern})$"), F.lit(i)) for pattern, i in LICENSE_SENTENCES.items()]
-        named = F.when(s["plain"].startswith("> "), F.regexp_extract(s["plain"], f"^> {_NAMED}", 1)).otherwise(
-            F.regexp_extract(s["plain"], f"^{_TITLE}", 1))
-        later = F.when(s["plain"].rlike(f"^> {_LATER}"), "-or-later").otherwise("")
-        return F.struct(F.coalesce(*known).alias("known"), labels[named].alias("label"), later.alias("later"))
+        tag = F.split(F.regexp_replace(s["plain"], f"^{_TAG}|-only(?= |$)", ""), " ")
+        notice = F.regexp_extract_all(F.regexp_extract(s["plain"], f"^> {_NAMED}", 0), F.lit(f"{_NAME}{_LATER}?"), F.lit(0))
+        found = (F.when(s["plain"].startswith(_TAG), tag).when(s["plain"].startswith("> "), notice)
+                 .otherwise(F.array(F.regexp_extract(s["plain"], f"^{_TITLE}", 1))))
+        return F.struct(F.coalesce(*known).alias("known"), found.alias("names"))
 
-    def identifier(s: Column) -> Column:
-        return F.coalesce(s["known"], F.concat(F.lit("under:"), s["label"],
-                                               F.when(s["label"].contains("GPL-"), s["later"]).otherwise("")))
+    def identifier(name: Column) -> Column:
+        label = labels[F.regexp_replace(name, f"{_LATER}$", "")]
+        later = F.when(label.contains("GPL-") & name.rlike(f"{_LATER}$"), "-or-later").otherwise("")
+        return F.concat(F.lit("under:"), label, later)
 
-    return F.transform(F.transform(F.transform(sentences, read), name), identifier)
+    def identifiers(s: Column) -> Column:
+        return F.when(s["known"].isNotNull(), F.array(s["known"])).otherwise(F.transform(s["names"], identifier))
+
+    found = F.flatten(F.transform(F.transform(F.transform(sentences, read), names), identifiers))
+    return F.filter(found, lambda i: i.isNotNull())
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
@@ -164,7 +200,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     def recognised(text: Column, ends: str) -> Column:
         sentences = F.filter(F.split(text, ends), lambda s: F.lower(s).rlike(ANCHOR) | F.lower(s).contains("warrant")
                              | F.lower(s).contains("in compliance"))
-        return F.filter(_identifiers(F.transform(sentences, _normalised)), lambda i: i.isNotNull())
+        return _identifiers(F.transform(sentences, _normalised))
 
     def best(text: Column) -> Column:
         readings = F.array(recognised(text, r"(?<=[.:;!?])\s+|\n"), recognised(text, r"(?<=[.:;!?])\s+|\n\s*\n"))

@@ -169,42 +169,48 @@ def mixed_spans(docs: DataFrame) -> DataFrame:
         "shard", "slot", "source", "start", "doc_id", "text_hash", "offset", "words")
 
 
-def block_texts(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """The text of every slot (``shard``, ``slot``, ``source``, ``text``), from the
-    rows of :func:`mixed_spans` for the same ``docs``. Words keep the white space
-    after them; a new document in a block begins on a new line."""
+def _span_texts(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    """The words of every span (``shard``, ``slot``, ``source``, ``start``, ``text``),
+    each with the white space after it, and the other columns of its document as
+    ``rest``. Rows of ``docs`` that are equal in id and text share one row's columns."""
     wanted = (spans.groupBy(F.col("doc_id").alias("of"), F.col("text_hash").alias("hash"))
               .agg(F.collect_list(F.struct("shard", "slot", "source", "start", "offset", "words")).alias("spans")))
-    texts = (docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-             .groupBy("doc_id", "text_hash").agg(F.first("text").alias("text")))
+    texts = (docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text",
+                         F.struct(*(c for c in docs.columns if c != "text")).alias("rest"))
+             .groupBy("doc_id", "text_hash").agg(F.first(F.struct("text", "rest")).alias("doc")))
 
     def cut(words: Column) -> Column:
         return F.transform("spans", lambda s: F.struct(
             s["shard"].alias("shard"), s["slot"].alias("slot"), s["source"].alias("source"), s["start"].alias("start"),
             F.array_join(F.slice(words, s["offset"].cast("int") + 1, s["words"].cast("int")), "").alias("text")))
 
-    words = F.regexp_extract_all("text", F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
+    words = F.regexp_extract_all("doc.text", F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
     found = texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("text_hash") == F.col("hash")))
     # As the only item of an array, a text's words are found once and not again for every span.
-    parts = found.select(F.explode(F.flatten(F.transform(F.array(words), cut))).alias("part")).select("part.*")
+    parts = found.select("doc.rest", F.explode(F.flatten(F.transform(F.array(words), cut))).alias("part"))
+    return parts.select("part.*", "rest")
+
+
+def block_texts(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    """The text of every slot (``shard``, ``slot``, ``source``, ``text``), from the
+    rows of :func:`mixed_spans` for the same ``docs``. Words keep the white space
+    after them; a new document in a block begins on a new line."""
     whole = F.array_sort(F.collect_list(F.struct("start", "text")))
-    return parts.groupBy("shard", "slot", "source").agg(
+    return _span_texts(docs, spans).groupBy("shard", "slot", "source").agg(
         F.array_join(F.transform(whole, lambda p: p["text"]), "\n").alias("text"))
 
 
+def mixed_documents(docs: DataFrame) -> DataFrame:
+    """The blocks of the mix in the columns of ``docs``: one row for every document
+    that a block holds words of, with these words as its ``text``.
+
+    The rows of a shard lie together, in the order of its slots. Null texts, and
+    those without a word, are never taken; a null id is one like any other.
+    """
+    parts = _span_texts(docs, mixed_spans(docs)).repartition("shard").sortWithinPartitions("shard", "slot", "start")
+    return parts.select(*(F.col("text") if c == "text" else F.col("rest")[c].alias(c) for c in docs.columns))
+
+
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix all documents to the default weights and report each one's share."""
     return mixed_sizes(read_table(spark, data_dir, "documents")).drop("source")
-
-
-def mixed_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` with each document as many times as the mix takes it. A fraction is
-    rounded up or down by a hash of the id, so that the words of a source add up.
-    Null texts, and those without a word, are never taken; a null id is one like any other."""
-    shares = mixed_sizes(docs).groupBy("doc_id").agg((F.sum("taken") / F.sum("size")).alias("share"))
-    coin = F.pmod(F.xxhash64(F.lit("copies"), "id"), F.lit(1_000_003)) / 1_000_003
-    copies = (shares.where("share > 0").withColumnRenamed("doc_id", "id")
-              .select("id", F.floor(F.col("share") + coin).alias("copies")).where("copies > 0"))
-    whole = docs.select("doc_id", F.struct("*").alias("doc"))
-    taken = whole.join(copies, F.col("doc_id").eqNullSafe(F.col("id")))
-    return taken.select("doc", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("doc.*")

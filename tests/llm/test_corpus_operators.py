@@ -230,6 +230,42 @@ def test_standard_license_headers(spark):
     assert got == {i: [x] if x else [] for i, (_, x) in enumerate(cases)}
 
 
+def test_notices_and_tags_that_name_several_licenses(spark):
+    either = ("## License\n\nLicensed under either of\n\n * Apache License, Version 2.0\n   ([LICENSE-APACHE](LICENSE-APACHE) or "
+              "http://www.apache.org/licenses/LICENSE-2.0)\n * MIT license\n   ([LICENSE-MIT](LICENSE-MIT) or "
+              "http://opensource.org/licenses/MIT)\n\nat your option.\n")
+    boost = ("Boost Software License - Version 1.0 - August 17th, 2003\n\nPermission is hereby granted, free of charge, to any person "
+             "or organization\nobtaining a copy of the software and accompanying documentation covered by\nthis license (the "
+             "\"Software\") to use, reproduce, display, distribute,\nexecute, and transmit the Software, and to prepare derivative "
+             "works of the\nSoftware, and to permit third-parties to whom the Software is furnished to\ndo so, all subject to the "
+             "following:\n")
+    zlib = ("This software is provided 'as-is', without any express or implied\nwarranty. In no event will the authors be held liable "
+            "for any damages\narising from the use of this software.\n\nPermission is granted to anyone to use this software for any "
+            "purpose,\nincluding commercial applications, and to alter it and redistribute it\nfreely, subject to the following "
+            "restrictions:\n\n1. The origin of this software must not be misrepresented.\n")
+    cases = [("SPDX-License-Identifier: MIT", ["MIT"]), ("int x;\n/* SPDX-License-Identifier: GPL-2.0-only */\nint y;", ["GPL-2.0"]),
+             ("// SPDX-License-Identifier: (GPL-2.0+ OR MIT) AND BSD-3-Clause\n", ["BSD-3-Clause", "GPL-2.0-or-later", "MIT"]),
+             ("# SPDX-License-Identifier: Apache-2.0 WITH LLVM-exception\nimport os", ["Apache-2.0"]),
+             ("<!-- SPDX-License-Identifier: LGPL-2.1-or-later -->", ["LGPL-2.1-or-later"]),
+             ("Licensed under either of Apache License, Version 2.0 or MIT license", ["Apache-2.0", "MIT"]), (either, ["Apache-2.0", "MIT"]),
+             ("This project is dual-licensed under the MIT License and the Apache License 2.0.", ["Apache-2.0", "MIT"]),
+             ("Licensed under MIT/Apache-2.0.", ["Apache-2.0", "MIT"]),
+             ("Released under GPL v2 or later, or the MIT License.", ["GPL-2.0-or-later", "MIT"]),
+             ("// Distributed under the Boost Software License, Version 1.0.\n//    (See accompanying file LICENSE_1_0.txt or copy at\n"
+              "//          https://www.boost.org/LICENSE_1_0.txt)\n", ["BSL-1.0"]), (boost, ["BSL-1.0"]), (zlib, ["Zlib"]),
+             ("/*\n * This program and the accompanying materials are made available under the\n * terms of the Eclipse Public License "
+              "2.0 which is available at\n * https://www.eclipse.org/legal/epl-2.0/\n */", ["EPL-2.0"]),
+             ("All rights reserved. This program and the accompanying materials\nare made available under the terms of the Eclipse Public "
+              "License v1.0\nwhich accompanies this distribution", ["EPL-1.0"]),
+             ("Licensed under the MIT License and loved by users of the Apache License 2.0.", ["MIT"]),
+             ("SPDX-License-Identifier:", []), ("SPDX-License-Identifier: LicenseRef-Own", [])]
+    odd = [("words without end " * 50_000 + "\nLicensed under the MIT License.", ["MIT"])] * 2
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases + odd)], "doc_id long, text string")
+    got = {r.doc_id: r.licenses for r in licenses.scan_licenses(docs).collect()}
+    assert got == {i: x for i, (_, x) in enumerate(cases + odd)}
+    assert licenses.scan_licenses(docs.limit(0)).count() == 0
+
+
 def test_targets_fill_up(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 500), ("c", 490), (None, 0)], "source string, size long")
     got = {r.source: r.target for r in mixing.source_targets(sizes).collect()}
@@ -323,6 +359,17 @@ def test_vectors_of_every_length_link_over_many_cells(spark, monkeypatch):
     assert vectors.link_vectors(frame.limit(0)).count() == 0
 
 
+def test_mixed_rows_are_the_parts_of_the_blocks(spark, odd_docs):
+    docs = odd_docs.dropDuplicates().selectExpr("*", "concat('own ', doc_id) as slot", "'x' as rest")
+    rows = mixing.mixed_documents(docs).collect()
+    spans = mixing.mixed_spans(docs).collect()
+    texts = {r.doc_id: (r.text or "").split() for r in docs.collect()}
+    assert sorted((r.doc_id or 0, r.text.split()) for r in rows) == sorted(
+        (s.doc_id or 0, texts[s.doc_id][s.offset:s.offset + s.words]) for s in spans)
+    assert all(r.slot == (r.doc_id and f"own {r.doc_id}") and r.rest == "x" for r in rows) and len(rows) > 200
+    assert mixing.mixed_documents(docs.limit(0)).count() == 0
+
+
 def test_syncmers_do_not_depend_on_context():
     passage = sentences(6, 60)
     plain = set(fingerprints.closed_syncmers(passage)[1].tolist())
@@ -372,6 +419,19 @@ def test_fingerprints_of_edited_texts(spark, odd_docs):
     assert fingerprints.compare_edited(odd_docs).count() == 11
 
 
+def test_likeness_of_short_and_of_swapped_texts():
+    halves = sentences(30, 40), sentences(31, 40, "red green blue cyan")
+    plain, swapped = (fingerprints.fingerprint(" ".join(x)) for x in (halves, halves[::-1]))
+    assert fingerprints.likeness(plain, plain) == 1 and 0.3 < fingerprints.likeness(plain, swapped) < 0.7
+    for words in range(5, 11):
+        for seed in range(50):
+            text, other = sentences(seed, words), sentences(seed + 100, words, "red green blue cyan")
+            half = len(text) // 2
+            own = fingerprints.fingerprint(text)
+            near = fingerprints.likeness(own, fingerprints.fingerprint(text[:len(text) - half] + other[:half]))
+            assert near > fingerprints.likeness(own, fingerprints.fingerprint(other))
+
+
 def test_shards_are_even_and_move_little(spark, odd_docs):
     rows = spark.range(5000).withColumnRenamed("id", "doc_id")
     eight = {r.doc_id: r for r in sharding.assign_shards(rows).collect()}
