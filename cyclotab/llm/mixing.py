@@ -85,11 +85,11 @@ def placed(docs: DataFrame) -> DataFrame:
 
 
 def mix(documents: DataFrame, targets: DataFrame) -> DataFrame:
-    """The mix as rows ``shard``, ``slot``, ``number`` (the source's), ``start`` (the
-    document's), ``offset`` and ``words``: a slot's block holds so many words of the
-    document, from the one at ``offset`` (counted from 0) on.
+    """The mix as rows ``shard``, ``slot``, ``offset`` and ``words`` with the columns of
+    ``documents`` but for ``size``: a slot's block holds so many words of the document,
+    from the one at ``offset`` (counted from 0) on.
 
-    ``documents`` has ``number``, ``start`` and ``size``. A source of n blocks whose
+    ``documents`` has ``number`` (the source's), ``start`` and ``size``. A source of n blocks whose
     target is k blocks gives each block k // n times, and once more to k % n of them.
     Its last slot holds the words still due, so the source ends at its target.
     """
@@ -125,14 +125,14 @@ def mix(documents: DataFrame, targets: DataFrame) -> DataFrame:
         permuted(F.col("k") % F.col("blocks"), F.col("blocks"), F.col("number"), turn).alias("block"),
         F.when(F.col("k") == F.col("slots") - 1, F.col("due")).otherwise(BLOCK_WORDS).alias("most"))
     last = F.floor((F.col("start") + F.col("size") - 1) / BLOCK_WORDS)
-    parts = documents.where("size > 0").select("number", "start", "size", F.explode(
+    parts = documents.where("size > 0").select("*", F.explode(
         F.sequence(F.floor(F.col("start") / BLOCK_WORDS), last)).alias("block"))
     begin = F.greatest("start", F.col("block") * BLOCK_WORDS)
     words = F.least(F.col("start") + F.col("size"), F.col("block") * BLOCK_WORDS + F.col("most")) - begin
     # Both sides grow with the documents, whatever their size looks like before they are made.
     return slots.hint("merge").join(parts, ["number", "block"]).where(words > 0).select(
-        F.floor(F.col("slot") / SHARD_SLOTS).alias("shard"), "slot", "number", "start",
-        (begin - F.col("start")).alias("offset"), words.alias("words"))
+        F.floor(F.col("slot") / SHARD_SLOTS).alias("shard"), "slot", (begin - F.col("start")).alias("offset"),
+        words.alias("words"), *(c for c in documents.columns if c != "size"))
 
 
 def _mixed(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -164,28 +164,28 @@ def mixed_spans(docs: DataFrame) -> DataFrame:
     Gives ``shard``, ``slot``, ``source``, ``start``, ``doc_id``, ``text_hash``,
     ``offset`` and ``words``. The spans of a slot follow each other by ``start``.
     """
-    documents, spans = _mixed(docs)
-    return spans.join(documents.where("size > 0"), ["number", "start"]).select(
-        "shard", "slot", "source", "start", "doc_id", "text_hash", "offset", "words")
+    return _mixed(docs)[1].select("shard", "slot", "source", "start", "doc_id", "text_hash", "offset", "words")
 
 
 def _span_texts(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """The words of every span (``shard``, ``slot``, ``source``, ``start``, ``text``),
-    each with the white space after it, and the other columns of its document as
+    """The words of every span (``slot``, ``start``, ``text``), each with the white space after it, and the other columns of its document as
     ``rest``. Rows of ``docs`` that are equal in id and text share one row's columns."""
-    wanted = (spans.groupBy(F.col("doc_id").alias("of"), F.col("text_hash").alias("hash"))
-              .agg(F.collect_list(F.struct("shard", "slot", "source", "start", "offset", "words")).alias("spans")))
+    # Keys without nulls let the grouped texts stay where they are for the join.
+    keys = [F.coalesce("doc_id", F.lit(0)).alias("id"), F.isnull("doc_id").alias("no_id"), F.col("text_hash")]
+    wanted = (spans.select(*keys, "slot", "start", "offset", "words").groupBy("id", "no_id", "text_hash")
+              .agg(F.collect_list(F.struct("slot", "start", "offset", "words")).alias("spans")))
     texts = (docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text",
                          F.struct(*(c for c in docs.columns if c != "text")).alias("rest"))
-             .groupBy("doc_id", "text_hash").agg(F.first(F.struct("text", "rest")).alias("doc")))
+             .select(*keys, F.struct("text", "rest").alias("doc"))
+             .groupBy("id", "no_id", "text_hash").agg(F.first("doc").alias("doc")))
 
     def cut(words: Column) -> Column:
         return F.transform("spans", lambda s: F.struct(
-            s["shard"].alias("shard"), s["slot"].alias("slot"), s["source"].alias("source"), s["start"].alias("start"),
+            s["slot"].alias("slot"), s["start"].alias("start"),
             F.array_join(F.slice(words, s["offset"].cast("int") + 1, s["words"].cast("int")), "").alias("text")))
 
     words = F.regexp_extract_all("doc.text", F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
-    found = texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("text_hash") == F.col("hash")))
+    found = texts.join(wanted, ["id", "no_id", "text_hash"])
     # As the only item of an array, a text's words are found once and not again for every span.
     parts = found.select("doc.rest", F.explode(F.flatten(F.transform(F.array(words), cut))).alias("part"))
     return parts.select("part.*", "rest")
@@ -196,7 +196,8 @@ def block_texts(docs: DataFrame, spans: DataFrame) -> DataFrame:
     rows of :func:`mixed_spans` for the same ``docs``. Words keep the white space
     after them; a new document in a block begins on a new line."""
     whole = F.array_sort(F.collect_list(F.struct("start", "text")))
-    return _span_texts(docs, spans).groupBy("shard", "slot", "source").agg(
+    shard = F.floor(F.col("slot") / SHARD_SLOTS).alias("shard")
+    return _span_texts(docs, spans).groupBy(shard, "slot", F.col("rest.source").alias("source")).agg(
         F.array_join(F.transform(whole, lambda p: p["text"]), "\n").alias("text"))
 
 
@@ -207,7 +208,8 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     The rows of a shard lie together, in the order of its slots. Null texts, and
     those without a word, are never taken; a null id is one like any other.
     """
-    parts = _span_texts(docs, mixed_spans(docs)).repartition("shard").sortWithinPartitions("shard", "slot", "start")
+    shard = F.floor(F.col("slot") / SHARD_SLOTS)
+    parts = _span_texts(docs, mixed_spans(docs)).repartition(shard).sortWithinPartitions("slot", "start")
     return parts.select(*(F.col("text") if c == "text" else F.col("rest")[c].alias(c) for c in docs.columns))
 
 
