@@ -8,6 +8,8 @@ expressions over the parsed records.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,7 +39,7 @@ RECORDS_PER_BATCH = 10_000
 RECORD_SCHEMA = "file_id long, rec_no int, fields array<string>"
 
 
-def _parse_files(batches):
+def _parse_files(batches, headers_only=False):
     import csv
     import io
     import sys
@@ -65,15 +67,17 @@ def _parse_files(batches):
                 nos.append(n)
                 fields.append(rec)
                 n += 1
+                if headers_only:
+                    break
                 if len(ids) == RECORDS_PER_BATCH:
                     yield frame()
                     ids, nos, fields = [], [], []
         yield frame()
 
 
-def parse_records(exports: DataFrame) -> DataFrame:
+def parse_records(exports: DataFrame, headers_only: bool = False) -> DataFrame:
     """(file_id, rec_no, fields): record 0 is the header, blank lines skipped."""
-    return exports.select("file_id", "csv_text").mapInPandas(_parse_files, RECORD_SCHEMA)
+    return exports.select("file_id", "csv_text").mapInPandas(partial(_parse_files, headers_only=headers_only), RECORD_SCHEMA)
 
 
 def header_mapping(records: DataFrame) -> DataFrame:

@@ -109,3 +109,17 @@ def test_registry_csv_round_trip(spark, small_dir, tmp_path):
     assert got == want
     with pytest.raises(FileNotFoundError):
         read_registry_csv(spark, str(tmp_path / "missing"))
+
+
+def test_published_files_stay_small(spark, tmp_path):
+    from cyclotab.plans import ingest_jobs
+
+    n = 2 * ingest_jobs.RECORDS_PER_FILE + 1
+    # Made-up records with line breaks, all from one task.
+    raw = spark.range(n).coalesce(1).selectExpr("'Peru' as country", "concat('a\n', id) as city", *(
+        f"cast(null as string) as {c}" for c in RC.FIELDS[2:]))
+    path = str(tmp_path / "raw_csv")
+    ingest_jobs.save_raw_csv(raw, path)
+    assert spark.read.text(path, wholetext=True).count() == 3
+    back = ingest_jobs.read_registry_csv(spark, path)
+    assert back.count() == n and back.select(*RC.FIELDS).exceptAll(raw).isEmpty()
