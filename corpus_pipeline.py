@@ -27,12 +27,13 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop null texts, texts without a letter and texts that are far from every language with
     labels. Without any labels, all texts with a letter stay."""
-    teaching = docs.where(~common.is_held_out())
-    profiles = language.learn_profiles(teaching)
+    profiles = language.learn_profiles(docs.where(~common.is_held_out()))
     if not profiles:
         return docs.where(docs["text"].rlike(r"\p{L}"))
-    found = language.identify(_packed(docs), profiles)
-    near = found["score"] >= language.least_score(teaching, profiles)
+    # Stored, since the least score needs the scores of all labelled texts before any text can go.
+    found = common.stored(language.identify(_packed(docs), profiles).drop("text"), "languages")
+    taught = found.where(F.col("doc.lang").isNotNull() & ~common.is_held_out("doc.doc_id"))
+    near = found["score"] >= language.least_score(taught)
     return found.where((found["lang_pred"] != language.UNKNOWN) & near).select("doc.*")
 
 

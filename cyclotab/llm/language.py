@@ -23,9 +23,8 @@ from cyclotab.session import ship_package
 PROFILE = 400
 UNKNOWN = "und"
 
-#: Texts whose words are counted together, and labelled texts that the least score comes from.
+#: Texts whose words are counted together.
 GROUP_TEXTS = 1000
-SCORED_ROWS = 20_000
 
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -114,16 +113,13 @@ def identify(docs: DataFrame, profiles: dict[str, np.ndarray], size: int = PROFI
     return found.withColumns({"lang_pred": F.col("_guess.lang"), "score": F.col("_guess.score")}).drop("_guess")
 
 
-def least_score(docs: DataFrame, profiles: dict[str, np.ndarray]) -> float:
-    """The score below which a text is in none of the languages of ``profiles``,
-    from at most SCORED_ROWS of ``docs``, which taught them, chosen by a hash of the
-    id: three interquartile ranges under the lower quartile of their scores.
-    Mislabelled texts hardly move it."""
-    labelled = docs.where("lang IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "text")
-    chosen = labelled.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SCORED_ROWS).distinct()
-    scores = identify(labelled.join(F.broadcast(chosen), "doc_id"), profiles).where(F.col("lang_pred") != UNKNOWN)
+def least_score(taught: DataFrame) -> float:
+    """The score below which a text is in none of the learned languages, from the
+    predictions of :func:`identify` for all texts that taught them: three interquartile
+    ranges under the lower quartile of their scores. Mislabelled texts hardly move it."""
     # Three decimals, so that exact quartiles need to count a thousand values only.
-    low, high = scores.agg(F.percentile(F.round("score", 3), [0.25, 0.75])).first()[0]
+    low, high = taught.where(F.col("lang_pred") != UNKNOWN).agg(
+        F.percentile(F.round("score", 3), [0.25, 0.75])).first()[0] or (None, None)
     return 0.0 if low is None else low - 3 * (high - low)
 
 

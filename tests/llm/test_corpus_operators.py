@@ -146,6 +146,15 @@ def test_texts_in_unlearned_languages_go(spark, mid_dir):
     assert left.pop("fr", 0) <= 0.05 * before.pop("fr") and left == before
 
 
+def test_least_score_counts_every_labelled_text(spark):
+    # Invented scores: from every 100 texts, 60 lie close together and 40 far below.
+    scored = spark.range(60_000).selectExpr("if(id % 100 < 60, 0.8, 0.4) + (id % 7) / 1000 as score", "'en' as lang_pred")
+    values = np.array([r.score for r in scored.collect()], float)
+    low, high = np.percentile(values.round(3), [25, 75])
+    assert language.least_score(scored) == pytest.approx(low - 3 * (high - low))
+    assert language.least_score(scored.where("score < 0")) == 0
+
+
 def test_signs_for_numbers_are_no_letters(spark):
     docs = spark.createDataFrame([(1, "½ ² 12 Ⅷ ௧"), (2, "½ the ²"), (3, "мир")], "doc_id long, text string")
     found = language.identify(docs, {"en": language.ngrams(["the"])[0]}).orderBy("doc_id").collect()
