@@ -110,19 +110,40 @@ def _long(data: bytes) -> np.ndarray:
     return out.view(np.uint64).ravel()
 
 
-def _count_shared(rows: pd.DataFrame) -> pd.DataFrame:
-    """Per document, how many of the shingles dealt to this part occur elsewhere."""
-    facts = rows[rows["facts"].str.len() > 0]
-    given = [np.vstack([np.frombuffer(i, np.int64), np.frombuffer(f, np.int64).reshape(2, -1)])
-             for i, f in zip(facts["ids"], facts["facts"], strict=True)]
-    rows = rows[rows["facts"].str.len() == 0]
-    ids = np.frombuffer(b"".join(rows["ids"]), np.int64)
-    alone, shared = _long(b"".join(rows["alone"])), _long(b"".join(rows["shared"]))
-    found, index, n = np.unique(alone, return_inverse=True, return_counts=True)
-    elsewhere = (n > 1) | np.isin(found, shared)
-    docs, times = np.unique(ids[elsewhere[index]], return_counts=True)
-    all_given = np.hstack([*given, np.vstack([docs, np.zeros_like(docs), times])])
-    return pd.DataFrame(all_given.T, columns=["doc_id", "size", "shared"])
+def _count_shared(parts: int):
+    """Per document, count how many of the shingles dealt to this part occur elsewhere.
+    The counts go back packed, in ``parts`` groups of documents: a document may have some
+    in every part, more the larger the table is."""
+
+    def count(rows: pd.DataFrame) -> pd.DataFrame:
+        facts = rows[rows["facts"].str.len() > 0]
+        given = [np.vstack([np.frombuffer(i, np.int64), np.frombuffer(f, np.int64).reshape(2, -1)])
+                 for i, f in zip(facts["ids"], facts["facts"], strict=True)]
+        rows = rows[rows["facts"].str.len() == 0]
+        ids = np.frombuffer(b"".join(rows["ids"]), np.int64)
+        alone, shared = _long(b"".join(rows["alone"])), _long(b"".join(rows["shared"]))
+        found, index, n = np.unique(alone, return_inverse=True, return_counts=True)
+        elsewhere = (n > 1) | np.isin(found, shared)
+        docs, times = np.unique(ids[elsewhere[index]], return_counts=True)
+        counts = np.hstack([*given, np.vstack([docs, np.zeros_like(docs), times])])
+        part = (mixed(counts[0]) % np.uint64(parts)).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        part, counts = part[order], counts[:, order]
+        cuts = np.flatnonzero(np.diff(part, prepend=-1, append=-1)) if len(part) else []
+        return pd.DataFrame([(int(part[a]), counts[:, a:b].tobytes()) for a, b in pairwise(cuts)],
+                            columns=["part", "counts"])
+
+    return count
+
+
+def _add_shared(rows: pd.DataFrame) -> pd.DataFrame:
+    """Size and number of shared shingles of each document in a group."""
+    ids, sizes, shared = np.hstack([np.frombuffer(c, np.int64).reshape(3, -1) for c in rows["counts"]])
+    order = np.argsort(ids, kind="stable")
+    ids = ids[order]
+    first = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
+    return pd.DataFrame({"doc_id": ids[first], "size": np.maximum.reduceat(sizes[order], first),
+                         "shared": np.add.reduceat(shared[order], first)})
 
 
 def _make_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -364,8 +385,8 @@ def link_documents(docs: DataFrame) -> DataFrame:
     parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     sizes = stored(
         rows.mapInArrow(_deal(parts), "part int, ids binary, alone binary, shared binary, facts binary")
-        .groupBy("part").applyInPandas(_count_shared, "doc_id long, size long, shared long")
-        .groupBy("doc_id").agg(F.max("size").alias("size"), F.sum("shared").alias("shared")), "shared")
+        .groupBy("part").applyInPandas(_count_shared(parts), "part int, counts binary")
+        .groupBy("part").applyInPandas(_add_shared, "doc_id long, size long, shared long"), "shared")
     # A partner may be smaller by the similarity and then shares fewer spare shingles.
     least = F.greatest(F.lit(1), F.ceil(F.col("size") * SIMILAR[0] / (SIMILAR[1] * SPARE)))
     open_ids = sizes.where((F.col("size") > 0) & (F.col("shared") >= least)).select("doc_id")

@@ -4,14 +4,18 @@ import itertools
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
 from cyclotab.llm import (components, fingerprints, jaccard_join, language, licenses, mixing, pieces, quality, sharding,
                           vectors, warc)
 from cyclotab.llm.common import is_held_out, new_folder
+from cyclotab.llm.shingles import shingle_sets
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -54,6 +58,20 @@ def test_components_equal_sequential_merging(spark):
     assert components.connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+def test_shared_shingles_come_back_in_few_rows():
+    parts, texts = 16, [sentences(i, 200, "river stone") for i in range(300)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": pa.array(range(300), pa.int64()), "text": texts})
+    dealt = pd.concat([b.to_pandas() for b in jaccard_join._deal(parts)(iter([batch]))])
+    back = pd.concat([jaccard_join._count_shared(parts)(rows) for _, rows in dealt.groupby("part")])
+    assert len(back) <= parts * parts
+    found = pd.concat([jaccard_join._add_shared(rows) for _, rows in back.groupby("part")]).set_index("doc_id")
+    sets = list(shingle_sets(texts))
+    small = [s[:jaccard_join._beyond(len(s)) + -(-len(s) // jaccard_join.SPARE)] for s in sets]
+    times = Counter(np.concatenate(small).tolist())
+    assert found["size"].to_dict() == {i: len(s) for i, s in enumerate(sets)}
+    assert found["shared"].to_dict() == {i: sum(times[x] > 1 for x in s.tolist()) for i, s in enumerate(small)}
+
+
 @pytest.mark.parametrize("common", [1000, 3])
 def test_join_finds_every_link(spark, odd_docs, monkeypatch, common):
     monkeypatch.setattr(jaccard_join, "COMMON", common)
