@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from cyclotab.operators import state
 from cyclotab.operators.resolver import open_names
 from cyclotab.plans import change_jobs, clean_jobs, enrich_jobs, report_jobs
 from cyclotab.session import new_run_dir
@@ -95,3 +96,11 @@ def test_second_run_starts_from_saved_canon_decisions_and_geocodes(spark, small_
     assert second["asked"] <= first["asked"] - first["located"] and second["located"] == 0
     # A name may move to a nearer label that a later name has added, but no key is lost or new.
     assert _bag(again.select("kind", "raw")) == _bag(decisions.select("kind", "raw"))
+
+
+def test_a_run_reads_its_own_part_only(spark):
+    rows = spark.range(90).selectExpr("cast(id % 3 as int) as run", "id")
+    parts = state.write_parts(rows, f"{new_run_dir(spark, 'parts')}/rows", "run")
+    assert _bag(parts.select("run", "id")) == _bag(rows)
+    own = parts.where("run = 2").select("id", F.input_file_name().alias("file")).collect()
+    assert sorted(r["id"] for r in own) == list(range(2, 90, 3)) and all("/run=2/" in r["file"] for r in own)
