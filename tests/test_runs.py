@@ -1,6 +1,7 @@
 """Jobs whose later runs start from what earlier ones saved."""
 
 from collections import Counter
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
@@ -98,6 +99,23 @@ def test_second_run_starts_from_saved_canon_decisions_and_geocodes(spark, small_
     assert _bag(again.select("kind", "raw")) == _bag(decisions.select("kind", "raw"))
 
 
+def test_names_and_places_of_a_run_are_handled_side_by_side(spark, small_dir, monkeypatch):
+    both = Barrier(2, timeout=60)  # breaks if one waits for the other to end
+
+    def meet(step):
+        def met(*args, **options):
+            both.wait()
+            return step(*args, **options)
+        return met
+
+    monkeypatch.setattr(change_jobs.RS, "Growth", meet(change_jobs.RS.Growth))
+    monkeypatch.setattr(change_jobs.geo, "geocode_backfill", meet(change_jobs.geo.geocode_backfill))
+    counts, _, cache = change_jobs.run_from_state(
+        clean_jobs.Inputs(spark, small_dir), read_table(spark, small_dir, "geocodes"),
+        geocode_results(read_table(spark, small_dir, "api_responses")), new_run_dir(spark, "run"))
+    assert counts["cities"] >= counts["asked"] > 0 and cache.count() > counts["asked"]
+
+
 def test_a_run_reads_its_own_part_only(spark):
     rows = spark.range(90).selectExpr("cast(id % 3 as int) as run", "id")
     parts = state.write_parts(rows, f"{new_run_dir(spark, 'parts')}/rows", "run")
